@@ -1,0 +1,105 @@
+"""Streams over the feed of corrections and late filings."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelmend.operators import updates
+from panelmend.operators.outliers import outside_history, series_spread
+from panelmend.operators.rollups import MONTH_TIER_KEYS, cell_totals, sum_cells
+from panelmend.operators.skew import restrict_to
+from panelmend.plans.corrections import labelled_table
+from panelmend.schema import CELL_KEYS
+from panelmend.session import literal_table, materialize
+from panelmend.sources.keyed_table import KeyedTable
+from panelmend.sources.outputs import open_output
+from panelmend.sources.tables import read_table, stream_table
+from panelmend.streaming.runner import CATCH_UP, Pace, keep_current, run_batches
+
+
+def stream_upsert_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Merge corrections into the stored table ``labelled``, and keep its ``monthly_totals``.
+
+    Only the cells that a batch enters or leaves are summed again. Totals are then added up from
+    the cells rather than adjusted, so a retracted outlier leaves no rounding error behind.
+    """
+    output = open_output(spark, output_dir, "stream_upsert_totals", data_dir, ["panel_train"])
+    train = read_table(spark, data_dir, "panel_train")
+    rows = labelled_table(output, train)
+    first_cells = cell_totals(train)
+    cells = KeyedTable(output.root / "cell_totals", first_cells.schema, CELL_KEYS)
+    cells.replace(0, lambda: first_cells)
+    first_totals = sum_cells(cells.read(0)).drop("costed_cases")
+    totals = KeyedTable(output.root / "monthly_totals", first_totals.schema, MONTH_TIER_KEYS)
+    totals.replace(0, lambda: first_totals)
+
+    def touched_cells(version: int) -> DataFrame:
+        moves = updates.touched_groups(rows.read(version - 1), rows.changes(version), CELL_KEYS)
+        touched = materialize(moves)
+        sums = cell_totals(restrict_to(rows.read(version), touched))
+        return touched.join(sums, list(CELL_KEYS), "left").fillna({"n_rows": 0})
+
+    def merge(batch: DataFrame, version: int) -> None:
+        rows.upsert(version, lambda: updates.revisions(rows.read(version - 1), batch))
+        cells.upsert(version, lambda: touched_cells(version))
+        totals.replace(version, lambda: sum_cells(cells.read(version)))
+
+    feed = stream_table(spark, data_dir, "panel_updates", pace.files_per_batch)
+    run_batches(feed, merge, output, pace)
+    return totals.read()
+
+
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Append to ``alerts`` each correction whose cases lie far outside its series' ``history``.
+
+    Copies are recognised in the alert table itself, so nothing is kept about harmless updates.
+    """
+    output = open_output(spark, output_dir, "stream_outlier_alerts", data_dir, ["panel_train"])
+    history = output.table(
+        "history", lambda: series_spread(read_table(spark, data_dir, "panel_train"))
+    )
+    feed = stream_table(spark, data_dir, "panel_updates", pace.files_per_batch)
+    reported = feed.select("update_id", "row_id", *CELL_KEYS, "cases")
+
+    def judge(batch: DataFrame) -> DataFrame:
+        flagged = outside_history(batch, "cases", history)
+        return flagged.select(*reported.columns, "series_mean", "series_sd", "side").distinct()
+
+    schema = judge(literal_table(spark, [], reported.schema)).schema
+    alerts = KeyedTable(output.root / "alerts", schema, ["update_id"])
+
+    def alert(batch: DataFrame, version: int) -> None:
+        raised = alerts.read(version - 1)
+        alerts.upsert(version, lambda: judge(batch).join(raised, "update_id", "left_anti"))
+
+    run_batches(reported, alert, output, pace)
+    return alerts.read()
+
+
+def stream_update_lateness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep ``lateness``: per day and tier, the corrections issued and the age of what they touch.
+
+    A copy may come at any time, so the ids in ``counted`` are never forgotten. They live in a table
+    rather than in executor state, and a batch's own copies collapse before they are shuffled.
+    """
+    output = open_output(spark, output_dir, "stream_update_lateness", data_dir, [])
+    feed = stream_table(spark, data_dir, "panel_updates", pace.files_per_batch)
+    issued = feed.select("update_id", "reported_at", "period", "tier")
+    lags = updates.update_lags(issued)
+    counted = KeyedTable(output.root / "counted", lags.schema, ["update_id"])
+    daily = KeyedTable(
+        output.root / "lateness", updates.add_lateness(lags).schema, ["report_day", "tier"]
+    )
+
+    def count(batch: DataFrame, version: int) -> None:
+        fresh = updates.update_lags(batch).join(counted.read(version - 1), "update_id", "left_anti")
+        counted.upsert(version, lambda: fresh)
+        so_far = daily.read(version - 1)
+        daily.replace(version, lambda: updates.add_lateness(counted.changes(version), so_far))
+
+    run_batches(issued, count, output, pace)
+    return daily.read().drop("total_lag_days")
