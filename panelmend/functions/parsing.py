@@ -22,12 +22,13 @@ _SHAPES = {
 }
 
 
-def is_null_token(text: Column) -> Column:
-    """Whether a stripped field stands for a missing value."""
-    return text.isin(*NULL_TOKENS)
+def split_fields(line: Column, padding: str) -> Column:
+    """A line cut at every comma, with ``padding`` stripped and null tokens turned into null."""
+    stripped = F.transform(F.split(line, ","), lambda text: F.btrim(text, F.lit(padding)))
+    return F.transform(stripped, lambda text: F.when(~text.isin(*NULL_TOKENS), text))
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:
-    """The field's value; null if it is a null token, misshapen, out of range or not finite."""
+    """The field's value; null if it is null, misshapen, out of range or not finite."""
     value = F.when(text.rlike(rf"\A{_SHAPES[data_type]}\z"), text.try_cast(data_type))
     return finite(value) if data_type == DoubleType() else value

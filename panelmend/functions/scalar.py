@@ -44,7 +44,8 @@ def row_total(cols: Iterable[ColumnOrName], null_as: int | None = 0) -> Column:
 
 def profile_signature(cols: Iterable[ColumnOrName], sep: str = "-") -> Column:
     """Counts joined into a fingerprint, null as ``NA``. ``sep`` keeps (1, 11) from (11, 1)."""
-    return F.array_join(F.array(*cols).cast("array<string>"), sep, "NA")
+    unknown = F.lit("NA")
+    return F.concat_ws(sep, *(F.coalesce(as_column(col).cast("string"), unknown) for col in cols))
 
 
 def month_gap(end: ColumnOrName, start: ColumnOrName) -> Column:

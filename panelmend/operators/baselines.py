@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from panelmend.functions.scalar import hashed_uniform, mean_of_present, midpoint
 from panelmend.operators import lookups
 from panelmend.operators.lookups import Lookup, combine
-from panelmend.operators.rows import filter_slice, override_period, unpivot_columns
+from panelmend.operators.rows import filter_slice, override_period
 from panelmend.operators.series import PANEL_SERIES, SeriesSpec, look_around
 from panelmend.operators.skew import attach
-from panelmend.operators.statistics import exact_quantiles
+from panelmend.operators.statistics import group_medians
 from panelmend.schema import CLOSING_MONTH, ESTIMATE_OF, TARGETS, TEST
 
 type Predictor = Callable[[str], Lookup]
@@ -37,7 +37,7 @@ def predict_previous(col: str, leak_free: bool = False) -> Lookup:
 
 def predict_next(col: str, default: float = 1.0) -> Lookup:
     """The next known value, or ``default`` after the last one."""
-    return combine(F.coalesce, lookups.next_observed(col), lookups.own(F.lit(default)))
+    return combine(lambda value: F.coalesce(value, F.lit(default)), lookups.next_observed(col))
 
 
 def predict_blend(col: str) -> Lookup:
@@ -114,24 +114,11 @@ def with_closing_override(naive: DataFrame, month: date = CLOSING_MONTH) -> Data
     return override_period(naive.withColumns(copies), "cases_previous_override", month, 1.0)
 
 
-def group_medians(
-    known: DataFrame, by: Sequence[str], name: str, targets: Sequence[str] = TARGETS
-) -> DataFrame:
-    """Per group, the exact median of each target as ``<target>_<name>``."""
-    values = unpivot_columns(known, by, targets)
-    medians = exact_quantiles(values, [*by, "measure"], "measure_value", {"median": 0.5})
-    per_target = [
-        F.max(F.when(F.col("measure") == target, F.col("median"))).alias(f"{target}_{name}")
-        for target in targets
-    ]
-    return medians.groupBy(*by).agg(*per_target)
-
-
 def predict_group_median(
     rows: DataFrame, known: DataFrame, by: Sequence[str] = ("region_id",), name: str = "median"
 ) -> DataFrame:
     """Give each row the medians that its group has among the ``known`` rows."""
-    return attach(rows, group_medians(known, by, name), by)
+    return attach(rows, group_medians(known, by, {col: f"{col}_{name}" for col in TARGETS}), by)
 
 
 def perturb_actuals(train: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Sigma clipping: removing a series' outliers again and again until none is left.
 
 Each series is first reduced to its distinct values and their counts. A series with few enough of
-them is packed into one array, and all its passes run inside a single expression. A series with more
+them is packed into one array, and all its passes run inside one task. A series with more
 stays spread over the cluster, where each pass is an aggregation.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.aggregates import row_count
-from panelmend.operators.outliers import DEFAULT_SIGMAS, beyond_limits
+from panelmend.operators.outliers import DEFAULT_SIGMAS, LIMIT_TOLERANCE, beyond_limits
 from panelmend.operators.skew import attach, small_group_rows
 from panelmend.schema import SERIES_KEYS
 from panelmend.session import materialize
@@ -47,54 +49,38 @@ def sigma_clip_series(
     return _clip_packed(packed, sigmas, keys).unionByName(_clip_spread(spread, sigmas, keys, n_large))
 
 
-def _survives(value: Column, mean: Column, sd: Column, sigmas: float) -> Column:
-    low, high = beyond_limits(value, mean, sd, sigmas)
-    return ~(low | high)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _clip_packed(tallies: DataFrame, sigmas: float, keys: Sequence[str]) -> DataFrame:
-    def describe(kept: Column, rounds: Column) -> Column:
-        def weighted_sum(term: Callable[[Column], Column]) -> Column:
-            return F.aggregate(kept, F.lit(0.0), lambda total, t: total + t.copies * term(t.value))
-
-        n_kept = weighted_sum(lambda _: F.lit(1))
-
-        def state(mean: Column) -> Column:
-            squares = weighted_sum(lambda value: (value - mean) * (value - mean))
-            return F.struct(
-                kept.alias("kept"),
-                n_kept.cast("long").alias("n_kept"),
-                rounds.alias("rounds"),
-                mean.alias("kept_mean"),
-                F.sqrt(F.try_divide(squares, n_kept - 1)).alias("kept_sd"),
-                (F.size(kept) == 1).alias("done"),
-            )
-
-        return _let(weighted_sum(lambda value: value) / n_kept, state)
-
-    def one_pass(state: Column, _: Column) -> Column:
-        def advance(survivors: Column) -> Column:
-            moved = F.size(survivors) < F.size(state.kept)
-            finished = state.withField("done", F.lit(True))
-            return F.when(moved, describe(survivors, state.rounds + 1)).otherwise(finished)
-
-        within = F.filter(
-            state.kept, lambda t: _survives(t.value, state.kept_mean, state.kept_sd, sigmas)
-        )
-        return F.when(state.done, state).otherwise(_let(within, advance))
+    reach = sigmas - LIMIT_TOLERANCE
+
+    @F.arrow_udf("n_kept long, rounds int, kept_mean double, squares double")
+    def clip(values: pa.Array, counts: pa.Array) -> pa.Array:
+        """Clip a batch of series at once; a series leaves the batch when a pass removes nothing."""
+        size, owner = len(values), values.value_parent_indices().to_numpy()
+        value, copies = values.flatten().to_numpy(), counts.flatten().to_numpy()
+        n_kept, rounds = np.zeros(size, np.int64), np.full(size, -1, np.int32)
+        mean, squares = np.zeros(size), np.zeros(size)
+        while len(owner):
+            distinct = np.bincount(owner, minlength=size)
+            active = distinct > 0
+            rounds[active] += 1
+            n_kept[active] = np.bincount(owner, copies, size)[active]
+            mean[active] = np.bincount(owner, copies * value, size)[active] / n_kept[active]
+            deviation = value - mean[owner]
+            squares[active] = np.bincount(owner, copies * deviation**2, size)[active]
+            sd = np.sqrt(squares / np.maximum(n_kept - 1, 1))
+            removed = (distinct[owner] > 1) & (np.abs(deviation) >= reach * sd[owner])
+            stays = ~removed & (np.bincount(owner[removed], minlength=size) > 0)[owner]
+            owner, value, copies = owner[stays], value[stays], copies[stays]
+        names = ["n_kept", "rounds", "kept_mean", "squares"]
+        return pa.StructArray.from_arrays([n_kept, rounds, mean, squares], names)
 
     series = tallies.groupBy(*keys).agg(
         F.sum("copies").alias("n_values"),
-        F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("tallies"),
+        F.collect_list(F.struct("value", "copies")).alias("tallies"),
     )
-    # Every pass but the last removes a distinct value, so one pass per value is always enough.
-    final = F.aggregate("tallies", describe(F.col("tallies"), F.lit(0)), one_pass)
-    return series.select(*keys, "n_values", F.inline(F.array(final))).select(*keys, *_FIGURES)
+    clipped = series.withColumn("clipped", clip("tallies.value", "tallies.copies"))
+    sd = F.sqrt(F.try_divide("squares", F.col("n_kept") - 1))
+    return clipped.select("*", "clipped.*").withColumn("kept_sd", sd).select(*keys, *_FIGURES)
 
 
 def _clip_spread(tallies: DataFrame, sigmas: float, keys: Sequence[str], size: int) -> DataFrame:
@@ -116,7 +102,8 @@ def _clip_spread(tallies: DataFrame, sigmas: float, keys: Sequence[str], size: i
         )
 
     least, greatest = F.col("least"), F.col("greatest")
-    stays = (least == greatest) | _survives(value, mean, F.col("kept_sd"), sigmas)
+    low, high = beyond_limits(value, mean, F.col("kept_sd"), sigmas)
+    stays = (least == greatest) | ~(low | high)
     moved = F.col("n_kept") < F.col("n_before")
     start = {"n_values": F.col("n_kept"), "rounds": F.lit(0)}
     state = materialize(describe(tallies).withColumns(start))

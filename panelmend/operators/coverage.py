@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.aggregates import row_count
-from panelmend.functions.scalar import positive
+from panelmend.functions.scalar import month_gap, positive
+from panelmend.operators import lookups
 from panelmend.operators.rows import filter_slice, unpivot_columns
+from panelmend.operators.series import look_around
 from panelmend.schema import REGION_MONTH_KEYS, SERIES_KEYS, TEST, TRAIN
 
 
@@ -96,6 +98,26 @@ def missing_months(panel: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataF
     )
 
 
+def gap_profile(panel: DataFrame, col: str = "cases") -> DataFrame:
+    """Count the Test rows by where the known values of ``col`` lie around them.
+
+    ``position`` is ``between``, ``before_first``, ``after_last`` or ``no_values``. ``gap_months``
+    spans the two known neighbours, or else reaches from the row to its only one.
+    """
+    dates = {"_from": lookups.previous_observed_at(col), "_to": lookups.next_observed_at(col)}
+    has_previous, has_next = F.isnotnull("_from"), F.isnotnull("_to")
+    position = F.when(has_previous & has_next, "between").when(has_next, "before_first")
+    position = position.when(has_previous, "after_last").otherwise("no_values")
+    span = month_gap(F.coalesce("_to", "period"), F.coalesce("_from", "period"))
+    gap = F.when(has_previous | has_next, span)
+    return (
+        filter_slice(look_around(panel, dates), split=TEST)
+        .groupBy("tier", position.alias("position"), gap.alias("gap_months"))
+        .agg(row_count().alias("n_rows"))
+        .withColumn("tier_share", share_of_group("n_rows", ["tier"]))
+    )
+
+
 def feature_completeness(df: DataFrame, features: Sequence[str], by: str = "split") -> DataFrame:
     """Per group and feature, the number and share of rows on which the feature has a value."""
     present = [F.count(feature).alias(feature) for feature in features]

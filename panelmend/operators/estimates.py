@@ -10,10 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.functions.aggregates import row_count
+from panelmend.functions.aggregates import mape, row_count
 from panelmend.functions.scalar import first_present
 from panelmend.operators.rollups import MONTH_TIER_KEYS
-from panelmend.operators.rows import filter_slice, split_rows
+from panelmend.operators.rows import filter_slice, one_row_each, split_rows
 from panelmend.schema import ESTIMATE_OF, ESTIMATES, REGION_MONTH_KEYS, ROW_KEYS, TEST, TIERS
 
 
@@ -91,6 +91,23 @@ def completed_period_totals(panel: DataFrame, submission: DataFrame) -> DataFram
     )
 
 
+def submission_drift(test: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per month, tier and estimate: how far two submissions differ on the rows that both cover."""
+    renamed = with_submitted(test, earlier).withColumnsRenamed({c: f"{c}_old" for c in ESTIMATES})
+
+    def drift(col: str) -> list[Column]:
+        old, new = F.col(f"{col}_old"), F.col(col)
+        return [
+            F.lit(col).alias("column_name"),
+            F.count(new - old).alias("n_compared"),
+            F.avg(new - old).alias("mean_change"),
+            mape(old, new).alias("mean_abs_change_pct"),
+        ]
+
+    months = with_submitted(renamed, later).groupBy(*MONTH_TIER_KEYS)
+    return months.agg(one_row_each(map(drift, ESTIMATES))).where(F.col("n_compared") > 0)
+
+
 def region_profile(panel: DataFrame, submission: DataFrame) -> DataFrame:
     """A long table of mean members and each tier's cases, before and after estimates come in."""
     cases = panel_with_submitted(filter_slice(panel, tier=TIERS), submission).select(

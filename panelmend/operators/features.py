@@ -8,8 +8,20 @@ from pyspark.sql import functions as F
 from panelmend.functions.scalar import row_total, series_key
 from panelmend.operators import lookups
 from panelmend.operators.rows import date_parts, fill_constant
-from panelmend.operators.series import PANEL_SERIES, SeriesSpec, look_around
-from panelmend.operators.tiers import REGION_SERIES, pivot_tiers, sibling_metrics
+from panelmend.operators.series import (
+    PANEL_SERIES,
+    SeriesSpec,
+    look_around,
+    look_in_blocks,
+    look_in_windows,
+)
+from panelmend.operators.skew import by_group_size
+from panelmend.operators.tiers import (
+    REGION_SERIES,
+    pivot_tiers,
+    siblings_by_join,
+    siblings_in_windows,
+)
 from panelmend.schema import FACILITIES, REGION_MONTH_KEYS, SERIES_KEYS, TARGETS, TIERS
 
 # What a model sees in place of a missing value.
@@ -47,14 +59,18 @@ def shift_features(
     offsets: Sequence[int] = (1,),
     series: SeriesSpec = PANEL_SERIES,
 ) -> DataFrame:
-    """Add ``<col>_lag<k>`` and ``<col>_lead<k>``, unfilled, for each column and row offset."""
+    """Add ``<col>_lag<k>`` and ``<col>_lead<k>``, unfilled, for each column and row offset.
+
+    The columns are shifted as one struct, because every window function is a pass over the series.
+    """
     shifts = {
-        f"{col}_{direction}{rows}": shift(col, rows)
-        for col in cols
+        f"_{direction}{rows}": shift("_values", rows)
         for direction, shift in (("lag", lookups.lag), ("lead", lookups.lead))
         for rows in offsets
     }
-    return look_around(df, shifts, series)
+    shifted = look_around(df.withColumn("_values", F.struct(*cols)).drop(*cols), shifts, series)
+    unshifted = [f"_values.{col}" if col in cols else col for col in df.columns]
+    return shifted.selectExpr(*unshifted, *(f"{s}.{col} AS {col}{s}" for col in cols for s in shifts))
 
 
 def wide_shift_features(train: DataFrame, offsets: Sequence[int] = (1, 2, 3)) -> DataFrame:
@@ -106,4 +122,13 @@ def _with_features(panel: DataFrame, overrides: dict[str, lookups.Lookup]) -> Da
     for col in _AGED:
         wanted[f"{col}_prev_age"] = lookups.months_since_previous(col)
         wanted[f"{col}_next_age"] = lookups.months_to_next(col)
-    return with_series_labels(look_around(sibling_metrics(panel), wanted | overrides))
+    wanted |= overrides
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        # One shuffle by region serves the windows over region-months and over series alike.
+        return look_in_windows(siblings_in_windows(rows.repartition("region_id")), wanted)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        return look_in_blocks(siblings_by_join(rows), wanted)
+
+    return with_series_labels(by_group_size(panel, ["region_id"], ordinary, hot))

@@ -11,20 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmend.functions.aggregates import row_count
-from panelmend.functions.parsing import is_null_token, parse_field
+from panelmend.functions.parsing import parse_field, split_fields
 from panelmend.operators.rows import filter_slice, tag_split
 from panelmend.operators.skew import attach
 from panelmend.schema import CELL_KEYS, ESTIMATE_SCHEMA, TEST, TEST_SCHEMA, TRAIN, TRAIN_SCHEMA
+from panelmend.session import spread_thin_input
 
 SKIPPED = "skipped"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 FATES = (SKIPPED, ACCEPTED, QUARANTINED)
 
+TALLY_SCHEMA = (
+    "file_name string, split string, "
+    "n_lines bigint, n_skipped bigint, n_accepted bigint, n_quarantined bigint"
+)
+
 # Characters that make up a blank line, and those stripped from the ends of a field.
 _BLANK = " \r"
 _PANEL_PADDING = ' \r"'
-_ESTIMATE_PADDING = ' \r"﻿'
+_ESTIMATE_PADDING = ' \r"\ufeff'
 
 
 def judge_panel_lines(lines: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def estimate_file_headers(lines: DataFrame) -> DataFrame:
     """Per file: its ``header``, ``n_lines``, and ``is_accepted`` if the header is exactly right."""
     files = lines.groupBy("file_name").agg(row_count().alias("n_lines"))
     headers = filter_slice(lines, line_no=1).select("file_name", F.col("raw_line").alias("header"))
-    names = F.transform(F.split("header", ","), lambda name: F.btrim(name, F.lit(_ESTIMATE_PADDING)))
+    names = split_fields(F.col("header"), _ESTIMATE_PADDING)
     is_accepted = names.eqNullSafe(F.lit(ESTIMATE_SCHEMA.names))
     return files.join(headers, "file_name", "left").withColumn("is_accepted", is_accepted)
 
@@ -64,10 +70,13 @@ def quarantined_lines(judged: DataFrame) -> DataFrame:
     )
 
 
-def tally_fates(judged: DataFrame) -> DataFrame:
-    """Per file, how many lines there were and what became of them."""
+def tally_fates(judged: DataFrame, so_far: DataFrame) -> DataFrame:
+    """For each file among judged lines: its lines and their fates, on top of an earlier tally."""
     fates = [F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in FATES]
-    return judged.groupBy("file_name", "split").agg(row_count().alias("n_lines"), *fates)
+    counts = judged.groupBy("file_name", "split").agg(row_count().alias("n_lines"), *fates)
+    both = so_far.join(counts, "file_name", "left_semi").unionByName(counts)
+    sums = [F.sum(col).alias(col) for col in counts.drop("file_name", "split").columns]
+    return both.groupBy("file_name", "split").agg(*sums)
 
 
 def _judge(
@@ -78,16 +87,24 @@ def _judge(
     A line should have ``width`` fields, which are the leading columns of ``schema``. Only
     quarantined lines keep their text, so that caching the result doesn't double the data.
     """
-    cut = lines.withColumn("_fields", F.split("raw_line", ","))
-    fields, strip = F.col("_fields"), F.lit(padding)
-    texts = {f"_{name}": F.btrim(F.get(fields, i), strip) for i, name in enumerate(schema.names)}
-    values = {field.name: parse_field(F.col(f"_{field.name}"), field.dataType) for field in schema}
-
-    absent = {name: is_null_token(F.col(f"_{name}")) for name in schema.names}
+    fields = F.col("_fields")
+    values = {
+        field.name: parse_field(F.get(fields, place), field.dataType)
+        for place, field in enumerate(schema)
+    }
+    names = F.lit(schema.names)
+    unfit = F.zip_with(
+        fields, F.array(*map(F.isnull, schema.names)), lambda text, failed: failed & text.isNotNull()
+    )
+    missing = (
+        F.when(F.get(fields, place).isNull(), name)
+        for place, name in enumerate(schema.names)
+        if name in required
+    )
     faults = {
         "n_fields": F.size(fields).cast("long"),
-        "_missing": F.coalesce(*(F.when(absent[n], n) for n in schema.names if n in required)),
-        "_unfit": F.coalesce(*(F.when(F.isnull(n) & ~absent[n], n) for n in schema.names)),
+        "_missing": F.coalesce(*missing),
+        "_unfit": F.get(names, (F.array_position(unfit, True) - 1).cast("int")),
     }
     fits_width = F.col("n_fields") == width
     reasons = {
@@ -99,7 +116,8 @@ def _judge(
     is_skipped = (F.col("line_no") == 1) | (F.btrim("raw_line", F.lit(_BLANK)) == "")
     fate = F.when(is_skipped, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
     return (
-        cut.withColumns(texts)
+        spread_thin_input(lines)
+        .withColumn("_fields", split_fields(F.col("raw_line"), padding))
         .withColumns(values)
         .withColumns(faults)
         .withColumns(reasons)

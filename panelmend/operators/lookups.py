@@ -49,19 +49,19 @@ def combine(function: Callable[..., Column], *parts: Lookup) -> Lookup:
     )
 
 
-def own(value: Column) -> Lookup:
-    """A value of the row itself, for use in ``combine``."""
-    return Lookup(lambda _: value)
+def own(col: str) -> Lookup:
+    """The row's own value, for use in ``combine``."""
+    return Lookup(lambda _: F.col(col))
 
 
 def lag(col: str, rows: int = 1) -> Lookup:
     """The value ``rows`` places earlier, null or not."""
-    return Lookup(F.lag(col, rows).over, reach=abs(rows))
+    return Lookup(lambda window: F.lag(col, rows).over(window), reach=abs(rows))
 
 
 def lead(col: str, rows: int = 1) -> Lookup:
     """The value ``rows`` places later, null or not."""
-    return Lookup(F.lead(col, rows).over, reach=abs(rows))
+    return Lookup(lambda window: F.lead(col, rows).over(window), reach=abs(rows))
 
 
 def previous_observed(col: str) -> Lookup:
@@ -76,12 +76,12 @@ def next_observed(col: str) -> Lookup:
 
 def forward_fill(col: str) -> Lookup:
     """The last non-null value up to and including the row."""
-    return combine(F.coalesce, own(F.col(col)), previous_observed(col))
+    return combine(F.coalesce, own(col), previous_observed(col))
 
 
 def backward_fill(col: str) -> Lookup:
     """The first non-null value from the row on."""
-    return combine(F.coalesce, own(F.col(col)), next_observed(col))
+    return combine(F.coalesce, own(col), next_observed(col))
 
 
 def previous_observed_at(col: str, time: str = "period") -> Lookup:
@@ -96,17 +96,17 @@ def next_observed_at(col: str, time: str = "period") -> Lookup:
 
 def months_since_previous(col: str, time: str = "period") -> Lookup:
     """The age in months of the value that ``previous_observed`` finds."""
-    return combine(month_gap, own(F.col(time)), previous_observed_at(col, time))
+    return combine(month_gap, own(time), previous_observed_at(col, time))
 
 
 def months_to_next(col: str, time: str = "period") -> Lookup:
     """The age in months of the value that ``next_observed`` finds, so never positive."""
-    return combine(month_gap, own(F.col(time)), next_observed_at(col, time))
+    return combine(month_gap, own(time), next_observed_at(col, time))
 
 
 def months_since_observed(col: str, time: str = "period") -> Lookup:
     """The age in months of the value that ``forward_fill`` finds: 0 if the row has its own."""
-    fresh = own(F.when(F.col(col).isNotNull(), 0))
+    fresh = combine(lambda value: F.when(value.isNotNull(), 0), own(col))
     return combine(F.coalesce, fresh, months_since_previous(col, time))
 
 

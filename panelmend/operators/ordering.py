@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmend.operators.skew import find_hot_keys
+from panelmend.operators.skew import by_group_size
 from panelmend.session import materialize, shuffle_tasks
 
 BLOCK = "_block"
@@ -26,33 +26,34 @@ def sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``; without ``keys``, sort and number them all."""
-    if not keys:
-        return _number_blocks(df, keys, order, name)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    hot = find_hot_keys(df, keys)
-    if hot is None:
-        return df.withColumn(name, number)
-    spread = _number_blocks(hot.inside(df), keys, order, name)
-    return hot.outside(df).withColumn(name, number).unionByName(spread)
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn(name, F.row_number().over(window).cast("long"))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        blocks = _with_block_offsets(sorted_blocks(rows, [*keys, *order]), keys, F.lit(1))
+        number = F.col("_offset") + F.col(POSITION) - F.col("_start") + 1
+        return blocks.select(*df.columns, number.alias(name))
+
+    return by_group_size(df, keys, in_windows, in_blocks) if keys else in_blocks(df)
 
 
 def running_total(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` through each row, and ``group_total``."""
-    whole = {
-        "running_total": _sum_so_far(weight, keys, order),
-        "group_total": F.sum(weight).over(Window.partitionBy(*keys)),
-    }
-    hot = find_hot_keys(df, keys)
-    if hot is None:
-        return df.withColumns(whole)
-    blocks = _with_block_offsets(sorted_blocks(hot.inside(df), [*keys, *order]), keys, weight)
-    within_block = _sum_so_far(weight, [*keys, BLOCK], [POSITION])
-    spread = blocks.select(
-        *df.columns, (F.col("_offset") + within_block).alias("running_total"), "group_total"
-    )
-    return hot.outside(df).withColumns(whole).unionByName(spread)
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        total = F.sum(weight).over(Window.partitionBy(*keys)).alias("group_total")
+        return rows.select("*", _sum_so_far(weight, keys, order).alias("running_total"), total)
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        blocks = _with_block_offsets(sorted_blocks(rows, [*keys, *order]), keys, weight)
+        so_far = F.col("_offset") + _sum_so_far(weight, [*keys, BLOCK], [POSITION])
+        return blocks.select(*df.columns, so_far.alias("running_total"), "group_total")
+
+    return by_group_size(df, keys, in_windows, in_blocks)
 
 
 def _sum_so_far(weight: str, keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -60,14 +61,6 @@ def _sum_so_far(weight: str, keys: Sequence[str], order: Sequence[str]) -> Colum
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _number_blocks(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    blocks = _with_block_offsets(sorted_blocks(df, [*keys, *order]), keys, F.lit(1))
-    number = F.col("_offset") + F.col(POSITION) - F.col("_start") + 1
-    return blocks.select(*df.columns, number.alias(name))
-
-
 def _with_block_offsets(blocks: DataFrame, keys: Sequence[str], weight: Column | str) -> DataFrame:
     """Tell each piece of a group its first position, the weight before it and the group's total.
 

@@ -1,6 +1,8 @@
 """Checks for rows that cannot be right or that look incompletely reported."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ def _value_checks(panel: DataFrame) -> DataFrame:
     on_any_row = {
         "odd_tier": ~F.col("tier").isin(*TIERS),
         "bad_members": positive("members").isNull(),
-        "null_facility": F.greatest(*map(F.isnull, FACILITIES)),
+        "null_facility": reduce(operator.or_, map(F.isnull, FACILITIES)),
     }
     on_labelled_rows = {
         "bad_cases": positive("cases").isNull(),

@@ -13,15 +13,17 @@ from panelmend.schema import CELL_KEYS, FACILITIES, SERIES_KEYS
 MONTH_TIER_KEYS = ("period", "tier")
 
 
+def with_facility_signature(panel: DataFrame) -> DataFrame:
+    """Add ``fac_signature``, the fingerprint of the row's facility mix."""
+    return panel.withColumn("fac_signature", profile_signature(FACILITIES))
+
+
 def facility_profile(panel: DataFrame) -> DataFrame:
-    """Add the facility fingerprint, the total of the known counts, and the all-or-nothing total."""
-    return panel.withColumns(
-        {
-            "fac_signature": profile_signature(FACILITIES),
-            "fac_total": row_total(FACILITIES),
-            "fac_total_strict": row_total(FACILITIES, null_as=None),
-        }
-    )
+    """Add the fingerprint, the total of the known counts, and that total if all are known."""
+    # A second sum would make the generated method too long for the JVM to compile.
+    strict_total = F.when(~F.col("fac_signature").contains("NA"), F.col("fac_total"))
+    totalled = with_facility_signature(panel).withColumn("fac_total", row_total(FACILITIES))
+    return totalled.withColumn("fac_total_strict", strict_total)
 
 
 def cell_totals(train: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def region_ratios(train: DataFrame) -> DataFrame:
     """Sums per cell and facility mix, with cases per member and summed unit cost over cases."""
     sums = [F.sum(col).alias(col) for col in ("members", "cases", "unit_cost")]
     return (
-        facility_profile(train)
+        with_facility_signature(train)
         .groupBy("region_id", "period", "tier", "fac_signature")
         .agg(row_count().alias("n_rows"), *sums)
         .withColumns(
@@ -79,7 +81,7 @@ def region_ratios(train: DataFrame) -> DataFrame:
 def series_signature_counts(train: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Per series: its distinct pairs of month and facility mix, and its distinct mixes."""
     mixes = (
-        facility_profile(train)
+        with_facility_signature(train)
         .groupBy(*keys, "fac_signature")
         .agg(F.count_distinct("period").alias("n_periods"))
     )

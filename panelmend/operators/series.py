@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelmend.operators.lookups import Lookup, known_after, known_before
 from panelmend.operators.ordering import BLOCK, POSITION, number_rows, sorted_blocks
-from panelmend.operators.skew import find_hot_keys
+from panelmend.operators.skew import by_group_size, restrict_to
 from panelmend.schema import SERIES_KEYS, TEST
 
 _BORROWED = "_borrowed"
@@ -22,10 +22,17 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class SeriesSpec:
-    """The columns that identify a series, and SQL expressions that order its rows without ties."""
+    """How rows form series.
+
+    Attributes:
+        keys: the columns that identify a series.
+        order: SQL expressions that order the rows of a series without ties.
+        short: whether series are known to be short, so that none needs to be measured.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    short: bool = False
 
     def order_columns(self) -> dict[str, Column]:
         """The ordering expressions under names that no table uses."""
@@ -49,47 +56,57 @@ def look_around(
 
     Rows of hot series are checkpointed with all their columns, so select the needed ones first.
     """
-    order = series.order_columns()
-    rows = df.withColumns(order)
+    if series.short:
+        return look_in_windows(df, lookups, series)
+    return by_group_size(
+        df,
+        series.keys,
+        ordinary=lambda rows: look_in_windows(rows, lookups, series),
+        hot=lambda rows: look_in_blocks(rows, lookups, series),
+    )
 
-    def evaluate(source: DataFrame, *partition: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        found = {name: lookup.over(window) for name, lookup in lookups.items()}
-        return source.withColumns(found).drop(*order)
 
-    hot = find_hot_keys(df, series.keys)
-    if hot is None:
-        return evaluate(rows, *series.keys)
+def look_in_windows(
+    df: DataFrame, lookups: Mapping[str, Lookup], series: SeriesSpec = PANEL_SERIES
+) -> DataFrame:
+    """``look_around`` for rows whose series are known to fit in one task each."""
+    order = series.order_columns()
+    window = Window.partitionBy(*series.keys).orderBy(*order)
+    found = {name: lookup.over(window) for name, lookup in lookups.items()}
+    return df.withColumns(order).withColumns(found).drop(*order)
+
 
+def look_in_blocks(
+    df: DataFrame, lookups: Mapping[str, Lookup], series: SeriesSpec = PANEL_SERIES
+) -> DataFrame:
+    """``look_around`` for series of any length."""
+    order = series.order_columns()
     reach = max(1, *(lookup.reach for lookup in lookups.values()))
     sought = sorted({col for lookup in lookups.values() for col in lookup.seeks})
-    blocks = sorted_blocks(hot.inside(rows), [*series.keys, *order])
+    blocks = sorted_blocks(df.withColumns(order), [*series.keys, *order]).drop(*order)
     halo = _lend(_edge_rows(blocks, series.keys, reach, sought), series.keys, reach, sought)
-    padded = halo.unionByName(blocks, allowMissingColumns=True)
-    stacked = hot.outside(rows).unionByName(padded, allowMissingColumns=True)
-    found = evaluate(stacked, *series.keys, BLOCK)
-    return found.where(F.col(_BORROWED).isNull()).drop(BLOCK, POSITION, _BORROWED)
+    padded = blocks.unionByName(halo, allowMissingColumns=True)
+    found = look_in_windows(padded, lookups, SeriesSpec((*series.keys, BLOCK), (POSITION,)))
+    return found.where(F.isnull(_BORROWED)).drop(BLOCK, POSITION, _BORROWED)
 
 
 def _edge_rows(
     blocks: DataFrame, keys: Sequence[str], reach: int, sought: Sequence[str]
 ) -> DataFrame:
-    """The only rows of a block that can be seen from outside it.
+    """The only rows of a series within a block that can be seen from outside the block.
 
     These are its first and last ``reach`` rows, and the first and last row with a value in each
-    sought column. The broadcast has at most one row per block plus one per hot series.
+    sought column.
     """
-    position = F.col(POSITION)
-    known = [F.when(F.col(col).isNotNull(), position) for col in sought]
-    keyed = blocks.withColumn("_piece", F.struct(*keys, BLOCK))
-    marks = keyed.groupBy("_piece").agg(
-        (F.min(position) + reach).alias("_inner_start"),
-        (F.max(position) - reach).alias("_inner_end"),
-        F.array(*(end(at) for at in [position, *known] for end in (F.min, F.max))).alias("_known"),
+    start, end = F.min(POSITION), F.max(POSITION)
+    known = [F.when(F.isnotnull(col), F.col(POSITION)) for col in sought]
+    positions = F.concat(
+        F.sequence(start, F.least(start + reach - 1, end)),
+        F.sequence(F.greatest(end - reach + 1, start), end),
+        *(F.array(F.min(position), F.max(position)) for position in known),
     )
-    is_inner = position.between(F.col("_inner_start"), F.col("_inner_end"))
-    marked = keyed.join(F.broadcast(marks), "_piece")
-    return marked.where(~is_inner | F.array_contains("_known", position)).select(*blocks.columns)
+    edges = blocks.groupBy(*keys, BLOCK).agg(F.array_distinct(positions).alias("positions"))
+    return restrict_to(blocks, edges.select(F.explode("positions").alias(POSITION)))
 
 
 def _lend(edges: DataFrame, keys: Sequence[str], reach: int, sought: Sequence[str]) -> DataFrame:

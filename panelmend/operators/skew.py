@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and joining past them.
+"""Finding the groups that are too large for one task, and working past them.
 
 One region files a row per branch office, so a single series, or a single month of it, can hold a
 large share of the panel. Operators that would send a whole group to one task first ask
@@ -7,7 +7,7 @@ answer decides only how the work is divided.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.functions.aggregates import row_count
-from panelmend.session import literal_table, materialize, shuffle_tasks
+from panelmend.session import estimated_bytes, literal_table, materialize, shuffle_tasks
+
+type Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_GROUP_ROWS_SETTING = "spark.panelmend.smallGroupRows"
 DEFAULT_SMALL_GROUP_ROWS = 250_000
 
-# The most rows of a narrow lookup table that are sent to every executor.
+# The most rows of a narrow table that are ever sent to every executor.
 BROADCAST_ROWS = 500_000
 
 # Probe hits expected of a group right at the size limit, which measures it to about 7%.
 _PROBE_HITS = 200
 
+# The size of the narrowest key, for turning Spark's estimate of bytes into a rough row count.
+_KEY_BYTES = 4
+
 
 def small_group_rows(spark: SparkSession) -> int:
     """The size up to which one task handles a group faster than splitting it would."""
@@ -34,7 +39,7 @@ def small_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys of oversized groups. There is at most one per shuffle task, so they are broadcast."""
+    """The keys of oversized groups: a ``table`` of at most ``BROADCAST_ROWS`` rows."""
 
     table: DataFrame
 
@@ -53,23 +58,39 @@ class HotKeys:
         return df.join(F.broadcast(hot), reduce(operator.and_, equal), how)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The groups that hold more than one task's even share of the rows, or None if none does.
+def find_hot_keys(df: DataFrame, keys: Sequence[str], ceiling: int | None = None) -> HotKeys | None:
+    """The groups above one task's even share of the rows, or above ``ceiling``; None if none is.
 
-    This runs two small jobs right away: a row count, and a probe of the key columns that shuffles a
-    few hundred rows per task however large the table is.
+    Unless the table is plainly small, this runs two small jobs right away: a row count, and a probe
+    of the key columns that shuffles a few hundred rows per task however large the table is.
     """
     spark = df.sparkSession
-    tasks = shuffle_tasks(spark)
+    key_columns = df.select(*keys)
+    if estimated_bytes(key_columns) <= small_group_rows(spark) * _KEY_BYTES:
+        return None
     total = df.count()
-    limit = max(small_group_rows(spark), total // tasks)
+    limit = max(small_group_rows(spark), min(total // shuffle_tasks(spark), ceiling or total))
     if total <= limit:
         return None
     fraction = min(1.0, _PROBE_HITS / limit)
-    hits = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(row_count().alias("_hits"))
-    hot = hits.where(F.col("_hits") > limit * fraction).orderBy(F.desc("_hits")).limit(tasks)
-    found = [row[:-1] for row in hot.collect()]
-    return HotKeys(literal_table(spark, found, df.select(*keys).schema)) if found else None
+    hits = key_columns.sample(fraction, seed=0).groupBy(*keys).agg(row_count().alias("_hits"))
+    hot = hits.where(F.col("_hits") > limit * fraction).orderBy(F.desc("_hits"))
+    found = [row[:-1] for row in hot.limit(min(total // limit, BROADCAST_ROWS)).collect()]
+    return HotKeys(literal_table(spark, found, key_columns.schema)) if found else None
+
+
+def by_group_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    ordinary: Transform,
+    hot: Transform,
+    ceiling: int | None = None,
+) -> DataFrame:
+    """Apply ``hot`` to the rows of oversized groups and ``ordinary`` to all others."""
+    oversized = find_hot_keys(df, keys, ceiling)
+    if oversized is None:
+        return ordinary(df)
+    return ordinary(oversized.outside(df)).unionByName(hot(oversized.inside(df)))
 
 
 def attach(
@@ -95,7 +116,14 @@ def attach(
     return hot.outside(rows).join(lookup, on, how).unionByName(in_place)
 
 
+def attach_counted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``attach`` for a lookup that is probably small: it is computed once and then counted."""
+    fixed = materialize(lookup)
+    return attach(rows, fixed, keys, how, size=fixed.count())
+
+
 def restrict_to(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows that belong to one of the distinct ``groups``, whose columns are the keys."""
-    fixed = materialize(groups)
-    return attach(rows, fixed, groups.columns, "left_semi", size=fixed.count())
+    return attach_counted(rows, groups, groups.columns, "left_semi")

@@ -5,16 +5,16 @@ Where a cell was filed more than once, the filing with the greatest ``row_id`` c
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.scalar import first_present
 from panelmend.operators.series import SeriesSpec
-from panelmend.operators.skew import attach
+from panelmend.operators.skew import attach_counted, by_group_size
 from panelmend.schema import MEASURES, REGION_MONTH_KEYS, TARGETS, TIERS, TRAIN
 
-# The side-by-side table has one row per region and month.
-REGION_SERIES = SeriesSpec(("region_id",), ("period",))
+# The side-by-side table has one row per region and month, so the calendar bounds its series.
+REGION_SERIES = SeriesSpec(("region_id",), ("period",), short=True)
 
 
 def latest_filings(
@@ -24,8 +24,7 @@ def latest_filings(
 
     This is a single aggregate that combines on the map side, and it also runs on a stream.
     """
-    filing = {tier: F.when(F.col("tier") == tier, F.col("row_id")) for tier in tiers}
-    latest = [F.max_by(col, filing[tier]).alias(f"{col}_{tier}") for col in cols for tier in tiers]
+    latest = [value.alias(name) for name, value in _latest(cols, tiers, F.col("row_id")).items()]
     return train.where(F.col("tier").isin(*tiers)).groupBy(*REGION_MONTH_KEYS).agg(*latest)
 
 
@@ -61,12 +60,47 @@ def sibling_metrics(
 
     Rows are never multiplied, and tiers outside ``pair`` have no sibling.
     """
+    return by_group_size(
+        panel,
+        REGION_MONTH_KEYS,
+        ordinary=lambda rows: siblings_in_windows(rows, cols, pair),
+        hot=lambda rows: siblings_by_join(rows, cols, pair),
+    )
+
+
+def siblings_in_windows(
+    panel: DataFrame, cols: Sequence[str] = TARGETS, pair: tuple[int, int] = TIERS
+) -> DataFrame:
+    """``sibling_metrics`` in one shuffle, for region-months known to fit in one task each."""
+    window = Window.partitionBy(*REGION_MONTH_KEYS)
+    filings = {name: latest.over(window) for name, latest in _latest_labelled(cols, pair).items()}
+    return panel.withColumns(filings).select(*panel.columns, *_of_other_tier(cols, pair))
+
+
+def siblings_by_join(
+    panel: DataFrame, cols: Sequence[str] = TARGETS, pair: tuple[int, int] = TIERS
+) -> DataFrame:
+    """``sibling_metrics`` for region-months of any size, of which there are usually few."""
+    latest = [value.alias(name) for name, value in _latest_labelled(cols, pair).items()]
+    joined = attach_counted(panel, panel.groupBy(*REGION_MONTH_KEYS).agg(*latest), REGION_MONTH_KEYS)
+    return joined.select(*panel.columns, *_of_other_tier(cols, pair))
+
+
+def _latest(cols: Sequence[str], tiers: Sequence[int], filed_as: Column) -> dict[str, Column]:
+    """Aggregates ``<col>_<tier>``: the value in the tier's row with the greatest ``filed_as``."""
+    filing = {tier: F.when(F.col("tier") == tier, filed_as) for tier in tiers}
+    return {f"{col}_{tier}": F.max_by(col, filing[tier]) for col in cols for tier in tiers}
+
+
+def _latest_labelled(cols: Sequence[str], pair: tuple[int, int]) -> dict[str, Column]:
+    return _latest(cols, pair, F.when(F.col("split") == TRAIN, F.col("row_id")))
+
+
+def _of_other_tier(cols: Sequence[str], pair: tuple[int, int]) -> list[Column]:
     one, other = pair
-    filings = latest_filings(panel.where(F.col("split") == TRAIN), cols, pair)
-    siblings = [
+    return [
         F.when(F.col("tier") == one, F.col(f"{col}_{other}"))
         .when(F.col("tier") == other, F.col(f"{col}_{one}"))
         .alias(f"sib_{col}")
         for col in cols
     ]
-    return attach(panel, filings, REGION_MONTH_KEYS).select(*panel.columns, *siblings)

@@ -49,6 +49,11 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_months(read_panel(spark, data_dir))
 
 
+def gap_profile(spark: SparkSession, data_dir: str, col: str = "cases") -> DataFrame:
+    """How wide the gaps to be estimated are, and how many lie beyond the ends of their series."""
+    return coverage.gap_profile(read_panel(spark, data_dir, [col]), col)
+
+
 def unpaired_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-months where a tier is missing, rows repeat, or the tiers disagree on members."""
     return coverage.unpaired_periods(read_panel(spark, data_dir))

@@ -1,6 +1,15 @@
 """The results of ``checks`` in plain SQL."""
 
-from panelmend.plans.common_sql import BOTH_TIERS, PANEL, STRICT_TOTAL
+from panelmend.plans.common_sql import (
+    AFTER,
+    BEFORE,
+    BOTH_TIERS,
+    PANEL,
+    STRICT_TOTAL,
+    first_known,
+    last_known,
+    months_apart,
+)
 
 _SPLIT_COUNTS = """
     count(*) FILTER (split = 'Train') AS n_train, count(*) FILTER (split = 'Test') AS n_test
@@ -84,6 +93,24 @@ SELECT region_id, tier, (present + INTERVAL 1 MONTH)::DATE AS first_missing,
 FROM steps WHERE n_months > 0
 """
 
+GAP_PROFILE = f"""
+WITH placed AS (
+    SELECT *, {last_known("if(cases IS NULL, NULL, period)", BEFORE)} AS previous_at,
+        {first_known("if(cases IS NULL, NULL, period)", AFTER)} AS next_at
+    FROM {PANEL} QUALIFY split = 'Test'
+), counts AS (
+    SELECT tier,
+        CASE WHEN coalesce(previous_at, next_at) IS NULL THEN 'no_values'
+            WHEN previous_at IS NULL THEN 'before_first' WHEN next_at IS NULL THEN 'after_last'
+            ELSE 'between' END AS position,
+        coalesce({months_apart("next_at", "previous_at")}, {months_apart("next_at", "period")},
+            {months_apart("period", "previous_at")}) AS gap_months,
+        count(*) AS n_rows
+    FROM placed GROUP BY ALL
+)
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY tier) AS tier_share FROM counts
+"""
+
 UNPAIRED_PERIODS = f"""
 SELECT region_id, period, members, count(*) AS n_rows FROM {PANEL} GROUP BY ALL HAVING n_rows <> 2
 """

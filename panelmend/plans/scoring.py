@@ -9,7 +9,6 @@ from panelmend.operators.outliers import sigma_outliers
 from panelmend.operators.rows import drop_incomplete, filter_slice
 from panelmend.operators.statistics import describe_columns
 from panelmend.schema import ESTIMATE_OF, ESTIMATES, ROW_KEYS, SERIES_KEYS, TARGETS, TRAIN
-from panelmend.session import materialize
 from panelmend.sources.outputs import open_output
 from panelmend.sources.tables import read_panel, read_table
 
@@ -97,7 +96,7 @@ def compare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of each column of ``compare_predictions``."""
-    compared = materialize(compare_predictions(spark, data_dir).drop("row_id"))
+    compared = compare_predictions(spark, data_dir).drop("row_id")
     return describe_columns(compared, compared.columns)
 
 

@@ -11,7 +11,7 @@ from panelmend.operators.outliers import outside_history, series_spread
 from panelmend.operators.rows import filter_slice, override_period, union_all
 from panelmend.operators.statistics import QUARTILES, describe_columns
 from panelmend.schema import CELL_KEYS, CLOSING_MONTH, ESTIMATES, MEASURES, ROW_KEYS, SERIES_KEYS
-from panelmend.session import materialize, run_concurrently
+from panelmend.session import run_concurrently
 from panelmend.sources.outputs import open_output
 from panelmend.sources.tables import PANEL_TABLES, read_panel, read_table
 
@@ -30,14 +30,19 @@ def submission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def summarise(name: str) -> DataFrame:
         submitted = estimates.with_submitted(test, read_table(spark, data_dir, SUBMISSIONS[name]))
-        summary = describe_columns(materialize(submitted.select(*ESTIMATES)), ESTIMATES)
-        return summary.withColumn("submission", F.lit(name))
+        return describe_columns(submitted, ESTIMATES).withColumn("submission", F.lit(name))
 
     figures = ("n_values", "n_null", "min_value", *QUARTILES, "max_value", "mean_value")
     summaries = union_all(run_concurrently(spark, summarise, SUBMISSIONS))
     return summaries.select("submission", "column_name", *figures)
 
 
+def submission_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months and tiers the final submission moved away from the draft, and how far."""
+    draft, final = (read_table(spark, data_dir, table) for table in SUBMISSIONS.values())
+    return estimates.submission_drift(read_table(spark, data_dir, "panel_test"), draft, final)
+
+
 def implausible_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final case estimates that would be outliers in their series' known history."""
     history = series_spread(read_table(spark, data_dir, "panel_train"))

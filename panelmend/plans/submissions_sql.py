@@ -38,6 +38,15 @@ SUBMISSION_SUMMARY = " UNION ALL ".join(
     for col in ("predict_case", "predict_unit_cost")
 )
 
+SUBMISSION_DRIFT = " UNION ALL ".join(
+    f"""SELECT period, tier, '{col}' AS column_name, count(*) AS n_compared,
+        avg(f.{col} - d.{col}) AS mean_change,
+        100 * avg(abs((f.{col} - d.{col}) / nullif(d.{col}, 0))) AS mean_abs_change_pct
+    FROM panel_test JOIN {_DRAFT} d USING (row_id) JOIN {_FINAL} f USING (row_id)
+    WHERE f.{col} IS NOT NULL AND d.{col} IS NOT NULL GROUP BY period, tier"""
+    for col in ("predict_case", "predict_unit_cost")
+)
+
 IMPLAUSIBLE_ESTIMATES = f"""
 SELECT row_id, region_id, tier, period, predict_case, series_mean, series_sd,
     if({is_low("predict_case")}, 'lower', 'upper') AS side

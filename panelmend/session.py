@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+# Compressed bytes that justify starting a task, and that are sure to hold a split of their own.
+_WORTH_A_TASK_BYTES = 128 * 1024
+_SPLIT_BYTES = 32 * 1024 * 1024
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -65,6 +69,22 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``, which it derives from file sizes without a job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread an input that fills too few file splits to occupy the cluster, ahead of costly work.
+
+    A larger input already has a split for every task, and is not shuffled.
+    """
+    tasks = shuffle_tasks(df.sparkSession)
+    size = estimated_bytes(df)
+    parts = min(tasks, size // _WORTH_A_TASK_BYTES)
+    return df.repartition(parts) if parts > 1 and size < tasks * _SPLIT_BYTES else df
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import json
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,11 +24,6 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, posixpath.join(self._location, name))
 
-    @property
-    def parent(self) -> "SharedPath":
-        """The folder that holds this path."""
-        return SharedPath(self.spark, self._system.makeQualified(self._path).getParent().toString())
-
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
@@ -39,11 +37,15 @@ class SharedPath:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def modified(self) -> int:
+        """When this file, or the list of files in this folder, last changed."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def fingerprint(self) -> dict[str, int]:
         """Size, file count and modification time, which change when the content is replaced."""
-        content = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        return {"bytes": content.getLength(), "files": content.getFileCount(), "modified": modified}
+        summary = self._system.getContentSummary(self._path)
+        size = {"bytes": summary.getLength(), "files": summary.getFileCount()}
+        return size | {"modified": self.modified()}
 
     def read_json(self) -> dict:
         """The content of a small JSON file."""
@@ -61,7 +63,18 @@ class SharedPath:
         finally:
             stream.close()
 
-    def rename(self, target: "SharedPath") -> None:
-        """Move this path to ``target`` in one step."""
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"could not rename {self} to {target}")
+    @contextmanager
+    def staged(self) -> Iterator["SharedPath"]:
+        """A new hidden path to fill, which then becomes this path in one step.
+
+        If filling it fails, the hidden path is removed and this path never appears.
+        """
+        folder = self._system.makeQualified(self._path).getParent().toString()
+        staging = SharedPath(self.spark, folder) / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield staging
+            if not self._system.rename(staging._path, self._path):
+                raise OSError(f"could not rename {staging} to {self}")
+        except Exception:
+            self._system.delete(staging._path, True)
+            raise

@@ -25,12 +25,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, root: SharedPath, schema: StructType, keys: Sequence[str], max_changes: int = 32
+        self, root: SharedPath, schema: StructType | str, keys: Sequence[str], max_changes: int = 32
     ):
         self._spark = root.spark
         self._snapshots = root / "snapshots"
         self._changes = root / "changes"
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._max_changes = max_changes
 

@@ -1,8 +1,8 @@
 """Output folders in which every result is either complete or absent.
 
 A result is written under a hidden name and renamed once it is whole. Running a job again on the
-same folder keeps the finished results and makes only the missing ones. Nothing is ever overwritten
-or deleted, so a folder refuses a run whose inputs or settings differ from those it was started with.
+same folder keeps the finished results and makes only the missing ones. No result is overwritten or
+deleted, so a folder refuses a run whose inputs or settings differ from those it was started with.
 """
 
 import json
@@ -27,9 +27,8 @@ def publish(target: SharedPath, write: Callable[[SharedPath], None]) -> None:
     if target.exists():
         logger.info("keeping finished output %s", target)
         return
-    staging = target.parent / f"_staging-{uuid.uuid4().hex}"
-    write(staging)
-    staging.rename(target)
+    with target.staged() as staging:
+        write(staging)
     logger.info("wrote %s", target)
 
 

@@ -6,6 +6,7 @@ kind of missing value that operators meet.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +34,20 @@ TABLES = {
 }
 PANEL_TABLES = ("panel_train", "panel_test")
 
+_FORMATS = ("parquet", "csv")
+
+
+def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the ``TABLES`` that ``data_dir`` has; it is an error if there is none."""
+    stored = SharedPath(spark, data_dir).child_names()
+    names = [name for name in TABLES if any(f"{name}.{kind}" in stored for kind in _FORMATS)]
+    if not names:
+        raise FileNotFoundError(f"{data_dir} holds none of the tables {', '.join(TABLES)}")
+    return names
+
 
 def table_path(
-    spark: SparkSession, data_dir: str, name: str, formats: Sequence[str] = ("parquet", "csv")
+    spark: SparkSession, data_dir: str, name: str, formats: Sequence[str] = _FORMATS
 ) -> SharedPath:
     """Where ``data_dir`` keeps the table ``name``."""
     for extension in formats:
@@ -48,10 +60,11 @@ def table_path(
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES``. A missing column is an error rather than a column of nulls."""
     schema = TABLES[name]
-    path = str(table_path(spark, data_dir, name))
+    location = table_path(spark, data_dir, name)
+    path = str(location)
     if path.endswith(".csv"):
         return read_panel_csv(spark, path, schema)
-    require_columns(spark.read.parquet(path).columns, schema.names, path)
+    require_columns(_stored_columns(spark, path, location.modified()), schema.names, path)
     return finite_only(spark.read.schema(schema).parquet(path))
 
 
@@ -72,3 +85,9 @@ def stream_table(
     # A file stream needs a folder or a pattern, so a lone file is named by a pattern.
     source = f"{data_dir}/{{{name}}}.parquet" if path.is_file() else str(path)
     return finite_only(reader.parquet(source))
+
+
+@lru_cache(maxsize=64)
+def _stored_columns(spark: SparkSession, path: str, modified: int) -> list[str]:
+    """Reading a footer takes a Spark job, so it is done once for each time a table is modified."""
+    return spark.read.parquet(path).columns

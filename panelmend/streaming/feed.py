@@ -89,11 +89,8 @@ def stream_update_lateness(
     output = open_output(spark, output_dir, "stream_update_lateness", data_dir, [])
     feed = stream_table(spark, data_dir, "panel_updates", pace.files_per_batch)
     issued = feed.select("update_id", "reported_at", "period", "tier")
-    lags = updates.update_lags(issued)
-    counted = KeyedTable(output.root / "counted", lags.schema, ["update_id"])
-    daily = KeyedTable(
-        output.root / "lateness", updates.add_lateness(lags).schema, ["report_day", "tier"]
-    )
+    counted = KeyedTable(output.root / "counted", updates.update_lags(issued).schema, ["update_id"])
+    daily = KeyedTable(output.root / "lateness", updates.LATENESS_SCHEMA, ["report_day", "tier"])
 
     def count(batch: DataFrame, version: int) -> None:
         fresh = updates.update_lags(batch).join(counted.read(version - 1), "update_id", "left_anti")

@@ -1,4 +1,4 @@
-"""What the streams of ``corrections`` hold once they have caught up, in plain DuckDB SQL."""
+"""What the streams of ``feed`` hold once they have caught up, in plain DuckDB SQL."""
 
 from panelmend.plans.common_sql import CASE_HISTORY, UPDATED_TRAIN, is_high, is_low
 

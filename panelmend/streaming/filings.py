@@ -25,23 +25,16 @@ def stream_csv_intake(
     """Append delivered lines to ``accepted`` or ``quarantine``, and keep a ``tally`` per file."""
     output = open_output(spark, output_dir, "stream_csv_intake", data_dir, [])
     lines = stream_table(spark, data_dir, "panel_csv_lines", pace.files_per_batch)
-    judged = intake.judge_panel_lines(lines)
-    tally = KeyedTable(output.root / "tally", intake.tally_fates(judged).schema, ["file_name"])
-
-    def add_to_tally(counts: DataFrame, so_far: DataFrame) -> DataFrame:
-        both = so_far.join(counts, "file_name", "left_semi").unionByName(counts)
-        sums = [F.sum(col).alias(col) for col in counts.drop("file_name", "split").columns]
-        return both.groupBy("file_name", "split").agg(*sums)
+    tally = KeyedTable(output.root / "tally", intake.TALLY_SCHEMA, ["file_name"])
 
     def route(batch: DataFrame, version: int) -> None:
         part = f"batch={version}"
-        with cached(batch):
-            output.table(f"accepted/{part}", lambda: intake.accepted_rows(batch, TRAIN_SCHEMA))
-            output.table(f"quarantine/{part}", lambda: intake.quarantined_lines(batch))
-            counts = intake.tally_fates(batch)
-            tally.upsert(version, lambda: add_to_tally(counts, tally.read(version - 1)))
+        with cached(intake.judge_panel_lines(batch)) as judged:
+            output.table(f"accepted/{part}", lambda: intake.accepted_rows(judged, TRAIN_SCHEMA))
+            output.table(f"quarantine/{part}", lambda: intake.quarantined_lines(judged))
+            tally.upsert(version, lambda: intake.tally_fates(judged, tally.read(version - 1)))
 
-    run_batches(judged, route, output, pace)
+    run_batches(lines, route, output, pace)
     return tally.read()
 
 

@@ -1,13 +1,17 @@
 """Running a stream batch by batch into an output folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.sources.keyed_table import KeyedTable
 from panelmend.sources.outputs import OutputFolder
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -64,5 +68,19 @@ def keep_current(
             # Spark commits a batch's state only if its rows are read, even on a replay.
             changed.write.format("noop").mode("append").save()
 
-    run_batches(aggregate, store, output, pace, mode="update")
+    with _state_on_disk(aggregate.sparkSession):
+        run_batches(aggregate, store, output, pace, mode="update")
     return table.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State never expires here, so keep it off the heap unless the session has chosen a store."""
+    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
