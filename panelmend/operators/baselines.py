@@ -115,9 +115,9 @@ def with_closing_override(naive: DataFrame, month: date = CLOSING_MONTH) -> Data
 
 
 def predict_group_median(
-    rows: DataFrame, known: DataFrame, by: Sequence[str] = ("region_id",), name: str = "median"
+    rows: DataFrame, known: DataFrame, name: str = "median", by: Sequence[str] = ("region_id",)
 ) -> DataFrame:
-    """Give each row the medians that its group has among the ``known`` rows."""
+    """Add ``<target>_<name>``: the median that the row's group has among the ``known`` rows."""
     return attach(rows, group_medians(known, by, {col: f"{col}_{name}" for col in TARGETS}), by)
 
 

@@ -25,7 +25,7 @@ def impute_by_effects(train: DataFrame, test: DataFrame, sweeps: int = 10) -> Da
         .groupBy(*CELL_KEYS)
         .agg(row_count().alias("n_rows"), F.sum(F.log("cases")).alias("log_sum"))
     )
-    with cached(sums.repartition(*SERIES_KEYS)) as cells:
+    with cached(sums.repartition(*SERIES_KEYS).sortWithinPartitions(*SERIES_KEYS)) as cells:
         months = cells.select(*MONTH_TIER_KEYS).distinct().withColumn("month_effect", F.lit(0.0))
         n_months = months.count()
         for _ in range(sweeps):

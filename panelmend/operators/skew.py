@@ -7,12 +7,13 @@ answer decides only how the work is divided.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelmend.functions.aggregates import row_count
 from panelmend.session import estimated_bytes, literal_table, materialize, shuffle_tasks
@@ -20,7 +21,7 @@ from panelmend.session import estimated_bytes, literal_table, materialize, shuff
 type Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_GROUP_ROWS_SETTING = "spark.panelmend.smallGroupRows"
-DEFAULT_SMALL_GROUP_ROWS = 250_000
+DEFAULT_SMALL_GROUP_ROWS = 1_000_000
 
 # The most rows of a narrow table that are ever sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -28,8 +29,8 @@ BROADCAST_ROWS = 500_000
 # Probe hits expected of a group right at the size limit, which measures it to about 7%.
 _PROBE_HITS = 200
 
-# The size of the narrowest key, for turning Spark's estimate of bytes into a rough row count.
-_KEY_BYTES = 4
+# Up to this many hot keys are picked out by a filter, which unlike a join reaches the scans.
+_FILTER_KEYS = 8
 
 
 def small_group_rows(spark: SparkSession) -> int:
@@ -39,23 +40,30 @@ def small_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of oversized groups: a ``table`` of at most ``BROADCAST_ROWS`` rows."""
+    """The key ``values`` of oversized groups, of which there are at most ``BROADCAST_ROWS``."""
 
-    table: DataFrame
+    schema: StructType
+    values: list[tuple]
 
     def inside(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` that belong to a hot group."""
-        return self._match(df, "left_semi")
+        return self._select(df, hot=True)
 
     def outside(self, df: DataFrame) -> DataFrame:
         """All other rows of ``df``."""
-        return self._match(df, "left_anti")
+        return self._select(df, hot=False)
 
-    def _match(self, df: DataFrame, how: str) -> DataFrame:
-        keys = self.table.columns
-        hot = self.table.toDF(*(f"_hot_{key}" for key in keys))
-        equal = (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys)
-        return df.join(F.broadcast(hot), reduce(operator.and_, equal), how)
+    def _select(self, df: DataFrame, hot: bool) -> DataFrame:
+        def has_key(value: Iterable) -> Column:
+            parts = zip(self.schema.names, value, strict=True)
+            return reduce(operator.and_, (F.col(name).eqNullSafe(part) for name, part in parts))
+
+        if len(self.values) <= _FILTER_KEYS:
+            is_hot = reduce(operator.or_, map(has_key, self.values))
+            return df.where(is_hot if hot else ~is_hot)
+        names = [f"_hot_{name}" for name in self.schema.names]
+        table = F.broadcast(literal_table(df.sparkSession, self.values, self.schema).toDF(*names))
+        return df.join(table, has_key(map(F.col, names)), "left_semi" if hot else "left_anti")
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], ceiling: int | None = None) -> HotKeys | None:
@@ -66,7 +74,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], ceiling: int | None = None
     """
     spark = df.sparkSession
     key_columns = df.select(*keys)
-    if estimated_bytes(key_columns) <= small_group_rows(spark) * _KEY_BYTES:
+    # Stored keys take about a byte per row or more, so their size stands in for a row count.
+    if estimated_bytes(key_columns) <= small_group_rows(spark):
         return None
     total = df.count()
     limit = max(small_group_rows(spark), min(total // shuffle_tasks(spark), ceiling or total))
@@ -76,7 +85,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], ceiling: int | None = None
     hits = key_columns.sample(fraction, seed=0).groupBy(*keys).agg(row_count().alias("_hits"))
     hot = hits.where(F.col("_hits") > limit * fraction).orderBy(F.desc("_hits"))
     found = [row[:-1] for row in hot.limit(min(total // limit, BROADCAST_ROWS)).collect()]
-    return HotKeys(literal_table(spark, found, key_columns.schema)) if found else None
+    return HotKeys(key_columns.schema, found) if found else None
 
 
 def by_group_size(

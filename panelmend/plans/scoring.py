@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.operators import baselines, evaluation
 from panelmend.operators.outliers import sigma_outliers
-from panelmend.operators.rows import drop_incomplete, filter_slice
+from panelmend.operators.rows import drop_incomplete, filter_slice, union_all
 from panelmend.operators.statistics import describe_columns
 from panelmend.schema import ESTIMATE_OF, ESTIMATES, ROW_KEYS, SERIES_KEYS, TARGETS, TRAIN
 from panelmend.sources.outputs import open_output
@@ -45,18 +45,25 @@ def report_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     the unlabelled rows in place and with them removed.
     """
     panel = read_panel(spark, data_dir, TARGETS)
+    train = filter_slice(panel, split=TRAIN)
+
+    def score(rows: DataFrame, *predictors: str) -> DataFrame:
+        for name in predictors:
+            rows = evaluation.on_common_rows(rows, [f"{target}_{name}" for target in TARGETS])
+        return evaluation.score_predictors(filter_slice(rows, split=TRAIN), predictors)
+
     on_panel = {
         "adjacent_panel": baselines.predict_adjacent_mean,
         "lead_carried": baselines.predict_lead_carried,
     }
     on_train = {"adjacent_train": baselines.predict_adjacent_mean}
-    rows = filter_slice(baselines.with_predictions(panel, on_panel), split=TRAIN)
-    rows = baselines.with_predictions(rows, on_train)
-    rows = baselines.predict_group_median(rows, filter_slice(panel, split=TRAIN), name="region_median")
-    predictors = ["region_median", *on_panel, *on_train]
-    for name in predictors:
-        rows = evaluation.on_common_rows(rows, [f"{target}_{name}" for target in TARGETS])
-    return evaluation.score_predictors(rows, predictors)
+    return union_all(
+        [
+            score(baselines.predict_group_median(train, train, "region_median"), "region_median"),
+            score(baselines.with_predictions(panel, on_panel), *on_panel),
+            score(baselines.with_predictions(train, on_train), *on_train),
+        ]
+    )
 
 
 def edge_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +87,7 @@ def outlier_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the previous value's percentage error is due to outliers and the closing month."""
     panel = read_panel(spark, data_dir, ["cases"])
     predicted = baselines.with_predictions(panel, {"previous": baselines.predict_previous}, ["cases"])
-    flagged = sigma_outliers(filter_slice(predicted, split=TRAIN), ["cases"])
+    flagged = sigma_outliers(filter_slice(predicted, split=TRAIN), ["cases"], among=panel)
     return evaluation.outlier_error_impact(flagged, "cases", "cases_previous")
 
 

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmend.sources.keyed_table import KeyedTable
 from panelmend.sources.outputs import OutputFolder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires here, so it is kept off the heap, and only its changes are uploaded.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -68,19 +74,19 @@ def keep_current(
             # Spark commits a batch's state only if its rows are read, even on a replay.
             changed.write.format("noop").mode("append").save()
 
-    with _state_on_disk(aggregate.sparkSession):
+    with _with_defaults(aggregate.sparkSession, _STATE_SETTINGS):
         run_batches(aggregate, store, output, pace, mode="update")
     return table.read()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State never expires here, so keep it off the heap unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves open, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

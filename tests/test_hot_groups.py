@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from panelmend.operators import lookups
 from panelmend.operators.ordering import BLOCK, number_rows, running_total, sorted_blocks
 from panelmend.operators.series import SeriesSpec, look_around, look_in_blocks, look_in_windows
-from panelmend.operators.skew import attach, find_hot_keys
+from panelmend.operators.skew import HotKeys, attach, find_hot_keys
 from panelmend.session import literal_table
-from tests.support import assert_same_rows, by_key, records
+from tests.support import assert_same_rows, by_key
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -108,13 +108,23 @@ def skewed_rows():
 
 def test_only_oversized_groups_are_hot(spark, skewed_rows):
     table = literal_table(spark, skewed_rows, SCHEMA)
-    assert {row["name"] for row in records(find_hot_keys(table, ["name"]).table)} == {"hot", None}
+    assert find_hot_keys(table, ["name"]).values == [("hot",), (None,)]
     assert find_hot_keys(table, ["id"]) is None
 
 
+@pytest.mark.parametrize("n_small", [0, 15])
+def test_few_or_many_hot_keys_divide_the_rows_in_two(spark, skewed_rows, n_small):
+    table = literal_table(spark, skewed_rows, SCHEMA)
+    names = {"hot", None, *(f"small{n}" for n in range(n_small))}
+    hot = HotKeys(table.select("name").schema, [(name,) for name in names])
+    for part, is_hot in ((hot.inside(table), True), (hot.outside(table), False)):
+        expected = {row[0] for row in skewed_rows if (row[1] in names) == is_hot}
+        assert by_key(part, "id", "name").keys() == expected
+
+
 def test_a_hot_key_is_found_without_counting_every_row(spark):
     table = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
-    assert records(find_hot_keys(table, ["key"]).table) == [{"key": None}]
+    assert find_hot_keys(table, ["key"]).values == [(None,)]
 
 
 def test_blocks_stay_even_when_one_group_dominates(spark, skewed_rows):
