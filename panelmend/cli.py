@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
 
@@ -32,6 +32,8 @@ from panelmend.streaming import feed, filings
 
 type Job = Callable[..., DataFrame]
 
+_KINDS = {bool: "true or false", int | float: "a number", list | tuple: "a list"}
+
 _JOB_MODULES = (
     production,
     imputation,
@@ -70,16 +72,17 @@ def parse_settings(job: Job, assignments: Sequence[str]) -> dict:
         target, equals, text = assignment.partition("=")
         name, _, field = target.partition(".")
         if not equals or name not in defaults:
-            raise ValueError(f"cannot set {assignment!r}; settings: {', '.join(defaults) or 'none'}")
+            raise ValueError(f"cannot set {assignment!r}; settings: {_listed(defaults)}")
         current = settings.get(name, defaults[name])
         fields = list(vars(current)) if is_dataclass(current) else [""]
         if field not in fields:
-            raise ValueError(f"cannot set {target!r}; its fields: {', '.join(fields) or 'none'}")
-        value = _parse_value(text)
+            raise ValueError(f"cannot set {target!r}; its fields: {_listed(fields)}")
+        value = _parse_value(text, like=getattr(current, field) if field else current)
         settings[name] = replace(current, **{field: value}) if field else value
-    unset = [name for name, value in (defaults | settings).items() if value is inspect.Parameter.empty]
+    arguments = defaults | settings
+    unset = [name for name, value in arguments.items() if value is inspect.Parameter.empty]
     if unset:
-        raise ValueError(f"{job.__name__} needs a value for {', '.join(unset)}")
+        raise ValueError(f"{job.__name__} needs a value for {_listed(unset)}")
     return settings
 
 
@@ -108,25 +111,34 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.job not in JOBS:
         parser.error(f"there is no job {args.job!r}; --help lists them")
+    job = JOBS[args.job]
     try:
-        settings = parse_settings(JOBS[args.job], args.settings)
+        settings = parse_settings(job, args.settings)
     except ValueError as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelmend").setLevel(logging.INFO)
     try:
-        result = run_job(build_session(), JOBS[args.job], args.data_dir, args.output_dir, **settings)
+        result = run_job(build_session(), job, args.data_dir, args.output_dir, **settings)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     result.show()
 
 
-def _parse_value(text: str):
-    """A number, list, ``true``, ``false``, ``null`` or ISO date; anything else stays text."""
-    for parse in (json.loads, date.fromisoformat):
-        try:
-            return parse(text)
-        except ValueError:
-            continue
-    return text
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(names) or "none"
+
+
+def _parse_value(text: str, like):
+    """A value of the same kind as the default ``like``; without one, JSON or else plain text."""
+    if isinstance(like, date):
+        return date.fromisoformat(text)
+    try:
+        value = json.loads(text)
+    except ValueError:
+        value = text
+    for kind, name in _KINDS.items():
+        if isinstance(like, kind) and not isinstance(value, kind):
+            raise ValueError(f"{text!r} is not {name}")
+    return value

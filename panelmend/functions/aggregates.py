@@ -66,4 +66,5 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     paired_x = F.when(as_column(y).isNotNull(), as_column(x))
     paired_y = F.when(as_column(x).isNotNull(), as_column(y))
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y))
-    return F.when(varies(paired_x) & varies(paired_y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    within_one = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    return F.when(varies(paired_x) & varies(paired_y), within_one)

@@ -41,7 +41,7 @@ def predict_next(col: str, default: float = 1.0) -> Lookup:
 
 
 def predict_blend(col: str) -> Lookup:
-    """The mean of ``predict_previous`` and ``predict_next``, which halves at the end of a series."""
+    """The mean of ``predict_previous`` and ``predict_next``, which halves at a series' end."""
     return combine(midpoint, predict_previous(col), predict_next(col))
 
 

@@ -46,7 +46,8 @@ def sigma_clip_series(
         return _clip_packed(tallies, sigmas, keys)
     packed = attach(tallies, large, keys, "left_anti", size=n_large)
     spread = materialize(attach(tallies, large, keys, "left_semi", size=n_large))
-    return _clip_packed(packed, sigmas, keys).unionByName(_clip_spread(spread, sigmas, keys, n_large))
+    clipped = _clip_spread(spread, sigmas, keys, n_large)
+    return _clip_packed(packed, sigmas, keys).unionByName(clipped)
 
 
 def _clip_packed(tallies: DataFrame, sigmas: float, keys: Sequence[str]) -> DataFrame:

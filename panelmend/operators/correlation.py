@@ -19,10 +19,15 @@ def correlate(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """
     pairs = list(pairs)
     cols = list(dict.fromkeys(col for pair in pairs for col in pair))
-    numbered = [(cols.index(x) * len(cols) + cols.index(y), x, y) for x, y in pairs]
 
+    def number(x: str, y: str) -> int:
+        """One number for both orders of a pair, so that they share their work and their result."""
+        first, second = sorted((cols.index(x), cols.index(y)))
+        return first * len(cols) + second
+
+    numbered = [(number(x, y), x, y) for x, y in pairs]
     values = df.select(F.array(*cols).cast("array<double>").alias("values"))
-    each_pair = F.explode(F.lit([number for number, _, _ in numbered])).alias("pair")
+    each_pair = F.explode(F.lit(sorted({pair for pair, _, _ in numbered}))).alias("pair")
     points = values.select("values", each_pair).select(
         "pair",
         F.get("values", (F.col("pair") / len(cols)).cast("int")).alias("left"),

@@ -40,7 +40,8 @@ def series_test_share(panel: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Da
 def split_grid(panel: DataFrame, tier: int) -> DataFrame:
     """For each region and month of one tier, whether its rows are Train, Test or ``Both``."""
     split = F.when(F.col("n_test") == 0, TRAIN).when(F.col("n_train") == 0, TEST).otherwise("Both")
-    return split_counts(filter_slice(panel, tier=tier), REGION_MONTH_KEYS).withColumn("split", split)
+    cells = split_counts(filter_slice(panel, tier=tier), REGION_MONTH_KEYS)
+    return cells.withColumn("split", split)
 
 
 def split_ratio(panel: DataFrame, time: str = "period") -> DataFrame:

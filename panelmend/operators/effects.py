@@ -41,9 +41,11 @@ def impute_by_effects(train: DataFrame, test: DataFrame, sweeps: int = 10) -> Da
 def _with_series_effect(cells: DataFrame) -> DataFrame:
     series = Window.partitionBy(*SERIES_KEYS)
     unexplained = F.sum(F.col("log_sum") - F.col("n_rows") * F.col("month_effect"))
-    return cells.withColumn("series_effect", unexplained.over(series) / F.sum("n_rows").over(series))
+    effect = unexplained.over(series) / F.sum("n_rows").over(series)
+    return cells.withColumn("series_effect", effect)
 
 
 def _month_effects(cells: DataFrame) -> DataFrame:
     unexplained = F.sum(F.col("log_sum") - F.col("n_rows") * F.col("series_effect"))
-    return cells.groupBy(*MONTH_TIER_KEYS).agg((unexplained / F.sum("n_rows")).alias("month_effect"))
+    effect = unexplained / F.sum("n_rows")
+    return cells.groupBy(*MONTH_TIER_KEYS).agg(effect.alias("month_effect"))

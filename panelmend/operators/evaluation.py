@@ -33,7 +33,8 @@ def stratified_folds(
     shuffled = panel.withColumn("_draw", F.xxhash64(F.lit(seed), *ROW_KEYS))
     dealt = number_rows(shuffled, strata, ["_draw", *ROW_KEYS], "_turn")
     start = F.pmod(F.xxhash64(F.lit(seed), *strata), F.lit(folds))
-    return dealt.select(*panel.columns, ((start + F.col("_turn")) % folds).cast("int").alias("fold"))
+    fold = (start + F.col("_turn")) % folds
+    return dealt.select(*panel.columns, fold.cast("int").alias("fold"))
 
 
 def score_predictors(
@@ -62,7 +63,7 @@ def fold_scores(
     folds: int = FOLDS,
     pooled: bool = False,
 ) -> DataFrame:
-    """``score_predictors`` for every fold, empty or not; ``pooled`` adds all rows as a null fold."""
+    """Scores for every fold, empty or not; ``pooled`` adds all rows together as a null fold."""
     every_fold = literal_table(df.sparkSession, [(fold,) for fold in range(folds)], "fold int")
     rows = df.unionByName(every_fold, allowMissingColumns=True)
     if pooled:
@@ -83,7 +84,7 @@ def mark_best(scores: DataFrame) -> DataFrame:
 
 
 def row_errors(df: DataFrame, actual: str, prediction: str, suffix: str = "") -> DataFrame:
-    """Add each row's ``abs_error`` and ``rel_error`` (a fraction), with ``suffix`` on both names."""
+    """Add each row's ``abs_error`` and ``rel_error`` (a fraction), each named with ``suffix``."""
     return df.withColumns(
         {
             f"abs_error{suffix}": absolute_error(actual, prediction),
@@ -97,7 +98,8 @@ def compare_predictions(df: DataFrame, target: str, predictors: Sequence[str]) -
     rows = df.withColumnsRenamed({f"{target}_{name}": f"predict_{name}" for name in predictors})
     for name in predictors:
         rows = row_errors(rows, target, f"predict_{name}", suffix=f"_{name}")
-    shown = [f"{kind}_{name}" for kind in ("predict", "abs_error", "rel_error") for name in predictors]
+    kinds = ("predict", "abs_error", "rel_error")
+    shown = [f"{kind}_{name}" for kind in kinds for name in predictors]
     return rows.where(F.isnotnull(shown[0])).select("row_id", target, *shown)
 
 

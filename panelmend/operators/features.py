@@ -70,7 +70,8 @@ def shift_features(
     }
     shifted = look_around(df.withColumn("_values", F.struct(*cols)).drop(*cols), shifts, series)
     unshifted = [f"_values.{col}" if col in cols else col for col in df.columns]
-    return shifted.selectExpr(*unshifted, *(f"{s}.{col} AS {col}{s}" for col in cols for s in shifts))
+    added = [f"{shift}.{col} AS {col}{shift}" for col in cols for shift in shifts]
+    return shifted.selectExpr(*unshifted, *added)
 
 
 def wide_shift_features(train: DataFrame, offsets: Sequence[int] = (1, 2, 3)) -> DataFrame:

@@ -60,7 +60,9 @@ def judge_estimate_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def accepted_rows(judged: DataFrame, schema: StructType) -> DataFrame:
     """The typed rows among judged lines, with the place that each came from."""
-    return filter_slice(judged, fate=ACCEPTED).select("file_name", "line_no", "split", *schema.names)
+    return filter_slice(judged, fate=ACCEPTED).select(
+        "file_name", "line_no", "split", *schema.names
+    )
 
 
 def quarantined_lines(judged: DataFrame) -> DataFrame:
@@ -93,9 +95,8 @@ def _judge(
         for place, field in enumerate(schema)
     }
     names = F.lit(schema.names)
-    unfit = F.zip_with(
-        fields, F.array(*map(F.isnull, schema.names)), lambda text, failed: failed & text.isNotNull()
-    )
+    unparsed = F.array(*map(F.isnull, schema.names))
+    unfit = F.zip_with(fields, unparsed, lambda text, is_unparsed: is_unparsed & text.isNotNull())
     missing = (
         F.when(F.get(fields, place).isNull(), name)
         for place, name in enumerate(schema.names)

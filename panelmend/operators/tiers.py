@@ -1,6 +1,6 @@
 """Putting the two service tiers of a region and month side by side.
 
-Where a cell was filed more than once, the filing with the greatest ``row_id`` counts, nulls included.
+Where a cell was filed more than once, only its greatest ``row_id`` counts, nulls included.
 """
 
 from collections.abc import Sequence
@@ -29,7 +29,7 @@ def latest_filings(
 
 
 def pivot_tiers(train: DataFrame, tiers: Sequence[int] = TIERS) -> DataFrame:
-    """Members, cases and unit cost of each tier, and ``members`` from the first tier that has it."""
+    """Each tier's members, cases and unit cost, and ``members`` from the first tier that has it."""
     members = first_present(f"members_{tier}" for tier in tiers)
     return latest_filings(train, MEASURES, tiers).withColumn("members", members)
 
@@ -82,7 +82,8 @@ def siblings_by_join(
 ) -> DataFrame:
     """``sibling_metrics`` for region-months of any size, of which there are usually few."""
     latest = [value.alias(name) for name, value in _latest_labelled(cols, pair).items()]
-    joined = attach_counted(panel, panel.groupBy(*REGION_MONTH_KEYS).agg(*latest), REGION_MONTH_KEYS)
+    filings = panel.groupBy(*REGION_MONTH_KEYS).agg(*latest)
+    joined = attach_counted(panel, filings, REGION_MONTH_KEYS)
     return joined.select(*panel.columns, *_of_other_tier(cols, pair))
 
 

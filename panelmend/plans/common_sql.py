@@ -98,7 +98,8 @@ NEIGHBOURS = with_neighbours(PANEL)
 
 WINNING_UPDATES = f"""(
     SELECT * REPLACE ({FINITE_COST}), 'Train' AS split FROM panel_updates
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY reported_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY reported_at DESC, update_id DESC) = 1
+)"""
 
 UPDATED_TRAIN = f"""(
     SELECT * FROM {TRAIN} WHERE row_id NOT IN (SELECT row_id FROM panel_updates)

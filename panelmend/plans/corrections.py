@@ -40,7 +40,7 @@ def upsert_panel_updates(
     table = labelled_table(output, read_table(spark, data_dir, "panel_train"))
     feed = read_table(spark, data_dir, "panel_updates")
     current = table.latest_version()
-    table.upsert(current + 1, lambda: updates.revisions(table.read(current), feed))
+    table.upsert(current + 1, lambda: updates.revisions(table.matching(feed, current), feed))
     return table.read().select("row_id", "period", *SERIES_KEYS, *MEASURES, "outcome", "update_id")
 
 

@@ -21,6 +21,7 @@ REFRESH_COST_ESTIMATES = f"""
 SELECT row_id, region_id, tier, period,
     earlier.predict_unit_cost AS old_cost, later.predict_unit_cost AS new_cost
 FROM panel_test
-JOIN ({IMPUTE_UNIT_COST}) earlier USING (row_id) JOIN ({UPDATED_COST_ESTIMATES}) later USING (row_id)
+JOIN ({IMPUTE_UNIT_COST}) earlier USING (row_id)
+JOIN ({UPDATED_COST_ESTIMATES}) later USING (row_id)
 WHERE old_cost IS DISTINCT FROM new_cost
 """

@@ -64,11 +64,8 @@ def feature_completeness(
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known targets carried forward and backward over the gaps of each series."""
-    fills = {
-        f"{col}_{direction}": fill(col)
-        for col in TARGETS
-        for direction, fill in (("forward", lookups.forward_fill), ("backward", lookups.backward_fill))
-    }
+    ways = {"forward": lookups.forward_fill, "backward": lookups.backward_fill}
+    fills = {f"{col}_{way}": fill(col) for col in TARGETS for way, fill in ways.items()}
     return look_around(read_panel(spark, data_dir, TARGETS), fills).select(*ROW_KEYS, *fills)
 
 

@@ -33,7 +33,8 @@ def adjacent_mean_submission(
 def naive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous-value, next-value and blended estimates of both targets for every row."""
     shown = [f"{target}_{name}" for target in TARGETS for name in baselines.NAIVE_PREDICTORS]
-    return baselines.naive_predictions(read_panel(spark, data_dir, TARGETS)).select(*ROW_KEYS, *shown)
+    predicted = baselines.naive_predictions(read_panel(spark, data_dir, TARGETS))
+    return predicted.select(*ROW_KEYS, *shown)
 
 
 def predict_neighbor_mean(spark: SparkSession, data_dir: str, leak_free: bool = False) -> DataFrame:

@@ -16,16 +16,19 @@ def load_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     The stored table has the facility counts too; the returned rows leave them out.
     """
+
+    def build() -> DataFrame:
+        return with_series_labels(sort_panel(read_panel(spark, data_dir)))
+
     output = open_output(spark, output_dir, "load_panel", data_dir, PANEL_TABLES)
-    panel = output.table("panel", lambda: with_series_labels(sort_panel(read_panel(spark, data_dir))))
     labels = ("period", "region_id", "tier", "series_id", "month", "year")
-    return panel.select(*ROW_KEYS, "sort_pos", *labels, *MEASURES)
+    return output.table("panel", build).select(*ROW_KEYS, "sort_pos", *labels, *MEASURES)
 
 
 def ingest_panel_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered panel lines into the typed table ``accepted``, and bad ones into ``quarantine``."""
+    """Load good panel lines into the typed table ``accepted``, and bad ones into ``quarantine``."""
     output = open_output(spark, output_dir, "ingest_panel_csv", data_dir, ["panel_csv_lines"])
     with cached(intake.judge_panel_lines(read_table(spark, data_dir, "panel_csv_lines"))) as judged:
         output.table("quarantine", lambda: intake.quarantined_lines(judged))
@@ -50,8 +53,9 @@ def ingest_estimates_csv(
     A file whose header is not exactly that of a submission is refused whole, since its columns
     might be swapped.
     """
-    output = open_output(spark, output_dir, "ingest_estimates_csv", data_dir, ["estimate_csv_lines"])
-    lines = read_table(spark, data_dir, "estimate_csv_lines")
+    source = "estimate_csv_lines"
+    output = open_output(spark, output_dir, "ingest_estimates_csv", data_dir, [source])
+    lines = read_table(spark, data_dir, source)
     files = materialize(intake.estimate_file_headers(lines))
     output.table("refused_files", lambda: files.where("NOT is_accepted").drop("is_accepted"))
     with cached(intake.judge_estimate_lines(lines, files)) as judged:

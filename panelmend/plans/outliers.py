@@ -14,13 +14,15 @@ JUDGED_MEASURES = ("cases", "members")
 def sigma_outliers(spark: SparkSession, data_dir: str, sigmas: float = DEFAULT_SIGMAS) -> DataFrame:
     """Flag the cases and member counts that lie ``sigmas`` or more from their series' mean."""
     panel = read_panel(spark, data_dir, JUDGED_MEASURES)
-    return outliers.sigma_outliers(panel, JUDGED_MEASURES, sigmas).drop(*CELL_KEYS, *JUDGED_MEASURES)
+    flags = outliers.sigma_outliers(panel, JUDGED_MEASURES, sigmas)
+    return flags.drop(*CELL_KEYS, *JUDGED_MEASURES)
 
 
 def outlier_mix(spark: SparkSession, data_dir: str, sigmas: float = DEFAULT_SIGMAS) -> DataFrame:
     """Low and high outliers among the known cases, and among the members of each split."""
     flags = sigma_outliers(spark, data_dir, sigmas)
-    return outliers.outlier_mix(flags.where((F.col("measure") != "cases") | F.isnotnull("is_outlier")))
+    is_unknown_case = (F.col("measure") == "cases") & F.isnull("is_outlier")
+    return outliers.outlier_mix(flags.where(~is_unknown_case))
 
 
 def outlier_rate(spark: SparkSession, data_dir: str, sigmas: float = DEFAULT_SIGMAS) -> DataFrame:

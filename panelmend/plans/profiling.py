@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelmend.operators import rollups, statistics
 from panelmend.operators.rows import filter_period, filter_slice
@@ -30,7 +29,7 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled rows rolled up by region, month, tier and facility mix, with usage and cost ratios."""
+    """Labelled rows summed by region, month, tier and facility mix, with usage and cost ratios."""
     return rollups.region_ratios(read_table(spark, data_dir, "panel_train"))
 
 
@@ -74,9 +73,8 @@ def approx_period_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly medians of both targets from a sketch, in one pass and without sorting the table."""
     train = read_table(spark, data_dir, "panel_train")
     sketched = statistics.approx_describe_columns(train, ["period"], TARGETS)
-    return sketched.where(F.col("n_values") > 0).select(
-        "period", F.col("column_name").alias("target"), "n_values", F.col("q2").alias("approx_median")
-    )
+    named = sketched.withColumnsRenamed({"column_name": "target", "q2": "approx_median"})
+    return named.where("n_values > 0").select("period", "target", "n_values", "approx_median")
 
 
 def approx_describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def stratified_folds(
 
 
 def naive_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors of the previous, next and blended value, with and without the closing-month override."""
+    """Errors of the previous, next and blended value, and of the closing-month override."""
     naive = baselines.naive_predictions(read_panel(spark, data_dir, TARGETS))
     overridden = baselines.with_closing_override(filter_slice(naive, split=TRAIN))
     return evaluation.score_predictors(overridden, SCORED_NAIVE_PREDICTORS)
@@ -67,7 +67,7 @@ def report_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the production edge fill flatters the neighbour mean, against a leak-free variant."""
+    """How much the production edge fill flatters the neighbour mean, against a leak-free one."""
     predictors = {
         "shipped": baselines.predict_neighbor_mean,
         "leak_free": partial(baselines.predict_neighbor_mean, leak_free=True),
@@ -84,11 +84,11 @@ def error_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the previous value's percentage error is due to outliers and the closing month."""
+    """How much of the previous value's MAPE is due to outliers and the closing month."""
     panel = read_panel(spark, data_dir, ["cases"])
-    predicted = baselines.with_predictions(panel, {"previous": baselines.predict_previous}, ["cases"])
+    predicted = baselines.with_estimates(panel, baselines.predict_previous, ["cases"])
     flagged = sigma_outliers(filter_slice(predicted, split=TRAIN), ["cases"], among=panel)
-    return evaluation.outlier_error_impact(flagged, "cases", "cases_previous")
+    return evaluation.outlier_error_impact(flagged, "cases", "predict_case")
 
 
 def compare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,8 @@ def compare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         "adjacent": baselines.predict_adjacent_mean,
     }
     rows = baselines.with_predictions(read_panel(spark, data_dir, ["cases"]), predictors, ["cases"])
-    return evaluation.compare_predictions(filter_slice(rows, split=TRAIN), "cases", list(predictors))
+    train = filter_slice(rows, split=TRAIN)
+    return evaluation.compare_predictions(train, "cases", list(predictors))
 
 
 def comparison_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-# Compressed bytes that justify starting a task, and that are sure to hold a split of their own.
+# Compressed bytes that justify starting a task, and that usually make a split of their own.
 _WORTH_A_TASK_BYTES = 128 * 1024
-_SPLIT_BYTES = 32 * 1024 * 1024
+_SPLIT_BYTES = 8 * 1024 * 1024
 
 
 def build_session(

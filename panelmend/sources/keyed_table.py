@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
+from panelmend.operators.skew import restrict_to
 from panelmend.operators.updates import latest_per_key
-from panelmend.session import literal_table
+from panelmend.session import literal_table, materialize
 from panelmend.sources.files import SharedPath
 from panelmend.sources.outputs import publish
 
@@ -49,6 +50,19 @@ class KeyedTable:
         if len(pending) >= self._max_changes:
             self.replace(version, lambda: self.read(version))
 
+    def insert(self, version: int, build: Callable[[], DataFrame]) -> None:
+        """Store those of the built rows, one per key, whose keys the table doesn't have yet."""
+
+        def unseen() -> DataFrame:
+            rows = materialize(build())
+            return rows.join(self.matching(rows, version - 1), self._keys, "left_anti")
+
+        self.upsert(version, unseen)
+
+    def matching(self, rows: DataFrame, version: int) -> DataFrame:
+        """The stored rows that share a key with ``rows``. For few keys the table isn't shuffled."""
+        return restrict_to(self.read(version), rows.select(*self._keys).distinct())
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         snapshot, pending = self._layers(self.latest_version() if version is None else version)

@@ -77,15 +77,18 @@ def open_output(
     inputs: Sequence[str],
     **settings,
 ) -> OutputFolder:
-    """Start or resume ``job`` in ``output_dir``, or start it in a new shared folder if that is None.
+    """Start or resume ``job`` in ``output_dir``, or else start it in a new shared folder.
 
     ``inputs`` names the tables of ``data_dir`` that must be unchanged for the job to resume.
     """
     root = SharedPath(spark, output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
     versions = {name: table_path(spark, data_dir, name).fingerprint() for name in inputs}
-    run = json.loads(json.dumps({"job": job, "inputs": versions, "settings": settings}, default=str))
+    as_stored = json.loads(json.dumps(settings, default=str))
+    run = {"job": job, "inputs": versions, "settings": as_stored}
     record = root / RUN_RECORD
-    publish(record, lambda staging: staging.write_json(run))
+    if not record.exists():
+        with record.staged() as staging:
+            staging.write_json(run)
     started = record.read_json()
     differing = [part for part in run if run[part] != started.get(part)]
     if differing:

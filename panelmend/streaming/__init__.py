@@ -1,6 +1,6 @@
 """Streaming jobs that keep stored tables current as part files arrive.
 
-Each takes a session and a data folder like a batch job, and returns its table once it has caught up.
-Rows may be months late, so no job sets a watermark. Results do not depend on arrival order or batch
-boundaries, and a job resumes from its output folder after a stop.
+Each takes a session and a data folder like a batch job, and returns its table once it has caught
+up. Rows may be months late, so no job sets a watermark. Results do not depend on arrival order or
+batch boundaries, and a job resumes from its output folder after a stop.
 """

@@ -12,7 +12,7 @@ from panelmend.session import literal_table, materialize
 from panelmend.sources.keyed_table import KeyedTable
 from panelmend.sources.outputs import open_output
 from panelmend.sources.tables import read_table, stream_table
-from panelmend.streaming.runner import CATCH_UP, Pace, keep_current, run_batches
+from panelmend.streaming.runner import CATCH_UP, Pace, run_batches
 
 
 def stream_upsert_totals(
@@ -40,7 +40,7 @@ def stream_upsert_totals(
         return touched.join(sums, list(CELL_KEYS), "left").fillna({"n_rows": 0})
 
     def merge(batch: DataFrame, version: int) -> None:
-        rows.upsert(version, lambda: updates.revisions(rows.read(version - 1), batch))
+        rows.upsert(version, lambda: updates.revisions(rows.matching(batch, version - 1), batch))
         cells.upsert(version, lambda: touched_cells(version))
         totals.replace(version, lambda: sum_cells(cells.read(version)))
 
@@ -71,8 +71,7 @@ def stream_outlier_alerts(
     alerts = KeyedTable(output.root / "alerts", schema, ["update_id"])
 
     def alert(batch: DataFrame, version: int) -> None:
-        raised = alerts.read(version - 1)
-        alerts.upsert(version, lambda: judge(batch).join(raised, "update_id", "left_anti"))
+        alerts.insert(version, lambda: judge(batch))
 
     run_batches(reported, alert, output, pace)
     return alerts.read()
@@ -93,8 +92,7 @@ def stream_update_lateness(
     daily = KeyedTable(output.root / "lateness", updates.LATENESS_SCHEMA, ["report_day", "tier"])
 
     def count(batch: DataFrame, version: int) -> None:
-        fresh = updates.update_lags(batch).join(counted.read(version - 1), "update_id", "left_anti")
-        counted.upsert(version, lambda: fresh)
+        counted.insert(version, lambda: updates.update_lags(batch))
         so_far = daily.read(version - 1)
         daily.replace(version, lambda: updates.add_lateness(counted.changes(version), so_far))
 

@@ -60,21 +60,23 @@ def stream_cost_imputation(
     filings = stream_table(spark, data_dir, "panel_train", pace.files_per_batch)
     costs = filings.select(*test.columns, "unit_cost")
 
-    unknown = test.select("row_id", *(F.lit(None).cast("double").alias(c) for c in _COST_FIGURES))
+    no_cost = F.lit(None).cast("double")
+    unknown = test.withColumns(dict.fromkeys(_COST_FIGURES, no_cost))
     estimates = KeyedTable(output.root / "cost_estimates", unknown.schema, ["row_id"])
     estimates.replace(0, lambda: unknown)
 
     def revise(batch: DataFrame, version: int) -> None:
         arrived = output.table(f"arrivals/batch={version}", lambda: batch)
+        touched = arrived.select(*SERIES_KEYS).distinct()
 
         def changes() -> DataFrame:
             history = spark.read.schema(costs.schema).parquet(str(output.root / "arrivals"))
-            panel = union_splits(history.select(*costs.columns), test)
-            affected = restrict_to(panel, arrived.select(*SERIES_KEYS).distinct())
+            affected = restrict_to(union_splits(history.select(*costs.columns), test), touched)
             revised = impute_unit_cost(affected).select(*unknown.columns)
-            return changed_rows(revised, estimates.read(version - 1), ["row_id"])
+            stored = restrict_to(estimates.read(version - 1), touched)
+            return changed_rows(revised, stored, ["row_id"])
 
         estimates.upsert(version, changes)
 
     run_batches(costs, revise, output, pace)
-    return estimates.read()
+    return estimates.read().select("row_id", *_COST_FIGURES)

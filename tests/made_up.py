@@ -40,7 +40,8 @@ def smooth_panel(regions: int = 30, seed: int = 3) -> tuple[list[dict], list[dic
                 rows = test if rng.random() < 0.3 else train
                 cases = 1 if period == CLOSING_MONTH else math.ceil(level)
                 values = {"cases": cases, "unit_cost": cost * region * rng.uniform(0.98, 1.02)}
-                rows.append(filing(len(rows), period, region, tier, members=int(size * 40), **values))
+                values["members"] = int(size * 40)
+                rows.append(filing(len(rows), period, region, tier, **values))
     return train, test
 
 
@@ -123,7 +124,8 @@ def _odd_estimates(rng: random.Random, test: list[dict]) -> list[dict]:
     ids += rng.sample(ids, 15)
 
     def value():
-        return rng.choice((None, NAN, INF, 0.5, -2.0, 7e3)) if rng.random() < 0.2 else rng.random() * 80
+        unusual = (None, NAN, INF, 0.5, -2.0, 7e3)
+        return rng.choice(unusual) if rng.random() < 0.2 else rng.random() * 80
 
     return [{"row_id": n, "predict_case": value(), "predict_unit_cost": value()} for n in ids]
 

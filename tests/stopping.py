@@ -13,7 +13,7 @@ class Stop(Exception):
 
 @contextmanager
 def stop_before_publishing(ending: str) -> Iterator[None]:
-    """Stop once the output whose path ends in ``ending`` is written, just before it would appear."""
+    """Stop once the output whose path ends in ``ending`` is written, just before it appears."""
     staged = SharedPath.staged
 
     @contextmanager

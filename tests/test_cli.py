@@ -23,6 +23,8 @@ def test_settings_are_parsed_by_their_look():
         (["no_such_job", "in", "out"], "there is no job"),
         (["split_grid", "in", "out", "teir=40"], "settings: tier"),
         (["impute_panel", "in", "out", "spec.depth=3"], "its fields: target"),
+        (["split_grid", "in", "out", "tier=forty"], "'forty' is not a number"),
+        (["impute_panel", "in", "out", "spec.feature_share=2"], "at most 1"),
         (["score_panel", "in", "out"], "needs a value for model_dir"),
     ],
 )

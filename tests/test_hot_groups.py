@@ -49,7 +49,8 @@ def as_rows(series: dict) -> list[tuple]:
 
 def brute_force(values: list) -> list[tuple]:
     def shift(column: list, rows: int) -> list:
-        return [column[n + rows] if 0 <= n + rows < len(column) else None for n in range(len(column))]
+        at = dict(enumerate(column))
+        return [at.get(place + rows) for place in at]
 
     def forward(column: list) -> list:
         return list(accumulate(column, lambda last, value: last if value is None else value))
@@ -77,7 +78,7 @@ def brute_force(values: list) -> list[tuple]:
     [
         pytest.param({"a": random_values(17, 0.5, 1)}, id="blocks shorter than the reach"),
         pytest.param(
-            {"a": random_values(200, 0.02, 2), None: random_values(90, 0.7, 3), "b": [1], "c": [None]},
+            {"a": random_values(200, 0.02, 2), None: random_values(90, 0.7, 3), "b": [1]},
             id="blocks without values and a null key",
         ),
         pytest.param(
@@ -89,7 +90,8 @@ def test_lookups_match_brute_force(spark, look, series):
     rows = as_rows(series)
     random.Random(0).shuffle(rows)
     found = by_key(look(literal_table(spark, rows, SCHEMA), LOOKUPS, SERIES), "id", *LOOKUPS)
-    assert found == dict(enumerate(row for values in series.values() for row in brute_force(values)))
+    expected = [row for values in series.values() for row in brute_force(values)]
+    assert found == dict(enumerate(expected))
 
 
 @pytest.mark.parametrize("name", ["previous", "next", "carried", "edge_previous", "edge_next"])

@@ -1,7 +1,7 @@
 """Values worked out by hand on a 13-row panel.
 
-Series (1, 30) has gaps at both ends and no April row, (2, 30) is known only in its last row, (3, 40)
-is never known, and (4, 40) has a single labelled row.
+Series (1, 30) has gaps at both ends and no April row, (2, 30) is known only in its last row,
+(3, 40) is never known, and (4, 40) has a single labelled row.
 """
 
 from functools import partial
