@@ -1,8 +1,8 @@
 """Sigma clipping: removing a series' outliers again and again until none is left.
 
 Each series is first reduced to its distinct values and their counts. A series with few enough of
-them is packed into one array, and all its passes run inside one task. A series with more
-stays spread over the cluster, where each pass is an aggregation.
+them is packed into one array, and all its passes run inside one task. A series with more stays
+spread over the cluster, where each pass is an aggregation.
 """
 
 from collections.abc import Sequence

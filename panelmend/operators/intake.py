@@ -89,23 +89,17 @@ def _judge(
     A line should have ``width`` fields, which are the leading columns of ``schema``. Only
     quarantined lines keep their text, so that caching the result doesn't double the data.
     """
-    fields = F.col("_fields")
-    values = {
-        field.name: parse_field(F.get(fields, place), field.dataType)
-        for place, field in enumerate(schema)
-    }
-    names = F.lit(schema.names)
-    unparsed = F.array(*map(F.isnull, schema.names))
-    unfit = F.zip_with(fields, unparsed, lambda text, is_unparsed: is_unparsed & text.isNotNull())
+    filled = F.col("_filled")
     missing = (
-        F.when(F.get(fields, place).isNull(), name)
+        F.when(~F.get(filled, place), name)
         for place, name in enumerate(schema.names)
         if name in required
     )
+    unfit = F.zip_with(filled, F.array(*map(F.isnull, schema.names)), lambda a, b: a & b)
     faults = {
-        "n_fields": F.size(fields).cast("long"),
+        "n_fields": F.size(filled).cast("long"),
         "_missing": F.coalesce(*missing),
-        "_unfit": F.get(names, (F.array_position(unfit, True) - 1).cast("int")),
+        "_unfit": F.get(F.lit(schema.names), (F.array_position(unfit, True) - 1).cast("int")),
     }
     fits_width = F.col("n_fields") == width
     reasons = {
@@ -117,11 +111,20 @@ def _judge(
     is_skipped = (F.col("line_no") == 1) | (F.btrim("raw_line", F.lit(_BLANK)) == "")
     fate = F.when(is_skipped, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
     return (
-        spread_thin_input(lines)
-        .withColumn("_fields", split_fields(F.col("raw_line"), padding))
-        .withColumns(values)
+        _parse(spread_thin_input(lines), schema, padding)
         .withColumns(faults)
         .withColumns(reasons)
         .select(*lines.columns, *schema.names, "n_fields", *reasons, fate.alias("fate"))
         .withColumn("raw_line", F.when(F.col("fate") == QUARANTINED, F.col("raw_line")))
     )
+
+
+def _parse(lines: DataFrame, schema: StructType, padding: str) -> DataFrame:
+    """Add the typed columns, null where unfit, and ``_filled``: which fields hold anything."""
+    fields = F.col("_fields")
+    values = {
+        field.name: parse_field(F.get(fields, place), field.dataType)
+        for place, field in enumerate(schema)
+    }
+    cut = lines.withColumn("_fields", split_fields(F.col("raw_line"), padding))
+    return cut.withColumns(values | {"_filled": F.transform(fields, lambda text: text.isNotNull())})

@@ -24,6 +24,11 @@ def sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranges.sortWithinPartitions(*order).withColumns(marks))
 
 
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Partition for windows within blocks; hashing would put several blocks in some tasks."""
+    return blocks.repartitionById(shuffle_tasks(blocks.sparkSession), BLOCK)
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``; without ``keys``, sort and number them all."""
 
@@ -51,7 +56,8 @@ def running_total(
     def in_blocks(rows: DataFrame) -> DataFrame:
         blocks = _with_block_offsets(sorted_blocks(rows, [*keys, *order]), keys, weight)
         so_far = F.col("_offset") + _sum_so_far(weight, [*keys, BLOCK], [POSITION])
-        return blocks.select(*df.columns, so_far.alias("running_total"), "group_total")
+        totals = so_far.alias("running_total"), "group_total"
+        return one_task_per_block(blocks).select(*df.columns, *totals)
 
     return by_group_size(df, keys, in_windows, in_blocks)
 

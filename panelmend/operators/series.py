@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelmend.operators.lookups import Lookup, known_after, known_before
-from panelmend.operators.ordering import BLOCK, POSITION, number_rows, sorted_blocks
+from panelmend.operators.ordering import (
+    BLOCK,
+    POSITION,
+    number_rows,
+    one_task_per_block,
+    sorted_blocks,
+)
 from panelmend.operators.skew import by_group_size, restrict_to
 from panelmend.schema import SERIES_KEYS, TEST
 
@@ -85,7 +91,7 @@ def look_in_blocks(
     sought = sorted({col for lookup in lookups.values() for col in lookup.seeks})
     blocks = sorted_blocks(df.withColumns(order), [*series.keys, *order]).drop(*order)
     halo = _lend(_edge_rows(blocks, series.keys, reach, sought), series.keys, reach, sought)
-    padded = blocks.unionByName(halo, allowMissingColumns=True)
+    padded = one_task_per_block(blocks.unionByName(halo, allowMissingColumns=True))
     found = look_in_windows(padded, lookups, SeriesSpec((*series.keys, BLOCK), (POSITION,)))
     return found.where(F.isnull(_BORROWED)).drop(BLOCK, POSITION, _BORROWED)
 

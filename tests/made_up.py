@@ -83,7 +83,7 @@ def _odd_panel(rng: random.Random) -> tuple[list[dict], list[dict]]:
         for number in range(-13, 7)
         if rng.random() < 0.85
     ]
-    cells += [(2, 50, month(1)), (2, 0, month(3)), (2, 30, date(2021, 3, 17)), (10, 40, month(-40))]
+    cells += [(2, 50, month(1)), (2, 30, date(2021, 3, 17)), (10, 40, month(-40))]
     planned = [(rng.random() < 0.7, cell, _odd_values(rng)) for cell in cells]
 
     # Each letter is a month of a short series: K has known targets, N null ones, T is unlabelled.
@@ -92,7 +92,7 @@ def _odd_panel(rng: random.Random) -> tuple[list[dict], list[dict]]:
         for number, kind in enumerate(shape, start=1):
             targets = dict(zip(TARGETS, (7, 0.1), strict=True)) if kind == "K" else {}
             planned.append((kind != "T", (region, 30, month(number)), targets))
-    planned.append((False, (21, 30, month(9)), {}))
+    planned += [(False, (21, 30, month(9)), {}), (True, (2, 0, month(3)), _odd_values(rng))]
 
     rng.shuffle(planned)
     train, test = [], []

@@ -1,11 +1,17 @@
 """The physical plans keep the properties that let the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelmend.operators.lookups import next_observed
+from panelmend.operators.series import look_around
 from panelmend.operators.skew import BROADCAST_ROWS, attach
 from panelmend.plans import checks, features, imputation, profiling, scoring
+from panelmend.sources.tables import read_panel
+from tests.support import records
 
 
 @pytest.fixture
@@ -36,6 +42,15 @@ def test_all_features_share_one_shuffle_that_carries_no_facility_counts(spark, s
     assert "Join" not in plan
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_hot_series_is_spread_over_all_tasks(spark, odd_dir):
+    found = look_around(read_panel(spark, odd_dir, ["cases"]), {"x": next_observed("cases")})
+    placed = found.withColumn("task", F.spark_partition_id())
+    hot = [row for row in records(placed) if (row["region_id"], row["tier"]) == (1, 30)]
+    assert len(hot) > 100
+    assert max(Counter(row["task"] for row in hot).values()) < len(hot) / 6
+
+
 def test_a_drilldown_is_filtered_at_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(profiling.series_drilldown(spark, sample_dir, region_id=7, tier=40))
     for pushed in ("EqualTo(region_id,7)", "EqualTo(tier,40)", "LessThan(period,2021-06-01)"):
