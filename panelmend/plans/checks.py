@@ -15,7 +15,11 @@ COUNT_GRAINS = {
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One health report for both inputs: how many rows fail each basic check."""
+    """One health report for both inputs: how many rows fail each basic check.
+
+    The checks cover repeated cells, odd tiers, months without the other tier, missing or impossible
+    values, and unlabelled series that have no labelled row. A row may fail several.
+    """
     return quality.data_quality_summary(read_panel(spark, data_dir))
 
 
@@ -50,7 +54,10 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_profile(spark: SparkSession, data_dir: str, col: str = "cases") -> DataFrame:
-    """How wide the gaps to be estimated are, and how many lie beyond the ends of their series."""
+    """How wide the gaps to be estimated are, and how many lie beyond the ends of their series.
+
+    Read beside ``error_by_gap``, this shows what error to expect of the neighbour mean.
+    """
     return coverage.gap_profile(read_panel(spark, data_dir, [col]), col)
 
 

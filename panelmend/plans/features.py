@@ -16,7 +16,11 @@ SHIFT_OFFSETS = (1, 2, 3, 6)
 
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``features``: calendar, the other tier's figures, known neighbours and their ages."""
+    """Write ``features``: calendar, the other tier's figures, known neighbours and their ages.
+
+    ``_prev`` and ``_next`` are the nearest known values strictly before and after the row, across
+    both splits. An ``_age`` is the months since that value, so it is never positive for ``_next``.
+    """
 
     def build() -> DataFrame:
         rows = features.build_features(read_panel(spark, data_dir, MEASURES))

@@ -11,7 +11,11 @@ from panelmend.sources.tables import PANEL_TABLES, read_panel
 
 
 def impute_unit_cost(spark: SparkSession, data_dir: str, leak_free: bool = False) -> DataFrame:
-    """The production cost estimate: the mean of the nearest known cost before and after a row."""
+    """The production cost estimate: the mean of the nearest known cost before and after a row.
+
+    Beyond the first or last known cost of a series, that cost is the estimate. There is none if the
+    series has no cost or, unless ``leak_free``, if its only cost is in its first or last row.
+    """
     panel = read_panel(spark, data_dir, ["unit_cost"])
     return baselines.impute_unit_cost(panel, leak_free).select("row_id", "predict_unit_cost")
 
@@ -19,7 +23,10 @@ def impute_unit_cost(spark: SparkSession, data_dir: str, leak_free: bool = False
 def adjacent_mean_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a first ``submission`` that estimates both targets from the two adjacent rows."""
+    """Write a first ``submission`` that estimates both targets from the two adjacent rows.
+
+    No row further away is used, so a row between two other unlabelled rows gets nulls.
+    """
 
     def build() -> DataFrame:
         panel = read_panel(spark, data_dir, TARGETS)

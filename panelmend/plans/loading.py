@@ -28,7 +28,12 @@ def load_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def ingest_panel_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load good panel lines into the typed table ``accepted``, and bad ones into ``quarantine``."""
+    """Load good panel lines into the typed table ``accepted``, and bad ones into ``quarantine``.
+
+    Files named ``train*`` hold labelled rows, all others unlabelled ones. Headers and blank lines
+    are skipped. A line is good if it has the right number of fields, all four keys, and only values
+    that fit their types. Repeated lines and ids are kept for the checks to find.
+    """
     output = open_output(spark, output_dir, "ingest_panel_csv", data_dir, ["panel_csv_lines"])
     with cached(intake.judge_panel_lines(read_table(spark, data_dir, "panel_csv_lines"))) as judged:
         output.table("quarantine", lambda: intake.quarantined_lines(judged))
@@ -38,7 +43,11 @@ def ingest_panel_csv(
 def panel_csv_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tell senders which of their panel lines are rejected and why, without loading the others."""
+    """Tell senders which of their panel lines are rejected and why, without loading the others.
+
+    ``reason`` is the first of ``field_count``, ``missing_key`` and ``bad_value`` that applies, and
+    ``bad_column`` is the leftmost column with that fault.
+    """
     output = open_output(spark, output_dir, "panel_csv_quarantine", data_dir, ["panel_csv_lines"])
     judged = intake.judge_panel_lines(read_table(spark, data_dir, "panel_csv_lines"))
     with cached(judged.drop(*TRAIN_SCHEMA.names)) as verdicts:

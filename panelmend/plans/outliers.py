@@ -12,7 +12,10 @@ JUDGED_MEASURES = ("cases", "members")
 
 
 def sigma_outliers(spark: SparkSession, data_dir: str, sigmas: float = DEFAULT_SIGMAS) -> DataFrame:
-    """Flag the cases and member counts that lie ``sigmas`` or more from their series' mean."""
+    """Flag the cases and member counts that lie ``sigmas`` or more from their series' mean.
+
+    Limits are inclusive, so the values of a constant series are both ``is_lower`` and ``is_upper``.
+    """
     panel = read_panel(spark, data_dir, JUDGED_MEASURES)
     flags = outliers.sigma_outliers(panel, JUDGED_MEASURES, sigmas)
     return flags.drop(*CELL_KEYS, *JUDGED_MEASURES)

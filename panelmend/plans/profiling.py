@@ -41,7 +41,10 @@ def series_signature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_seasonality(
     spark: SparkSession, data_dir: str, before: date = CLOSING_MONTH
 ) -> DataFrame:
-    """How cases vary over the calendar year in each tier, net of region size."""
+    """How cases vary over the calendar year in each tier, net of region size.
+
+    ``seasonal_index`` is 1 for an average month, and 1.1 for one with a tenth more cases.
+    """
     train = read_table(spark, data_dir, "panel_train")
     return rollups.monthly_seasonality(filter_period(train, before=before))
 

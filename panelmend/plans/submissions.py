@@ -19,7 +19,11 @@ SUBMISSIONS = {"draft": "estimates_draft", "final": "estimates_final"}
 
 
 def validate_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What keeps the final submission from having one usable estimate per unlabelled row."""
+    """What keeps the final submission from having one usable estimate per unlabelled row.
+
+    An id may be ``missing``, ``unknown`` or ``repeated``, or have an estimate that is
+    ``not_finite`` or, for cases, ``below_floor``. A sound submission gives no rows.
+    """
     test = read_table(spark, data_dir, "panel_test")
     return estimates.validate_submission(test, read_table(spark, data_dir, "estimates_final"))
 
@@ -44,7 +48,10 @@ def submission_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implausible_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final case estimates that would be outliers in their series' known history."""
+    """Final case estimates that would be outliers in their series' known history.
+
+    Series without two different known values have no spread to judge by, and are passed over.
+    """
     history = series_spread(read_table(spark, data_dir, "panel_train"))
     flagged = outside_history(_final_estimates(spark, data_dir), "predict_case", history)
     return flagged.select("row_id", *CELL_KEYS, "predict_case", "series_mean", "series_sd", "side")
@@ -80,7 +87,10 @@ def publish_submission(
 
 
 def complete_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``completed_panel``: actual targets where known, the final estimates elsewhere."""
+    """Write ``completed_panel``: actual targets where known, the final estimates elsewhere.
+
+    Only unlabelled rows take estimates. An id that was submitted more than once takes their mean.
+    """
 
     def build() -> DataFrame:
         panel = read_panel(spark, data_dir, MEASURES)

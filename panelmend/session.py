@@ -28,6 +28,8 @@ def build_session(
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a call site for every column expression dominates the set-up of wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The JVM never compiles longer methods, so Spark had better not generate them.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     builder = SparkSession.builder.appName("panelmend").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -41,7 +41,11 @@ def stream_csv_intake(
 def stream_tier_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``pairs``: both tiers of each region-month, replaced when either is filed again."""
+    """Keep ``pairs``: both tiers of each region-month, replaced when either is filed again.
+
+    The latest filing of each tier is held in the state of a streaming aggregate, so a batch costs
+    only as much as the region-months that it touches.
+    """
     output = open_output(spark, output_dir, "stream_tier_pairs", data_dir, [])
     filings = stream_table(spark, data_dir, "panel_train", pace.files_per_batch)
     return keep_current(tier_pairs(filings), "pairs", list(REGION_MONTH_KEYS), output, pace)

@@ -9,7 +9,7 @@ from functools import partial
 import pytest
 
 from panelmend.operators import baselines, features
-from panelmend.plans import checks, profiling, scoring
+from panelmend.plans import checks, imputation, profiling, scoring
 from panelmend.sources.tables import read_panel
 from tests.support import by_key, filing, month, write_tables
 
@@ -145,3 +145,10 @@ def test_coverage_checks(spark, data_dir):
 def test_exposure_limit_is_strict(spark, data_dir, limit, row_ids):
     anomalies = checks.exposure_anomalies(spark, data_dir, limit)
     assert set(by_key(anomalies, "row_id", "cases")) == row_ids
+
+
+def test_leak_free_cost_covers_a_series_whose_only_cost_is_its_last_row(spark, data_dir):
+    for leak_free, expected in ((False, None), (True, 500)):
+        costs = imputation.impute_unit_cost(spark, data_dir, leak_free)
+        found = by_key(costs, "row_id", "predict_unit_cost")
+        assert found == {1: 200, 3: 250, 5: 300, 7: 1500, 10: expected, 12: None}
