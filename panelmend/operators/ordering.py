@@ -50,8 +50,7 @@ def running_total(
     """Add ``running_total``, the sum of ``weight`` through each row, and ``group_total``."""
 
     def in_windows(rows: DataFrame) -> DataFrame:
-        total = F.sum(weight).over(Window.partitionBy(*keys)).alias("group_total")
-        return rows.select("*", _sum_so_far(weight, keys, order).alias("running_total"), total)
+        return running_total_in_windows(rows, keys, order, weight)
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         blocks = _with_block_offsets(sorted_blocks(rows, [*keys, *order]), keys, weight)
@@ -62,6 +61,14 @@ def running_total(
     return by_group_size(df, keys, in_windows, in_blocks)
 
 
+def running_total_in_windows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
+) -> DataFrame:
+    """``running_total`` for groups that are known to fit in one task each."""
+    total = F.sum(weight).over(Window.partitionBy(*keys)).alias("group_total")
+    return df.select("*", _sum_so_far(weight, keys, order).alias("running_total"), total)
+
+
 def _sum_so_far(weight: str, keys: Sequence[str], order: Sequence[str]) -> Column:
     window = Window.partitionBy(*keys).orderBy(*order)
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -57,6 +57,24 @@ def test_describe_interpolates_and_copes_with_degenerate_columns(spark):
     assert found["lone"] == (1, 3, None, 5, 5, 5)
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_describe_is_exact_for_crowded_and_for_far_flung_values(spark):
+    rng = random.Random(5)
+    columns = {
+        "crowded": [1e9 + rng.random() for _ in range(202)],
+        "far_flung": [rng.choice((-1, 1)) * 10 ** rng.uniform(-30, 30) for _ in range(202)],
+        "tied": [rng.choice((-0.0, 0.0, 1000.0, 1000.5)) for _ in range(202)],
+    }
+    schema = ", ".join(f"{name} double" for name in columns)
+    table = literal_table(spark, zip(*columns.values(), strict=True), schema)
+    found = by_key(describe_columns(table, table.columns), "column_name", "sd_value", *QUARTILES)
+    for name, values in columns.items():
+        spread, *quartiles = found[name]
+        assert spread == pytest.approx(plain.stdev(values))
+        exact = plain.quantiles(values, method="inclusive")
+        assert quartiles == pytest.approx(exact, rel=1e-15, abs=0)
+
+
 def test_correlation_is_pairwise_and_null_for_a_side_constant_on_its_pairs(spark):
     rows = [(1, 1, 0.1), (2, None, 9.0), (3, 5, 0.1), (4, 6, 0.1)] * 7
     table = literal_table(spark, rows, "a long, b long, c double").repartition(3)
