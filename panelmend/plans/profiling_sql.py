@@ -47,3 +47,21 @@ FROM panel_train GROUP BY period
 DESCRIBE_COLUMNS = " UNION ALL ".join(
     summary_of(col, TRAIN) for col in ("members", *FACILITIES, "cases", "unit_cost")
 )
+
+# What the sketches are measured against.
+VALUES_BY_PERIOD = f"""
+SELECT period, target, list(value) AS known
+FROM (UNPIVOT {TRAIN} ON cases, unit_cost INTO NAME target VALUE value) GROUP BY period, target
+"""
+
+VALUES_BY_SPLIT = f"""
+SELECT split, column_name, list(value) AS known
+FROM (UNPIVOT {PANEL} ON members, {", ".join(FACILITIES)} INTO NAME column_name VALUE value)
+GROUP BY split, column_name
+"""
+
+DISTINCT_PROFILES = f"""
+SELECT period, tier, count(*) AS n_rows, count(DISTINCT region_id) AS n_regions,
+    count(DISTINCT {SIGNATURE}) AS n_profiles
+FROM {PANEL} GROUP BY period, tier
+"""

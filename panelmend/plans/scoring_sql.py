@@ -18,11 +18,12 @@ from panelmend.schema import TARGETS
 _LABELLED = f"SELECT * FROM {NEIGHBOURS} WHERE split = 'Train'"
 
 
-def _score_table(rows: str, predictors: dict[str, str]) -> str:
+def _score_table(rows: str, predictors: dict[str, str], by: str = "") -> str:
     """Scores of each predictor, whose expression has ``$`` in place of the target's name."""
     return f"WITH scored AS ({rows}) " + " UNION ALL ".join(
-        f"""SELECT '{name}' AS predictor, '{target}' AS target, {SCORES}
-        FROM (SELECT {target} AS actual, {rule.replace("$", target)} AS prediction FROM scored)"""
+        f"""SELECT '{name}' AS predictor, '{target}' AS target, {by and f"{by},"} {SCORES}
+        FROM (SELECT *, {target} AS actual, {rule.replace("$", target)} AS prediction FROM scored)
+        {by and f"GROUP BY {by}"}"""
         for name, rule in predictors.items()
         for target in TARGETS
     )
@@ -33,14 +34,18 @@ def _if_both_targets(rule: str) -> str:
     return f"CASE WHEN {covered} THEN {rule} END"
 
 
-NAIVE_BASELINE_SCORES = _score_table(
-    _LABELLED,
-    {
-        "previous": "$_before_filled",
-        "next": "coalesce($_after, 1)",
-        "blend": "($_before_filled + coalesce($_after, 1)) / 2",
-        "previous_override": "if('$' = 'cases' AND period = '2021-06-01', 1, $_before_filled)",
-    },
+_NAIVE = {
+    "previous": "$_before_filled",
+    "next": "coalesce($_after, 1)",
+    "blend": "($_before_filled + coalesce($_after, 1)) / 2",
+    "previous_override": "if('$' = 'cases' AND period = '2021-06-01', 1, $_before_filled)",
+}
+
+NAIVE_BASELINE_SCORES = _score_table(_LABELLED, _NAIVE)
+
+# This statement needs the drawn folds as a further table, ``folds``.
+SCORES_BY_GIVEN_FOLDS = _score_table(
+    f"SELECT * FROM ({_LABELLED}) JOIN folds USING (split, row_id)", _NAIVE, by="fold"
 )
 
 REPORT_BASELINE_SCORES = _score_table(

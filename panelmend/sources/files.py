@@ -73,6 +73,8 @@ class SharedPath:
         staging = SharedPath(self.spark, folder) / f"_staging-{uuid.uuid4().hex}"
         try:
             yield staging
+            if self.exists():
+                raise FileExistsError(f"another run has written {self} in the meantime")
             if not self._system.rename(staging._path, self._path):
                 raise OSError(f"could not rename {staging} to {self}")
         except Exception:

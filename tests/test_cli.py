@@ -1,5 +1,7 @@
+import re
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,6 +12,11 @@ from panelmend.models.spec import CASE_MODEL
 from panelmend.session import shared_folder
 
 
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### (\w+)$", catalogue, re.MULTILINE) == list(cli.JOBS)
+
+
 def test_settings_are_parsed_by_their_look():
     drilldown = cli.parse_settings(cli.JOBS["series_drilldown"], ["tier=40", "before=2020-01-01"])
     assert drilldown == {"tier": 40, "before": date(2020, 1, 1)}

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from panelmend.operators.baselines import NOISE
 from panelmend.operators.evaluation import FOLDS, stratified_folds
 from panelmend.plans import scoring
-from panelmend.plans.common_sql import SCORES
-from panelmend.plans.imputation_sql import NAIVE_PREDICTIONS
-from panelmend.plans.scoring_sql import NAIVE_BASELINE_SCORES
+from panelmend.plans.scoring_sql import NAIVE_BASELINE_SCORES, SCORES_BY_GIVEN_FOLDS
 from panelmend.schema import ESTIMATE_OF, ROW_KEYS
 from panelmend.sources.tables import read_panel
 from tests.support import assert_same_rows, by_key, records, run_sql
@@ -52,15 +50,10 @@ def test_fold_scores_follow_the_folds_and_pool_to_the_overall_scores(spark, odd_
     scores = scoring.baseline_fold_scores(spark, odd_dir, pooled=True).toArrow()
     folds = scoring.stratified_folds(spark, odd_dir).toArrow()
     assert scores.num_rows == 8 * (FOLDS + 1)
-    pooled = run_sql(odd_dir, "SELECT * EXCLUDE (fold) FROM s WHERE fold IS NULL", s=scores)
+    pooled = scores.filter(scores["fold"].is_null()).drop_columns("fold")
     assert_same_rows(pooled, run_sql(odd_dir, NAIVE_BASELINE_SCORES))
-    found = """SELECT fold, n_scored, mape, mae FROM s
-        WHERE predictor = 'blend' AND target = 'cases' AND fold IS NOT NULL"""
-    expected = f"""SELECT fold, {SCORES} FROM (
-        SELECT fold, cases AS actual, cases_blend AS prediction FROM ({NAIVE_PREDICTIONS})
-        JOIN folds USING (split, row_id) JOIN panel_train USING (row_id) WHERE split = 'Train')
-        GROUP BY fold"""
-    assert_same_rows(run_sql(odd_dir, found, s=scores), run_sql(odd_dir, expected, folds=folds))
+    by_fold = scores.filter(scores["fold"].is_valid())
+    assert_same_rows(by_fold, run_sql(odd_dir, SCORES_BY_GIVEN_FOLDS, folds=folds))
 
 
 def test_empty_folds_are_still_listed(spark, empty_dir):

@@ -12,8 +12,8 @@ from panelmend.operators.outliers import correct_outliers, sigma_outliers
 from panelmend.operators.skew import SMALL_GROUP_ROWS_SETTING
 from panelmend.operators.statistics import QUARTILES, describe_columns
 from panelmend.plans import correlations, profiling
-from panelmend.plans.common_sql import PANEL, SIGNATURE
-from panelmend.schema import CLOSING_MONTH, TARGETS
+from panelmend.plans.profiling_sql import DISTINCT_PROFILES, VALUES_BY_PERIOD, VALUES_BY_SPLIT
+from panelmend.schema import CLOSING_MONTH
 from panelmend.session import literal_table
 from panelmend.sources.tables import read_panel
 from tests.support import by_key, filing, month, records, run_sql, write_tables
@@ -153,24 +153,21 @@ def test_outliers_are_bridged_but_exempt_rows_are_kept(spark, tmp_path):
 def test_sketched_medians_are_close_in_rank(spark, larger_sample_dir):
     sketched = profiling.approx_period_medians(spark, larger_sample_dir)
     found = by_key(sketched, ["period", "target"], "n_values", "approx_median")
-    for target in TARGETS:
-        exact = f"SELECT period, list({target}) AS v FROM {PANEL} WHERE {target} NOTNULL GROUP BY 1"
-        for period, values in by_key(run_sql(larger_sample_dir, exact), "period", "v").items():
-            n_values, median = found.pop((period, target))
-            assert n_values == len(values)
-            assert_near_rank(median, values, 0.5)
-    assert not found
+    exact = by_key(run_sql(larger_sample_dir, VALUES_BY_PERIOD), ["period", "target"], "known")
+    assert found.keys() == exact.keys()
+    for group, (n_values, median) in found.items():
+        assert n_values == len(exact[group])
+        assert_near_rank(median, exact[group], 0.5)
 
 
 @pytest.mark.parametrize("folder", ["larger_sample_dir", "empty_dir"])
 def test_sketched_quartiles_are_close_in_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    panel = records(run_sql(data_dir, f"FROM {PANEL}"))
+    exact = by_key(run_sql(data_dir, VALUES_BY_SPLIT), ["split", "column_name"], "known")
     described = records(profiling.approx_describe_columns(spark, data_dir))
     assert len(described) == 60
     for summary in described:
-        column = (row[summary["column_name"]] for row in panel if row["split"] == summary["split"])
-        values = [value for value in column if value is not None]
+        values = exact.get((summary["split"], summary["column_name"]), [])
         assert summary["n_values"] == len(values)
         assert summary["min_value"] == min(values, default=None)
         assert summary["max_value"] == max(values, default=None)
@@ -182,9 +179,8 @@ def test_sketched_quartiles_are_close_in_rank(spark, request, folder):
 @pytest.mark.parametrize("folder", ["larger_sample_dir", "odd_dir"])
 def test_sketched_distinct_counts_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = f"""SELECT period, tier, count(*) AS n_rows, count(DISTINCT region_id) AS regions,
-        count(DISTINCT {SIGNATURE}) AS profiles FROM {PANEL} GROUP BY ALL"""
-    expected = by_key(run_sql(data_dir, exact), ["period", "tier"], "n_rows", "regions", "profiles")
+    exact = run_sql(data_dir, DISTINCT_PROFILES)
+    expected = by_key(exact, ["period", "tier"], "n_rows", "n_regions", "n_profiles")
     sketched = profiling.approx_distinct_profiles(spark, data_dir)
     found = by_key(sketched, ["period", "tier"], "n_rows", "approx_regions", "approx_profiles")
     assert found.keys() == expected.keys()
