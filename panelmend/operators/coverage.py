@@ -26,6 +26,20 @@ def share_of_group(col: str, by: Sequence[str]) -> Column:
     return F.try_divide(col, F.sum(col).over(Window.partitionBy(*by)))
 
 
+def panel_overview(panel: DataFrame) -> DataFrame:
+    """Per split: its rows, regions and series, and its first and last month."""
+    series = panel.groupBy("split", *SERIES_KEYS).agg(
+        row_count().alias("n_rows"), F.min("period").alias("first"), F.max("period").alias("last")
+    )
+    return series.groupBy("split").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("region_id").alias("n_regions"),
+        row_count().alias("n_series"),
+        F.min("first").alias("first_period"),
+        F.max("last").alias("last_period"),
+    )
+
+
 def train_only_series(panel: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Series with labelled rows and nothing to estimate."""
     return filter_slice(split_counts(panel, keys), n_test=0).drop("n_test")

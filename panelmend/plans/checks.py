@@ -14,6 +14,11 @@ COUNT_GRAINS = {
 }
 
 
+def panel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each split in rows, regions and series, and the months that it spans."""
+    return coverage.panel_overview(read_panel(spark, data_dir))
+
+
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One health report for both inputs: how many rows fail each basic check.
 

@@ -36,6 +36,13 @@ _TEST_ONLY = {
         SELECT 1 FROM panel_train o WHERE o.region_id = r.region_id AND o.tier = r.tier)""",
 }
 
+PANEL_OVERVIEW = f"""
+SELECT split, count(*) AS n_rows, count(DISTINCT region_id) AS n_regions,
+    count(DISTINCT (region_id, tier)) AS n_series,
+    min(period) AS first_period, max(period) AS last_period
+FROM {PANEL} GROUP BY split
+"""
+
 DATA_QUALITY_SUMMARY = f"WITH panel AS {PANEL} " + " UNION ALL ".join(
     f"""SELECT '{split}' AS split, '{name}' AS check_name,
         count(*) FILTER (fails) AS n_failed, count(*) AS n_rows

@@ -73,6 +73,21 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_around(read_panel(spark, data_dir, TARGETS), fills).select(*ROW_KEYS, *fills)
 
 
+def observation_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale each row's knowledge of both targets is, in months.
+
+    ``_age`` is the age of the latest known value, 0 if the row has its own. ``_prev_age`` and
+    ``_next_age`` are those of the nearest known values strictly before and after it.
+    """
+    kinds = {
+        "age": lookups.months_since_observed,
+        "prev_age": lookups.months_since_previous,
+        "next_age": lookups.months_to_next,
+    }
+    ages = {f"{col}_{kind}": age(col) for col in TARGETS for kind, age in kinds.items()}
+    return look_around(read_panel(spark, data_dir, TARGETS), ages).select(*ROW_KEYS, *ages)
+
+
 def pivot_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tiers of each labelled region-month side by side."""
     return tiers.pivot_tiers(read_table(spark, data_dir, "panel_train"))

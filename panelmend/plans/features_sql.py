@@ -130,6 +130,15 @@ SELECT split, row_id,
 FROM {PANEL}
 """
 
+_AGES = ", ".join(
+    f"""{_age(last_known, col, UP_TO)} AS {col}_age,
+    {_age(last_known, col, BEFORE)} AS {col}_prev_age,
+    {_age(first_known, col, AFTER)} AS {col}_next_age"""
+    for col in ("cases", "unit_cost")
+)
+
+OBSERVATION_AGES = f"SELECT split, row_id, {_AGES} FROM {PANEL}"
+
 PIVOT_TIERS = f"SELECT * EXCLUDE (row_id_30, row_id_40) FROM {BOTH_TIERS}"
 
 WIDE_COLUMNS = ("members", "cases_30", "cases_40", "unit_cost_30", "unit_cost_40")

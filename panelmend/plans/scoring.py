@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.operators import baselines, evaluation
+from panelmend.operators.coverage import split_counts
 from panelmend.operators.outliers import sigma_outliers
 from panelmend.operators.rows import drop_incomplete, filter_slice, union_all
 from panelmend.operators.statistics import describe_columns
@@ -24,6 +25,13 @@ def stratified_folds(
     return folded.select(*ROW_KEYS, *SERIES_KEYS, "fold")
 
 
+def fold_sizes(
+    spark: SparkSession, data_dir: str, folds: int = evaluation.FOLDS, seed: int = evaluation.SEED
+) -> DataFrame:
+    """Each fold's labelled and unlabelled rows. Only their sum is balanced by design."""
+    return split_counts(stratified_folds(spark, data_dir, folds, seed), ["fold"])
+
+
 def naive_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the previous, next and blended value, and of the closing-month override."""
     naive = baselines.naive_predictions(read_panel(spark, data_dir, TARGETS))

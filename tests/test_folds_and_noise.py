@@ -28,6 +28,13 @@ def test_folds_are_balanced_within_series_and_overall(spark, sample_dir):
     assert all(0.19 < size / len(rows) < 0.21 for size in overall.values())
 
 
+def test_fold_sizes_count_the_drawn_folds(spark, odd_dir):
+    rows = records(scoring.stratified_folds(spark, odd_dir, folds=3))
+    drawn = Counter((row["fold"], row["split"]) for row in rows)
+    sizes = by_key(scoring.fold_sizes(spark, odd_dir, folds=3), "fold", "n_train", "n_test")
+    assert sizes == {fold: (drawn[fold, "Train"], drawn[fold, "Test"]) for fold in range(3)}
+
+
 def test_one_row_series_favour_no_fold_and_long_ones_follow_no_cycle(spark):
     ids = spark.range(4000).select(F.col("id").alias("row_id"), F.lit("Train").alias("split"))
     panel = ids.withColumns({"region_id": F.least("row_id", F.lit(2000)), "tier": F.lit(30)})

@@ -74,6 +74,13 @@ def test_splitting_hot_groups_changes_no_result(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), run_sql(odd_dir, STATEMENTS[name]))
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("name", ["build_features", "period_stats"])
+def test_lookups_too_large_to_broadcast_change_no_result(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("panelmend.operators.skew.BROADCAST_ROWS", 1)
+    assert_same_rows(JOBS[name](spark, odd_dir), run_sql(odd_dir, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize(
     ("name", "n_rows"),
     [
