@@ -53,14 +53,21 @@ def running_total(
         return running_total_in_windows(rows, keys, order, weight)
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        blocks = _with_block_offsets(sorted_blocks(rows, [*keys, *order]), keys, weight)
-        so_far = F.col("_offset") + _sum_so_far(weight, [*keys, BLOCK], [POSITION])
-        totals = so_far.alias("running_total"), "group_total"
-        return one_task_per_block(blocks).select(*df.columns, *totals)
+        return running_total_in_blocks(rows, keys, order, weight)
 
     return by_group_size(df, keys, in_windows, in_blocks)
 
 
+def running_total_in_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
+) -> DataFrame:
+    """``running_total`` for a few groups of any size or, without ``keys``, for the whole table."""
+    blocks = _with_block_offsets(sorted_blocks(df, [*keys, *order]), keys, weight)
+    so_far = F.col("_offset") + _sum_so_far(weight, [*keys, BLOCK], [POSITION])
+    totals = so_far.alias("running_total"), "group_total"
+    return one_task_per_block(blocks).select(*df.columns, *totals)
+
+
 def running_total_in_windows(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:

@@ -57,12 +57,29 @@ class SharedPath:
 
     def write_json(self, content: dict) -> None:
         """Create a small JSON file; an existing file is an error."""
+        self.write_bytes(json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; an existing file is an error."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def uri(self) -> str:
+        """This path in full, with its file system, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
+    @contextmanager
+    def scratch(self) -> Iterator["SharedPath"]:
+        """A new hidden path inside this folder, which is removed again afterwards."""
+        scratch = self / f"_scratch-{uuid.uuid4().hex}"
+        try:
+            yield scratch
+        finally:
+            self._system.delete(scratch._path, True)
+
     @contextmanager
     def staged(self) -> Iterator["SharedPath"]:
         """A new hidden path to fill, which then becomes this path in one step.
