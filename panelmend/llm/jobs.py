@@ -3,8 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmend.llm import bpe, language_id, mixing, simhash, suffix_dedup
+from panelmend.llm import (
+    bpe,
+    language_id,
+    licenses,
+    minhash,
+    mixing,
+    neighbors,
+    shards,
+    simhash,
+    suffix_dedup,
+)
 from panelmend.session import spread_thin_input
+from panelmend.sources.outputs import open_output
+
+# Every vector whose id is a multiple of this is searched for.
+QUERY_ID_STEP = 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -59,5 +73,35 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least id among each document's near duplicates, by verified MinHash candidates."""
+    return minhash.near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def write_training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rank_file: str | None = None,
+    key: int = 0,
+) -> DataFrame:
+    """Write all documents to ``shards`` as token ids in training order, and return the index."""
+    output = open_output(spark, output_dir, "write_training_shards", data_dir, ["documents"])
+    docs, vocabulary = read_corpus_table(spark, data_dir), bpe.Vocabulary.load(rank_file)
+    return shards.write_shards(docs, str(output.root / "shards"), vocabulary, key=key)
+
+
+def search_embeddings(spark: SparkSession, data_dir: str, k: int = neighbors.TOP_K) -> DataFrame:
+    """The highest inner products of every fiftieth quantised embedding with all the others."""
+    table = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = table.select("vec_id", neighbors.quantize(F.col("embedding")).alias("vector"))
+    return neighbors.top_k(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors, k)
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir))
+
+
 def _sha256(content: Column) -> Column:
     return F.sha2(content, 256)
