@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each group's ``count`` and ``aggregates``, ready to be joined back onto rows with hot keys.
+
+    Adaptive execution splits a hot key's rows only if both sides of the join come straight from a
+    shuffle. Passing the keys through a condition that always holds earns this side its own.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates)
+    return groups.withColumns({key: F.when(F.col("count") > 0, F.col(key)) for key in keys})
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, not at some later collection."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelmend.llm.batches import binary_array, list_array, map_column, offsets_of
 from panelmend.llm.components import connected_components, with_leaders, with_roots
-from panelmend.llm.frames import document_key, settle
+from panelmend.llm.frames import document_key, per_key, settle
 from panelmend.llm.shingles import shingle_hashes
 from panelmend.operators.skew import restrict_to
 
@@ -111,7 +111,7 @@ def near_duplicate_groups(
     prints = settle(signed.select("key", "node", minhash.buckets("signature").alias("buckets")))
 
     entries = prints.drop("key").distinct().select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = per_key(entries, ["bucket"]).where(F.col("count") > 1)
     members = settle(entries.join(shared, "bucket"))
     candidates = restrict_to(texts.drop("key"), members.select("node").distinct())
     shingles = minhash.shingle_set("text").alias("shingles")
@@ -133,19 +133,15 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Pair each member of a bucket with the one that has the most company in all its buckets."""
     company = members.groupBy("node").agg(F.sum("count").alias("company"))
     centre = F.max(F.struct("company", "node"))["node"].alias("centre")
-    centres = members.join(company, "node").groupBy("bucket").agg(centre)
+    centres = per_key(members.join(company, "node"), ["bucket"], centre)
     return members.join(centres, "bucket").where("node != centre").select("centre", "node")
 
 
 def _remaining_pairs(members: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs that share a bucket but not a ``root``, and may still be similar enough."""
-    mixed = (
-        members.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.count("*").alias("n_roots"), F.max(F.struct("count", "root")).alias("largest"))
-        .where(F.col("n_roots") > 1)
-    )
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    largest = F.max(F.struct("size", "root")).alias("largest")
+    mixed = per_key(groups, ["bucket"], largest).where(F.col("count") > 1)
     in_largest = (F.col("root") == F.col("largest.root")).alias("in_largest")
     unsettled = settle(members.join(mixed, "bucket").select("bucket", "node", "root", in_largest))
 
@@ -163,7 +159,7 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, min_similarity: float)
 def _common_counts(sets: DataFrame) -> DataFrame:
     """Each set's ``size``, and how many of its shingles are ``common`` to it and any other."""
     shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles"))
-    repeated = shingles.groupBy("col").count().where(F.col("count") > 1)
+    repeated = per_key(shingles, ["col"]).where(F.col("count") > 1)
     common = shingles.join(repeated, "col", "left_semi")
     return common.groupBy("node", "size").agg(F.count("*").alias("common"))
 
