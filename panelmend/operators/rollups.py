@@ -26,9 +26,9 @@ def facility_profile(panel: DataFrame) -> DataFrame:
     return totalled.withColumn("fac_total_strict", strict_total)
 
 
-def cell_totals(train: DataFrame) -> DataFrame:
-    """Per cell: rows, cases, cost, and the cases of the rows that have a cost."""
-    return train.groupBy(*CELL_KEYS).agg(
+def cell_totals(train: DataFrame, by: Sequence[str] = CELL_KEYS) -> DataFrame:
+    """Per cell or part of one: rows, cases, cost, and the cases of the rows that have a cost."""
+    return train.groupBy(*by).agg(
         row_count().alias("n_rows"),
         F.sum("cases").alias("total_cases"),
         F.sum(F.col("unit_cost") * F.col("cases")).alias("total_cost"),
@@ -36,6 +36,12 @@ def cell_totals(train: DataFrame) -> DataFrame:
     )
 
 
+def whole_cells(parts: DataFrame) -> DataFrame:
+    """Add up the ``cell_totals`` of the parts of each cell."""
+    figures = ("n_rows", "total_cases", "total_cost", "costed_cases")
+    return parts.groupBy(*CELL_KEYS).agg(*(F.sum(col).alias(col) for col in figures))
+
+
 def sum_cells(cells: DataFrame) -> DataFrame:
     """Add ``cell_totals`` up per month and tier. Each cell with rows is one distinct region."""
     return (

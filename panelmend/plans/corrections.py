@@ -9,7 +9,7 @@ from panelmend.operators.rows import union_splits
 from panelmend.operators.skew import restrict_to
 from panelmend.schema import CELL_KEYS, ESTIMATE_SCHEMA, MEASURES, SERIES_KEYS
 from panelmend.session import materialize
-from panelmend.sources.keyed_table import KeyedTable
+from panelmend.sources.keyed_table import KeyedTable, id_range
 from panelmend.sources.outputs import OutputFolder, open_output
 from panelmend.sources.tables import PANEL_TABLES, read_table
 
@@ -23,7 +23,7 @@ def _cost_estimates(panel: DataFrame) -> DataFrame:
 def labelled_table(output: OutputFolder, train: DataFrame) -> KeyedTable:
     """The stored copy of the labelled rows that corrections go into, loaded on first use."""
     original = updates.as_unrevised(train)
-    table = KeyedTable(output.root / "labelled", original.schema, ["row_id"])
+    table = KeyedTable(output.root / "labelled", original.schema, ["row_id"], [id_range("row_id")])
     table.replace(0, lambda: original)
     return table
 

@@ -37,6 +37,11 @@ class SharedPath:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths inside this folder that match ``pattern``; ``{a,b}`` lists no folder."""
+        matches = self._system.globStatus((self / pattern)._path) or []
+        return [match.getPath().toString() for match in matches]
+
     def modified(self) -> int:
         """When this file, or the list of files in this folder, last changed."""
         return self._system.getFileStatus(self._path).getModificationTime()

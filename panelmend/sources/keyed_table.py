@@ -1,9 +1,10 @@
 """A stored table that takes upserts without being rewritten."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from panelmend.operators.skew import restrict_to
@@ -12,27 +13,49 @@ from panelmend.session import literal_table, materialize
 from panelmend.sources.files import SharedPath
 from panelmend.sources.outputs import publish
 
-_VERSION = "version"
+MAX_BUCKETS = 16_384
+
+# Ids are handed out in order, so ranges of them keep recent rows together in a few buckets.
+IDS_PER_BUCKET = 65_536
+
+_VERSION, _BUCKET = "version", "bucket"
 _VERSION_FOLDER = re.compile(rf"{_VERSION}=(\d+)")
 
+# Changes are folded into a new snapshot once they have half its size, and at least this many bytes.
+_WORTH_A_SNAPSHOT_BYTES = 64 << 20
+
+
+def id_range(col: str, width: int | None = None) -> Column:
+    """The number of the range of ``width`` ids that an id lies in, for use as a table's layout."""
+    return F.expr(f"{col} div {width or IDS_PER_BUCKET}")
+
 
 class KeyedTable:
     """Parquet folders ``snapshots/version=N`` and ``changes/version=N`` under one root.
 
     The table as of a version is the last snapshot with all later changes laid over it by key. Each
     folder appears with one rename, so a reader sees the old table or the new one, and writing a
-    version that exists does nothing. After ``max_changes`` upserts a new snapshot is taken, which
-    bounds the work of a read. Superseded folders are left for the owner to expire.
+    version that exists does nothing. A new snapshot is taken when the changes have grown large, or
+    at the latest after ``max_changes`` upserts. Superseded folders are left for the owner to expire.
+
+    With a ``layout``, each folder is partitioned into buckets by a hash of those expressions, whose
+    values must never change for a key. ``near`` and ``matching`` then open only the buckets needed.
     """
 
     def __init__(
-        self, root: SharedPath, schema: StructType | str, keys: Sequence[str], max_changes: int = 32
+        self,
+        root: SharedPath,
+        schema: StructType | str,
+        keys: Sequence[str],
+        layout: Sequence[Column | str] = (),
+        max_changes: int = 256,
     ):
         self._spark = root.spark
         self._snapshots = root / "snapshots"
         self._changes = root / "changes"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*layout), MAX_BUCKETS) if layout else None
         self._max_changes = max_changes
 
     def latest_version(self) -> int:
@@ -46,8 +69,9 @@ class KeyedTable:
     def upsert(self, version: int, build: Callable[[], DataFrame]) -> None:
         """Store the built rows, one per key, in place of earlier rows with their keys."""
         self._write(self._changes, version, build)
-        _, pending = self._layers(version)
-        if len(pending) >= self._max_changes:
+        snapshot, pending = self._layers(version)
+        limit = max(_WORTH_A_SNAPSHOT_BYTES, _size(self._snapshots, snapshot) // 2)
+        if len(pending) >= self._max_changes or _size(self._changes, pending) >= limit:
             self.replace(version, lambda: self.read(version))
 
     def insert(self, version: int, build: Callable[[], DataFrame]) -> None:
@@ -59,46 +83,72 @@ class KeyedTable:
 
         self.upsert(version, unseen)
 
-    def matching(self, rows: DataFrame, version: int) -> DataFrame:
-        """The stored rows that share a key with ``rows``. For few keys the table isn't shuffled."""
-        return restrict_to(self.read(version), rows.select(*self._keys).distinct())
+    def matching(self, rows: DataFrame, version: int, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share a key, or the columns ``on``, with ``rows``."""
+        return restrict_to(self.near(rows, version), rows.select(*on or self._keys).distinct())
+
+    def near(self, rows: DataFrame, version: int) -> DataFrame:
+        """The stored rows of the buckets that ``rows`` fall into, of which there are few enough."""
+        if self._bucket is None:
+            return self.read(version)
+        return self._read(version, [row[0] for row in rows.select(self._bucket).distinct().collect()])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
-        snapshot, pending = self._layers(self.latest_version() if version is None else version)
-        if snapshot is None:
-            base = literal_table(self._spark, [], self._schema)
-        else:
-            base = self._scan(self._snapshots, [snapshot]).drop(_VERSION)
+        return self._read(self.latest_version() if version is None else version)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that the upsert of ``version`` stored."""
+        return self._scan(self._changes, [version]).drop(_VERSION)
+
+    def _read(self, version: int, buckets: Sequence[int] | None = None) -> DataFrame:
+        snapshot, pending = self._layers(version)
+        base = self._scan(self._snapshots, snapshot, buckets).drop(_VERSION)
         if not pending:
             return base
-        changes = self._scan(self._changes, pending)
+        changes = self._scan(self._changes, pending, buckets)
         newest = changes if len(pending) == 1 else latest_per_key(changes, self._keys, [_VERSION])
         untouched = base.join(changes, self._keys, "left_anti")
         return newest.select(*self._schema.names).unionByName(untouched)
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that the upsert of ``version`` stored."""
-        return self._scan(self._changes, [version]).drop(_VERSION)
-
-    def _layers(self, version: int) -> tuple[int | None, list[int]]:
-        """The last snapshot up to ``version``, and the changes between the two."""
-        snapshot = max((v for v in _versions(self._snapshots) if v <= version), default=None)
-        after = -1 if snapshot is None else snapshot
+    def _layers(self, version: int) -> tuple[list[int], list[int]]:
+        """The last snapshot up to ``version`` if there is one, and the changes between the two."""
+        snapshot = [v for v in _versions(self._snapshots) if v <= version][-1:]
+        after = max(snapshot, default=-1)
         return snapshot, [v for v in _versions(self._changes) if after < v <= version]
 
-    def _scan(self, folder: SharedPath, versions: Sequence[int]) -> DataFrame:
+    def _scan(
+        self, folder: SharedPath, versions: Sequence[int], buckets: Sequence[int] | None = None
+    ) -> DataFrame:
         schema = StructType([*self._schema.fields, StructField(_VERSION, LongType())])
+        within = "" if buckets is None else f"/{_BUCKET}={_any_of(buckets)}"
+        paths = folder.glob(f"{_VERSION}={_any_of(versions)}{within}")
+        if not paths:
+            return literal_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", str(folder))
-        return reader.parquet(*(f"{folder}/{_VERSION}={version}" for version in versions))
+        return reader.parquet(*paths).select(*schema.names)
 
     def _write(self, folder: SharedPath, version: int, build: Callable[[], DataFrame]) -> None:
-        publish(
-            folder / f"{_VERSION}={version}",
-            lambda staging: build().select(*self._schema.names).write.parquet(str(staging)),
-        )
+        def write(staging: SharedPath) -> None:
+            rows = build().select(*self._schema.names)
+            if self._bucket is None:
+                rows.write.parquet(str(staging))
+            else:
+                # Rebalancing gives a bucket one file, or several tasks and files if it is large.
+                gathered = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+                gathered.write.partitionBy(_BUCKET).parquet(str(staging))
+
+        publish(folder / f"{_VERSION}={version}", write)
 
 
 def _versions(folder: SharedPath) -> list[int]:
     matches = map(_VERSION_FOLDER.fullmatch, folder.child_names())
     return sorted(int(match[1]) for match in matches if match)
+
+
+def _size(folder: SharedPath, versions: Iterable[int]) -> int:
+    return sum((folder / f"{_VERSION}={version}").fingerprint()["bytes"] for version in versions)
+
+
+def _any_of(numbers: Iterable[int]) -> str:
+    return "{" + ",".join(map(str, numbers)) + "}"

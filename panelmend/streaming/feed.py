@@ -4,45 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.operators import updates
 from panelmend.operators.outliers import outside_history, series_spread
-from panelmend.operators.rollups import MONTH_TIER_KEYS, cell_totals, sum_cells
+from panelmend.operators.rollups import MONTH_TIER_KEYS, cell_totals, sum_cells, whole_cells
 from panelmend.operators.skew import restrict_to
 from panelmend.plans.corrections import labelled_table
 from panelmend.schema import CELL_KEYS
 from panelmend.session import literal_table, materialize
-from panelmend.sources.keyed_table import KeyedTable
+from panelmend.sources.keyed_table import KeyedTable, id_range
 from panelmend.sources.outputs import open_output
 from panelmend.sources.tables import read_table, stream_table
 from panelmend.streaming.runner import CATCH_UP, Pace, run_batches
 
+_PART_KEYS = (*CELL_KEYS, "id_range")
+
 
 def stream_upsert_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge corrections into the stored table ``labelled``, and keep its ``monthly_totals``.
 
-    Only the cells that a batch enters or leaves are summed again. Totals are then added up from
-    the cells rather than adjusted, so a retracted outlier leaves no rounding error behind.
+    ``cell_parts`` holds each cell's totals per range of row ids. A batch sums again only the parts
+    that it enters or leaves, from the same buckets of rows that it is merged into, and then only
+    their months. Nothing is subtracted, so a retracted outlier leaves no rounding error behind.
     """
     output = open_output(spark, output_dir, "stream_upsert_totals", data_dir, ["panel_train"])
     train = read_table(spark, data_dir, "panel_train")
     rows = labelled_table(output, train)
-    first_cells = cell_totals(train)
-    cells = KeyedTable(output.root / "cell_totals", first_cells.schema, CELL_KEYS)
-    cells.replace(0, lambda: first_cells)
-    first_totals = sum_cells(cells.read(0)).drop("costed_cases")
-    totals = KeyedTable(output.root / "monthly_totals", first_totals.schema, MONTH_TIER_KEYS)
-    totals.replace(0, lambda: first_totals)
-
-    def touched_cells(version: int) -> DataFrame:
-        moves = updates.touched_groups(rows.read(version - 1), rows.changes(version), CELL_KEYS)
-        touched = materialize(moves)
-        sums = cell_totals(restrict_to(rows.read(version), touched))
-        return touched.join(sums, list(CELL_KEYS), "left").fillna({"n_rows": 0})
+
+    def in_parts(labelled: DataFrame) -> DataFrame:
+        return labelled.withColumn("id_range", id_range("row_id"))
+
+    def by_month(cell_parts: DataFrame) -> DataFrame:
+        return sum_cells(whole_cells(cell_parts)).drop("costed_cases")
+
+    first_parts = cell_totals(in_parts(train), _PART_KEYS)
+    parts = KeyedTable(output.root / "cell_parts", first_parts.schema, _PART_KEYS, ["period"])
+    parts.replace(0, lambda: first_parts)
+    totals = KeyedTable(output.root / "monthly_totals", by_month(first_parts).schema, MONTH_TIER_KEYS)
+    totals.replace(0, lambda: by_month(parts.read(0)))
+
+    def touched_parts(version: int) -> DataFrame:
+        revised = rows.changes(version)
+        before, after = (in_parts(rows.near(revised, v)) for v in (version - 1, version))
+        touched = materialize(updates.touched_groups(before, in_parts(revised), _PART_KEYS))
+        sums = cell_totals(restrict_to(after, touched), _PART_KEYS)
+        return touched.join(sums, list(_PART_KEYS), "left").fillna({"n_rows": 0})
+
+    def all_totals(version: int) -> DataFrame:
+        revised = parts.changes(version).select(*MONTH_TIER_KEYS).distinct()
+        untouched = totals.read(version - 1).join(revised, list(MONTH_TIER_KEYS), "left_anti")
+        return by_month(parts.matching(revised, version, MONTH_TIER_KEYS)).unionByName(untouched)
 
     def merge(batch: DataFrame, version: int) -> None:
         rows.upsert(version, lambda: updates.revisions(rows.matching(batch, version - 1), batch))
-        cells.upsert(version, lambda: touched_cells(version))
-        totals.replace(version, lambda: sum_cells(cells.read(version)))
+        parts.upsert(version, lambda: touched_parts(version))
+        totals.replace(version, lambda: all_totals(version))
 
     feed = stream_table(spark, data_dir, "panel_updates", pace.files_per_batch)
     run_batches(feed, merge, output, pace)
@@ -68,7 +83,7 @@ def stream_outlier_alerts(
         return flagged.select(*reported.columns, "series_mean", "series_sd", "side").distinct()
 
     schema = judge(literal_table(spark, [], reported.schema)).schema
-    alerts = KeyedTable(output.root / "alerts", schema, ["update_id"])
+    alerts = KeyedTable(output.root / "alerts", schema, ["update_id"], [id_range("update_id")])
 
     def alert(batch: DataFrame, version: int) -> None:
         alerts.insert(version, lambda: judge(batch))
@@ -88,7 +103,8 @@ def stream_update_lateness(
     output = open_output(spark, output_dir, "stream_update_lateness", data_dir, [])
     feed = stream_table(spark, data_dir, "panel_updates", pace.files_per_batch)
     issued = feed.select("update_id", "reported_at", "period", "tier")
-    counted = KeyedTable(output.root / "counted", updates.update_lags(issued).schema, ["update_id"])
+    schema = updates.update_lags(issued).schema
+    counted = KeyedTable(output.root / "counted", schema, ["update_id"], [id_range("update_id")])
     daily = KeyedTable(output.root / "lateness", updates.LATENESS_SCHEMA, ["report_day", "tier"])
 
     def count(batch: DataFrame, version: int) -> None:

@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from panelmend.operators import intake
 from panelmend.operators.baselines import impute_unit_cost
 from panelmend.operators.rows import union_splits
-from panelmend.operators.skew import restrict_to
+from panelmend.operators.skew import attach_counted
 from panelmend.operators.tiers import tier_pairs
 from panelmend.operators.updates import changed_rows
 from panelmend.schema import CELL_KEYS, REGION_MONTH_KEYS, SERIES_KEYS, TRAIN_SCHEMA
-from panelmend.session import cached
-from panelmend.sources.keyed_table import KeyedTable
+from panelmend.session import cached, literal_table
+from panelmend.sources.keyed_table import KeyedTable, id_range
 from panelmend.sources.outputs import open_output
 from panelmend.sources.tables import read_table, stream_table
 from panelmend.streaming.runner import CATCH_UP, Pace, keep_current, run_batches
 
 _COST_FIGURES = ("prev_cost", "next_cost", "predict_unit_cost")
 
+REGIONS_PER_BUCKET = 16_384
+
 
 def stream_csv_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -56,31 +58,57 @@ def stream_cost_imputation(
 ) -> DataFrame:
     """Keep the unlabelled rows' ``cost_estimates`` current as labelled rows arrive.
 
-    A batch is added to ``arrivals``, its series are estimated again, and the estimates that differ
-    from the stored ones are upserted.
+    All unlabelled rows of a cell have the same estimate, and it depends only on a few rows of each
+    other cell. So a batch is reduced to those ``cell_edges``, its series are estimated again in
+    ``cell_estimates``, and only the rows of cells whose estimate changes are read and upserted. The
+    work for a series is thus bounded by its months, however many rows it has.
     """
     output = open_output(spark, output_dir, "stream_cost_imputation", data_dir, ["panel_test"])
     test = read_table(spark, data_dir, "panel_test").select("row_id", *CELL_KEYS)
     filings = stream_table(spark, data_dir, "panel_train", pace.files_per_batch)
     costs = filings.select(*test.columns, "unit_cost")
 
-    no_cost = F.lit(None).cast("double")
-    unknown = test.withColumns(dict.fromkeys(_COST_FIGURES, no_cost))
-    estimates = KeyedTable(output.root / "cost_estimates", unknown.schema, ["row_id"])
-    estimates.replace(0, lambda: unknown)
+    regions = id_range("region_id", REGIONS_PER_BUCKET)
+    unknown = test.withColumns(dict.fromkeys(_COST_FIGURES, F.lit(None).cast("double")))
+    rows = KeyedTable(output.root / "cost_estimates", unknown.schema, ["row_id"], [regions, "period"])
+    rows.replace(0, lambda: unknown)
+    unknown_cells = unknown.drop("row_id").distinct()
+    cells = KeyedTable(output.root / "cell_estimates", unknown_cells.schema, CELL_KEYS, [regions])
+    cells.replace(0, lambda: unknown_cells)
+    edge_schema = _cell_edges(literal_table(spark, [], costs.schema)).schema
+    edges = KeyedTable(output.root / "cell_edges", edge_schema, CELL_KEYS, [regions])
 
     def revise(batch: DataFrame, version: int) -> None:
-        arrived = output.table(f"arrivals/batch={version}", lambda: batch)
-        touched = arrived.select(*SERIES_KEYS).distinct()
+        def merged_edges() -> DataFrame:
+            return _cell_edges(_edge_rows(edges.matching(batch, version - 1)).unionByName(batch))
+
+        def changed_cells() -> DataFrame:
+            arrived = edges.changes(version)
+            history = _edge_rows(edges.matching(arrived, version, SERIES_KEYS))
+            stored = cells.matching(arrived, version - 1, SERIES_KEYS)
+            revised = impute_unit_cost(union_splits(history, stored.select(*CELL_KEYS)))
+            return changed_rows(revised.select(*unknown_cells.columns), stored, CELL_KEYS)
 
-        def changes() -> DataFrame:
-            history = spark.read.schema(costs.schema).parquet(str(output.root / "arrivals"))
-            affected = restrict_to(union_splits(history.select(*costs.columns), test), touched)
-            revised = impute_unit_cost(affected).select(*unknown.columns)
-            stored = restrict_to(estimates.read(version - 1), touched)
-            return changed_rows(revised, stored, ["row_id"])
+        def changed_estimates() -> DataFrame:
+            changed = cells.changes(version)
+            nearby = rows.near(changed, version - 1).select(*test.columns)
+            return attach_counted(nearby, changed, CELL_KEYS, "inner")
 
-        estimates.upsert(version, changes)
+        edges.upsert(version, merged_edges)
+        cells.upsert(version, changed_cells)
+        rows.upsert(version, changed_estimates)
 
     run_batches(costs, revise, output, pace)
-    return estimates.read().select("row_id", *_COST_FIGURES)
+    return rows.read().select("row_id", *_COST_FIGURES)
+
+
+def _cell_edges(costs: DataFrame) -> DataFrame:
+    """Per cell, its first and last row, and the first and last that have a cost."""
+    row = F.struct("row_id", "unit_cost")
+    costed = F.when(F.isnotnull("unit_cost"), row)
+    edges = F.array(F.min(row), F.max(row), F.min(costed), F.max(costed))
+    return costs.groupBy(*CELL_KEYS).agg(F.array_distinct(F.array_compact(edges)).alias("edges"))
+
+
+def _edge_rows(cell_edges: DataFrame) -> DataFrame:
+    return cell_edges.select(*CELL_KEYS, F.inline("edges"))

@@ -1,7 +1,10 @@
 """Streams reach the batch result whatever the arrival order, batch boundaries and stops."""
 
 import random
+import re
+from collections import defaultdict
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from unittest import mock
 
 import pytest
@@ -13,7 +16,7 @@ from panelmend.streaming import feed, feed_sql, filings, filings_sql
 from panelmend.streaming.runner import Pace
 from tests.made_up import odd_tables
 from tests.stopping import Stop
-from tests.support import assert_same_rows, run_sql, write_part, write_tables
+from tests.support import assert_same_rows, filing, month, run_sql, write_part, write_tables
 
 STREAMS = [
     pytest.param(job, table, statement, id=job.__name__)
@@ -28,6 +31,12 @@ STREAMS = [
 ]
 
 
+@pytest.fixture
+def small_buckets(monkeypatch):
+    monkeypatch.setattr("panelmend.sources.keyed_table.IDS_PER_BUCKET", 32)
+    monkeypatch.setattr(filings, "REGIONS_PER_BUCKET", 16)
+
+
 @contextmanager
 def stop_after_storing(stopped_version: int):
     """Stop between a batch's first upsert and its commit, so that the batch is replayed."""
@@ -47,6 +56,39 @@ def test_a_lone_file_is_streamed(spark, sample_dir, job, table, statement):
     assert_same_rows(job(spark, sample_dir), run_sql(sample_dir, statement))
 
 
+@pytest.mark.usefixtures("small_buckets")
+@pytest.mark.parametrize(("job", "table", "statement"), STREAMS[2:])
+def test_a_batch_of_one_row_opens_one_bucket_of_each_table(
+    spark, tmp_path, monkeypatch, job, table, statement
+):
+    def rows(first_month: int, cases: int) -> list[dict]:
+        issued = {"reported_at": datetime(2021, 7, 1, tzinfo=UTC), "unit_cost": float(cases)}
+        return [
+            filing(40 * n, month(first_month + n % 2), 20 * (n // 2), cases=cases + n, **issued)
+            | {"update_id": 40 * n + first_month}
+            for n in range(6)
+        ]
+
+    tables = {"panel_train": rows(1, 5), "panel_test": rows(3, 0)[::2], "panel_updates": rows(1, 90)}
+    data_dir, out = write_tables(tmp_path / "data", **tables), str(tmp_path / "out")
+    job(spark, data_dir, out)
+    late = rows(1, 70)[1] | {"row_id": 41, "update_id": 42}
+    write_part(tmp_path / "data", table, [late], part=1)
+
+    scans, scan = [], KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", lambda *given: scans.append(scan(*given)) or scans[-1])
+    result = job(spark, data_dir, out)
+    opened = defaultdict(set)
+    # The last two scans are those of the whole result that the job returns.
+    for path in {path for each in scans[:-2] for path in each.inputFiles()}:
+        if match := re.search(r"/out/(\w+)/.*/bucket=(\d+)/", path):
+            opened[match[1]].add(match[2])
+    assert opened and all(len(buckets) == 1 for buckets in opened.values()), opened
+    assert all(len({p.name for p in tmp_path.glob(f"out/{name}/*/*/bucket=*")}) > 1 for name in opened)
+    assert_same_rows(result, run_sql(data_dir, statement))
+
+
+@pytest.mark.usefixtures("small_buckets")
 @pytest.mark.parametrize(("job", "table", "statement"), STREAMS)
 def test_shuffled_batches_and_a_stop_change_nothing(spark, tmp_path, job, table, statement):
     tables = odd_tables()
