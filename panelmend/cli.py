@@ -23,16 +23,17 @@ from panelmend.plans import (
     profiling,
     report,
     scoring,
+    selection,
     submissions,
 )
 from panelmend.session import build_session
 from panelmend.sources.outputs import open_output
-from panelmend.sources.tables import tables_in
+from panelmend.sources.tables import DataFolder, tables_in
 from panelmend.streaming import feed, filings
 
 type Job = Callable[..., DataFrame]
 
-_KINDS = {bool: "true or false", int | float: "a number", list | tuple: "a list"}
+_KINDS = {bool: "true or false", int | float: "a number", list | tuple: "a list", dict: "a mapping"}
 
 _JOB_MODULES = (
     production,
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     corrections,
     features,
     experiments,
+    selection,
     scoring,
     submissions,
     checks,
@@ -108,19 +110,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder with the input tables")
     parser.add_argument("output_dir", help="folder for the results; name it again to resume")
     parser.add_argument("settings", nargs="*", help="such as tier=40 or spec.rounds=50")
-    args = parser.parse_args(argv)
+    parser.add_argument(
+        "--table", action="append", default=[], metavar="NAME=PATH", help="read a table from PATH"
+    )
+    args = parser.parse_intermixed_args(argv)
     if args.job not in JOBS:
         parser.error(f"there is no job {args.job!r}; --help lists them")
     job = JOBS[args.job]
     try:
         settings = parse_settings(job, args.settings)
+        data_dir = DataFolder(args.data_dir, **dict(map(_parse_table, args.table)))
     except ValueError as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelmend").setLevel(logging.INFO)
     try:
-        result = run_job(build_session(), job, args.data_dir, args.output_dir, **settings)
+        result = run_job(build_session(), job, data_dir, args.output_dir, **settings)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     result.show()
@@ -130,10 +136,19 @@ def _listed(names: Iterable[str]) -> str:
     return ", ".join(names) or "none"
 
 
+def _parse_table(assignment: str) -> tuple[str, str]:
+    name, _, path = assignment.partition("=")
+    if not path:
+        raise ValueError(f"--table takes NAME=PATH, not {assignment!r}")
+    return name, path
+
+
 def _parse_value(text: str, like):
     """A value of the same kind as the default ``like``; without one, JSON or else plain text."""
     if isinstance(like, date):
         return date.fromisoformat(text)
+    if isinstance(like, str):
+        return text
     try:
         value = json.loads(text)
     except ValueError:
@@ -141,4 +156,9 @@ def _parse_value(text: str, like):
     for kind, name in _KINDS.items():
         if isinstance(like, kind) and not isinstance(value, kind):
             raise ValueError(f"{text!r} is not {name}")
+    if isinstance(like, tuple) and like and is_dataclass(like[0]):
+        try:
+            return tuple(type(like[0])(**fields) for fields in value)
+        except TypeError as error:
+            raise ValueError(f"each item takes the fields {_listed(vars(like[0]))}: {error}") from None
     return value

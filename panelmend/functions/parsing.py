@@ -14,10 +14,13 @@ from panelmend.functions.scalar import finite
 NULL_TOKENS = ("", "NA", "NaN")
 
 _INTEGER = r"[+-]?[0-9]+"
+_MANTISSA = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+# Rounding a number with a longer exponent could take without end.
+_SHORT_DECIMAL = _MANTISSA + r"([eE][+-]?0*[0-9]{1,3})?"
 _SHAPES = {
     IntegerType(): _INTEGER,
     LongType(): _INTEGER,
-    DoubleType(): r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    DoubleType(): _MANTISSA + r"([eE][+-]?[0-9]+)?",
     DateType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
@@ -25,10 +28,33 @@ _SHAPES = {
 def split_fields(line: Column, padding: str) -> Column:
     """A line cut at every comma, with ``padding`` stripped and null tokens turned into null."""
     stripped = F.transform(F.split(line, ","), lambda text: F.btrim(text, F.lit(padding)))
-    return F.transform(stripped, lambda text: F.when(~text.isin(*NULL_TOKENS), text))
+    return F.transform(stripped, unless_null_token)
+
+
+def unless_null_token(text: Column) -> Column:
+    """The text, or null if it is one of ``NULL_TOKENS``."""
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:
     """The field's value; null if it is null, misshapen, out of range or not finite."""
-    value = F.when(text.rlike(rf"\A{_SHAPES[data_type]}\z"), text.try_cast(data_type))
+    value = F.when(_has_shape(text, data_type), text.try_cast(data_type))
     return finite(value) if data_type == DoubleType() else value
+
+
+def parse_count(text: Column) -> Column:
+    """A 64-bit integer, which may also be written as a whole decimal such as 12.0 or 1.2e+01.
+
+    Tools write counts that way once a column has nulls. The cast rounds, so the result stands only
+    if it has the same significant digits as the text.
+    """
+    rounded = text.try_cast("decimal(38, 0)").try_cast(LongType())
+    written = F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
+    is_whole = written == F.btrim(rounded.cast("string"), F.lit("-0"))
+    return F.when(_has_shape(text, LongType()), text.try_cast(LongType())).when(
+        text.rlike(rf"\A{_SHORT_DECIMAL}\z") & is_whole, rounded
+    )
+
+
+def _has_shape(text: Column, data_type: DataType) -> Column:
+    return text.rlike(rf"\A{_SHAPES[data_type]}\z")

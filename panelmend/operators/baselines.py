@@ -15,9 +15,10 @@ from panelmend.operators import lookups
 from panelmend.operators.lookups import Lookup, combine
 from panelmend.operators.rows import filter_slice, override_period
 from panelmend.operators.series import PANEL_SERIES, SeriesSpec, look_around
-from panelmend.operators.skew import attach
-from panelmend.operators.statistics import group_medians
+from panelmend.operators.skew import GroupSizes, attach
+from panelmend.operators.statistics import group_medians, sizes_for_medians
 from panelmend.schema import CLOSING_MONTH, ESTIMATE_OF, TARGETS, TEST
+from panelmend.session import materialize
 
 type Predictor = Callable[[str], Lookup]
 
@@ -70,6 +71,7 @@ def with_predictions(
     predictors: Mapping[str, Predictor],
     targets: Sequence[str] = TARGETS,
     series: SeriesSpec = PANEL_SERIES,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add a double column ``<target>_<name>`` for each target and named predictor, in one pass."""
     wanted = {
@@ -77,7 +79,7 @@ def with_predictions(
         for target in targets
         for name, predictor in predictors.items()
     }
-    return look_around(panel, wanted, series)
+    return look_around(panel, wanted, series, sizes)
 
 
 def with_estimates(
@@ -115,10 +117,16 @@ def with_closing_override(naive: DataFrame, month: date = CLOSING_MONTH) -> Data
 
 
 def predict_group_median(
-    rows: DataFrame, known: DataFrame, name: str = "median", by: Sequence[str] = ("region_id",)
+    rows: DataFrame,
+    known: DataFrame,
+    name: str = "median",
+    by: Sequence[str] = ("region_id",),
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """Add ``<target>_<name>``: the median that the row's group has among the ``known`` rows."""
-    return attach(rows, group_medians(known, by, {col: f"{col}_{name}" for col in TARGETS}), by)
+    """Add ``<target>_<name>``: the median of the row's group among ``known``, a part of ``rows``."""
+    sizes = sizes or sizes_for_medians(rows, by)
+    medians = group_medians(known, by, {col: f"{col}_{name}" for col in TARGETS}, sizes)
+    return attach(rows, materialize(medians) if sizes.hot else medians, by, sizes=sizes)
 
 
 def perturb_actuals(train: DataFrame) -> DataFrame:

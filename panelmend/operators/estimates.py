@@ -16,6 +16,8 @@ from panelmend.operators.rollups import MONTH_TIER_KEYS
 from panelmend.operators.rows import filter_slice, one_row_each, split_rows
 from panelmend.schema import ESTIMATE_OF, ESTIMATES, REGION_MONTH_KEYS, ROW_KEYS, TEST, TIERS
 
+PROBLEMS = ("missing", "unknown", "repeated", "not_finite", "below_floor")
+
 
 def mean_estimates(submission: DataFrame, cols: Sequence[str] = ESTIMATES) -> DataFrame:
     """One row per id, with the mean of the values submitted for it in each column."""
@@ -123,3 +125,23 @@ def region_profile(panel: DataFrame, submission: DataFrame) -> DataFrame:
         F.avg("members").alias("value_after"),
     )
     return cases.unionByName(members, allowMissingColumns=True)
+
+
+def verdict(
+    problems: DataFrame,
+    completed_panel: DataFrame,
+    monthly_totals: DataFrame,
+    region_profiles: DataFrame,
+) -> DataFrame:
+    """One row that sums up the tables of a submission's review; it is sound without problems."""
+    per_problem = (F.count_if(F.col("problem") == name).alias(f"n_{name}") for name in PROBLEMS)
+    summed = ("n_open", "estimated_cases", "estimated_cost")
+    is_filled = F.isnull("value_before") & F.isnotnull("value_after")
+    parts = [
+        problems.agg(*per_problem, (row_count() == 0).alias("is_sound")),
+        completed_panel.agg(F.count_if("imputed").alias("n_imputed")),
+        monthly_totals.agg(*(F.coalesce(F.sum(col), F.lit(0)).alias(col) for col in summed)),
+        region_profiles.agg(F.count_if(is_filled).alias("n_profile_filled")),
+    ]
+    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return stacked.agg(*(F.max(col).alias(col) for col in stacked.columns))

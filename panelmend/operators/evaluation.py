@@ -6,16 +6,17 @@ Predictions are found by name: ``<target>_<predictor>``.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.aggregates import absolute_error, error_scores, relative_error
 from panelmend.functions.scalar import midpoint, month_gap
 from panelmend.operators import lookups
 from panelmend.operators.ordering import number_rows
-from panelmend.operators.rows import one_row_each, sort_rows
+from panelmend.operators.rows import filter_slice, one_row_each, sort_rows
 from panelmend.operators.series import look_around
-from panelmend.schema import CLOSING_MONTH, ROW_KEYS, SERIES_KEYS, TARGETS
+from panelmend.operators.skew import GroupSizes
+from panelmend.schema import CLOSING_MONTH, ESTIMATE_OF, ROW_KEYS, SERIES_KEYS, TARGETS, TEST, TRAIN
 from panelmend.session import literal_table
 
 FOLDS = 5
@@ -56,6 +57,12 @@ def score_predictors(
     return df.groupBy(*by).agg(scores).select("predictor", "target", *by, "n_scored", "mape", "mae")
 
 
+def score_estimates(df: DataFrame, predictor: str) -> DataFrame:
+    """``score_predictors`` for the columns of a submission, under the name ``predictor``."""
+    names = {estimate: f"{target}_{predictor}" for target, estimate in ESTIMATE_OF.items()}
+    return score_predictors(df.withColumnsRenamed(names), [predictor])
+
+
 def fold_scores(
     df: DataFrame,
     predictors: Sequence[str],
@@ -77,10 +84,15 @@ def on_common_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({col: F.when(complete, F.col(col)) for col in cols})
 
 
-def mark_best(scores: DataFrame) -> DataFrame:
-    """Add ``is_best`` to a score table: each target's least MAPE, ties by predictor name."""
+def is_first_choice() -> Column:
+    """Whether a row of a score table has its target's least MAPE; ties and nulls go by name."""
     ranking = Window.partitionBy("target").orderBy(F.asc_nulls_last("mape"), "predictor")
-    return scores.withColumn("is_best", (F.row_number().over(ranking) == 1) & F.isnotnull("mape"))
+    return F.row_number().over(ranking) == 1
+
+
+def mark_best(scores: DataFrame) -> DataFrame:
+    """Add ``is_best`` to a score table: the first choice, if it has a score at all."""
+    return scores.withColumn("is_best", is_first_choice() & F.isnotnull("mape"))
 
 
 def row_errors(df: DataFrame, actual: str, prediction: str, suffix: str = "") -> DataFrame:
@@ -111,7 +123,9 @@ def worst_errors(df: DataFrame, actual: str, prediction: str, top: int) -> DataF
     return worst.withColumn("rank_no", F.row_number().over(ranking))
 
 
-def error_by_gap(panel: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+def error_by_gap(
+    panel: DataFrame, targets: Sequence[str] = TARGETS, sizes: GroupSizes | None = None
+) -> DataFrame:
     """Score the mean of a row's two known neighbours by the months between those neighbours."""
     wanted = {}
     for col in targets:
@@ -119,7 +133,7 @@ def error_by_gap(panel: DataFrame, targets: Sequence[str] = TARGETS) -> DataFram
         dates = lookups.next_observed_at(col), lookups.previous_observed_at(col)
         wanted[f"{col}_bridge"] = lookups.combine(midpoint, *values)
         wanted[f"{col}_gap"] = lookups.combine(month_gap, *dates)
-    bridged = look_around(panel, wanted).select(
+    bridged = look_around(panel, wanted, sizes=sizes).select(
         one_row_each(
             [
                 F.lit(col).alias("target"),
@@ -134,6 +148,56 @@ def error_by_gap(panel: DataFrame, targets: Sequence[str] = TARGETS) -> DataFram
     return scorable.groupBy("target", "gap_months").agg(*error_scores("actual", "bridge"))
 
 
+def expected_error(panel: DataFrame) -> DataFrame:
+    """Per target, ``error_by_gap`` weighted by the gaps that the unlabelled rows lie in.
+
+    A gap that was never measured takes the closest that was, the wider of two. Rows with known
+    values on one side only (``n_edge``) or on neither (``n_unseen``) are counted but not weighed.
+    """
+    sizes = GroupSizes(panel, SERIES_KEYS)
+    figures = F.collect_list(F.struct("gap_months", "mape", "mae")).alias("measured")
+    measured = error_by_gap(filter_slice(panel, split=TRAIN), sizes=sizes).groupBy("target").agg(figures)
+
+    def place(before: Column, after: Column) -> Column:
+        sides = before.isNotNull().cast("int") + after.isNotNull().cast("int")
+        return F.struct(sides.alias("sides"), month_gap(after, before).alias("gap"))
+
+    places = {
+        col: lookups.combine(place, lookups.previous_observed_at(col), lookups.next_observed_at(col))
+        for col in TARGETS
+    }
+    unlabelled = filter_slice(look_around(panel, places, sizes=sizes), split=TEST)
+    counts = unlabelled.unpivot([], list(TARGETS), "target", "place").groupBy("target", "place").count()
+
+    def closeness(row: Column) -> Column:
+        distance = F.abs(row["gap_months"] - F.col("place.gap")).alias("distance")
+        return F.struct(distance, -row["gap_months"], row.alias("errors"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def expected(name: str) -> Column:
+        total = F.sum(F.col("count") * F.col(f"closest.errors.{name}"))
+        return F.try_divide(total, rows_where(sides == 2)).alias(f"expected_{name}")
+
+    sides = F.col("place.sides")
+    targets = literal_table(panel.sparkSession, [(col,) for col in TARGETS], "target string")
+    return (
+        targets.join(counts, "target", "left")
+        .join(measured, "target", "left")
+        .withColumn("closest", F.when(sides == 2, F.array_min(F.transform("measured", closeness))))
+        .groupBy("target")
+        .agg(
+            rows_where(sides == 2).alias("n_bridged"),
+            rows_where(sides == 1).alias("n_edge"),
+            rows_where(sides == 0).alias("n_unseen"),
+            rows_where(F.col("closest.distance") == 0).alias("n_matched"),
+            expected("mape"),
+            expected("mae"),
+        )
+    )
+
+
 def outlier_error_impact(
     flagged: DataFrame, actual: str, prediction: str, closing_month: date = CLOSING_MONTH
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Gap-aware features: what is known around a row, and how old that knowledge is."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,18 +92,23 @@ def build_features(panel: DataFrame) -> DataFrame:
 
 
 def model_matrix(
-    panel: DataFrame, leak_free: bool = False, keep: Collection[str] = (), fill: bool = True
+    panel: DataFrame,
+    leak_free: bool = False,
+    keep: Collection[str] = (),
+    fill: bool = True,
+    also: Mapping[str, lookups.Lookup] | None = None,
 ) -> DataFrame:
     """Add ``MODEL_FEATURES``, which unlike ``SERIES_FEATURES`` cover the ends of each series.
 
     Previous targets are filled backward over the start, and one case is assumed after the end. With
     ``fill``, every other null feature becomes ``MISSING``; targets are never filled. The facility
     counts go into ``fac_total`` and, unless named in ``keep``, are dropped before any shuffle.
+    ``also`` names further lookups to make in the same pass.
     """
     totalled = panel.withColumn("fac_total", row_total(FACILITIES, null_as=MISSING))
     narrow = totalled.drop(*(col for col in FACILITIES if col not in keep))
     starts = {f"{col}_prev": lookups.edge_filled_previous(col, leak_free) for col in TARGETS}
-    rows = _with_features(narrow, starts)
+    rows = _with_features(narrow, {**starts, **(also or {})})
     fillable = [col for col in (*NUMERIC_FEATURES, *FACILITIES) if fill and col in rows.columns]
     return fill_constant(rows, dict.fromkeys(fillable, MISSING) | {"cases_next": 1})
 

@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmend.functions.aggregates import row_count
-from panelmend.functions.parsing import parse_field, split_fields
+from panelmend.functions.parsing import parse_count, parse_field, split_fields
 from panelmend.operators.rows import filter_slice, tag_split
 from panelmend.operators.skew import attach
-from panelmend.schema import CELL_KEYS, ESTIMATE_SCHEMA, TEST, TEST_SCHEMA, TRAIN, TRAIN_SCHEMA
+from panelmend.operators.updates import latest_per_key
+from panelmend.schema import (
+    CELL_KEYS,
+    COUNTS,
+    ESTIMATE_SCHEMA,
+    ROW_KEYS,
+    TEST,
+    TEST_SCHEMA,
+    TRAIN,
+    TRAIN_SCHEMA,
+)
 from panelmend.session import spread_thin_input
 
 SKIPPED = "skipped"
@@ -22,6 +32,8 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 FATES = (SKIPPED, ACCEPTED, QUARANTINED)
 
+LABELLED_PREFIX = "train"
+
 TALLY_SCHEMA = (
     "file_name string, split string, "
     "n_lines bigint, n_skipped bigint, n_accepted bigint, n_quarantined bigint"
@@ -33,12 +45,25 @@ _PANEL_PADDING = ' \r"'
 _ESTIMATE_PADDING = ' \r"\ufeff'
 
 
+def split_by_file_name(lines: DataFrame, labelled_prefix: str = LABELLED_PREFIX) -> DataFrame:
+    """Mark the lines of files whose name starts with the prefix as Train, and others as Test."""
+    is_labelled = F.col("file_name").startswith(labelled_prefix)
+    return lines.withColumn("split", F.when(is_labelled, TRAIN).otherwise(TEST))
+
+
 def judge_panel_lines(lines: DataFrame) -> DataFrame:
     """Judge lines of ``train*`` files as labelled rows, and all others as unlabelled ones."""
-    is_train = F.col("file_name").startswith("train")
-    tagged = lines.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
-    width = F.when(is_train, len(TRAIN_SCHEMA)).otherwise(len(TEST_SCHEMA))
-    return _judge(tagged, TRAIN_SCHEMA, width, ("row_id", *CELL_KEYS), _PANEL_PADDING)
+    return _judge_panel(split_by_file_name(lines), counts=())
+
+
+def judge_export_lines(lines: DataFrame) -> DataFrame:
+    """Judge lines by their own ``split``, accepting counts that are written as whole decimals."""
+    return _judge_panel(lines, COUNTS)
+
+
+def last_deliveries(accepted: DataFrame) -> DataFrame:
+    """Of the accepted lines that share a split and id, the last by file name and line number."""
+    return latest_per_key(accepted, ROW_KEYS, ["file_name", "line_no"])
 
 
 def estimate_file_headers(lines: DataFrame) -> DataFrame:
@@ -81,8 +106,18 @@ def tally_fates(judged: DataFrame, so_far: DataFrame) -> DataFrame:
     return both.groupBy("file_name", "split").agg(*sums)
 
 
+def _judge_panel(tagged: DataFrame, counts: Sequence[str]) -> DataFrame:
+    width = F.when(F.col("split") == TRAIN, len(TRAIN_SCHEMA)).otherwise(len(TEST_SCHEMA))
+    return _judge(tagged, TRAIN_SCHEMA, width, ("row_id", *CELL_KEYS), _PANEL_PADDING, counts)
+
+
 def _judge(
-    lines: DataFrame, schema: StructType, width: Column, required: Sequence[str], padding: str
+    lines: DataFrame,
+    schema: StructType,
+    width: Column,
+    required: Sequence[str],
+    padding: str,
+    counts: Sequence[str] = (),
 ) -> DataFrame:
     """Add the typed columns, ``n_fields``, ``reason``, ``bad_column`` and ``fate`` to each line.
 
@@ -111,7 +146,7 @@ def _judge(
     is_skipped = (F.col("line_no") == 1) | (F.btrim("raw_line", F.lit(_BLANK)) == "")
     fate = F.when(is_skipped, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
     return (
-        _parse(spread_thin_input(lines), schema, padding)
+        _parse(spread_thin_input(lines), schema, padding, counts)
         .withColumns(faults)
         .withColumns(reasons)
         .select(*lines.columns, *schema.names, "n_fields", *reasons, fate.alias("fate"))
@@ -119,12 +154,13 @@ def _judge(
     )
 
 
-def _parse(lines: DataFrame, schema: StructType, padding: str) -> DataFrame:
+def _parse(lines: DataFrame, schema: StructType, padding: str, counts: Sequence[str]) -> DataFrame:
     """Add the typed columns, null where unfit, and ``_filled``: which fields hold anything."""
     fields = F.col("_fields")
     values = {
         field.name: parse_field(F.get(fields, place), field.dataType)
         for place, field in enumerate(schema)
     }
+    values |= {name: parse_count(F.get(fields, schema.names.index(name))) for name in counts}
     cut = lines.withColumn("_fields", split_fields(F.col("raw_line"), padding))
     return cut.withColumns(values | {"_filled": F.transform(fields, lambda text: text.isNotNull())})

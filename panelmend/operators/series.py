@@ -20,8 +20,8 @@ from panelmend.operators.ordering import (
     one_task_per_block,
     sorted_blocks,
 )
-from panelmend.operators.skew import by_group_size, restrict_to
-from panelmend.schema import SERIES_KEYS, TEST
+from panelmend.operators.skew import GroupSizes, by_group_size, restrict_to
+from panelmend.schema import LATE, SERIES_KEYS, TEST
 
 _BORROWED = "_borrowed"
 
@@ -46,7 +46,8 @@ class SeriesSpec:
 
 
 # A month may be filed more than once: labelled rows come first, each split in order of filing.
-PANEL_SERIES = SeriesSpec(SERIES_KEYS, ("period", f"split = '{TEST}'", "row_id"))
+_SPLIT_ORDER = f"CASE split WHEN '{TEST}' THEN 1 WHEN '{LATE}' THEN 2 ELSE 0 END"
+PANEL_SERIES = SeriesSpec(SERIES_KEYS, ("period", _SPLIT_ORDER, "row_id"))
 
 
 def sort_panel(df: DataFrame, series: SeriesSpec = PANEL_SERIES) -> DataFrame:
@@ -56,7 +57,10 @@ def sort_panel(df: DataFrame, series: SeriesSpec = PANEL_SERIES) -> DataFrame:
 
 
 def look_around(
-    df: DataFrame, lookups: Mapping[str, Lookup], series: SeriesSpec = PANEL_SERIES
+    df: DataFrame,
+    lookups: Mapping[str, Lookup],
+    series: SeriesSpec = PANEL_SERIES,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add or replace one column per lookup. Every lookup reads the columns as ``df`` has them.
 
@@ -69,6 +73,7 @@ def look_around(
         series.keys,
         ordinary=lambda rows: look_in_windows(rows, lookups, series),
         hot=lambda rows: look_in_blocks(rows, lookups, series),
+        sizes=sizes,
     )
 
 

@@ -9,14 +9,14 @@ answer decides only how the work is divided.
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmend.functions.aggregates import row_count
-from panelmend.session import estimated_bytes, literal_table, materialize, shuffle_tasks
+from panelmend.session import literal_table, materialize, shuffle_tasks
 
 type Transform = Callable[[DataFrame], DataFrame]
 
@@ -69,14 +69,11 @@ class HotKeys:
 def find_hot_keys(df: DataFrame, keys: Sequence[str], ceiling: int | None = None) -> HotKeys | None:
     """The groups above one task's even share of the rows, or above ``ceiling``; None if none is.
 
-    Unless the table is plainly small, this runs two small jobs right away: a row count, and a probe
-    of the key columns that shuffles a few hundred rows per task however large the table is.
+    The rows are counted right away, since the size of compressed files says little about them. A
+    large table is then probed, which shuffles a few hundred keys per task however large it is.
     """
     spark = df.sparkSession
     key_columns = df.select(*keys)
-    # Stored keys take about a byte per row or more, so their size stands in for a row count.
-    if estimated_bytes(key_columns) <= small_group_rows(spark):
-        return None
     total = df.count()
     limit = max(small_group_rows(spark), min(total // shuffle_tasks(spark), ceiling or total))
     if total <= limit:
@@ -88,15 +85,32 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], ceiling: int | None = None
     return HotKeys(key_columns.schema, found) if found else None
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """One ``find_hot_keys``, run on first use, for several steps over these rows or parts of them.
+
+    Steps may group by further keys too, since no group is larger than the one that contains it.
+    """
+
+    df: DataFrame
+    keys: Sequence[str]
+    ceiling: int | None = None
+
+    @cached_property
+    def hot(self) -> HotKeys | None:
+        """The oversized groups, if there are any."""
+        return find_hot_keys(self.df, self.keys, self.ceiling)
+
+
 def by_group_size(
     df: DataFrame,
     keys: Sequence[str],
     ordinary: Transform,
     hot: Transform,
-    ceiling: int | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Apply ``hot`` to the rows of oversized groups and ``ordinary`` to all others."""
-    oversized = find_hot_keys(df, keys, ceiling)
+    oversized = (sizes or GroupSizes(df, keys)).hot
     if oversized is None:
         return ordinary(df)
     return ordinary(oversized.outside(df)).unionByName(hot(oversized.inside(df)))
@@ -108,17 +122,19 @@ def attach(
     keys: Sequence[str],
     how: str = "left",
     size: int | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Join ``lookup``, which has at most one row per key, onto ``rows``.
 
     A lookup whose counted ``size`` is within ``BROADCAST_ROWS`` is broadcast whole. Otherwise rows
     are shuffled, except those of hot keys, to which their one lookup row is broadcast. Adaptive
     execution alone is not enough for them, as it cannot split a join that an aggregate feeds.
+    ``sizes``, if given, must have been measured by ``keys``.
     """
     on = list(keys)
     if size is not None and size <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
-    hot = find_hot_keys(rows, on)
+    hot = (sizes or GroupSizes(rows, on)).hot
     if hot is None:
         return rows.join(lookup, on, how)
     in_place = hot.inside(rows).join(F.broadcast(hot.inside(lookup)), on, how)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmend.operators import baselines
+from panelmend.operators import baselines, calendar
 from panelmend.operators.effects import impute_by_effects
 from panelmend.operators.rows import filter_slice, split_rows
 from panelmend.schema import ESTIMATES, ROW_KEYS, TARGETS, TEST, TRAIN
@@ -74,3 +74,10 @@ def two_way_effects_imputation(spark: SparkSession, data_dir: str, sweeps: int =
     """
     train, test = split_rows(read_panel(spark, data_dir, ["cases"]))
     return impute_by_effects(train, test, sweeps).select("row_id", "predict_case")
+
+
+def fill_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``regular_panel``: one row per series and month, estimated even if nothing was filed."""
+    output = open_output(spark, output_dir, "fill_calendar", data_dir, PANEL_TABLES)
+    panel = read_panel(spark, data_dir, TARGETS)
+    return output.table("regular_panel", lambda: calendar.fill_calendar(panel))

@@ -8,8 +8,8 @@ from panelmend.operators import baselines, evaluation
 from panelmend.operators.coverage import split_counts
 from panelmend.operators.outliers import sigma_outliers
 from panelmend.operators.rows import drop_incomplete, filter_slice, union_all
-from panelmend.operators.statistics import describe_columns
-from panelmend.schema import ESTIMATE_OF, ESTIMATES, ROW_KEYS, SERIES_KEYS, TARGETS, TRAIN
+from panelmend.operators.statistics import describe_columns, sizes_for_medians
+from panelmend.schema import ESTIMATES, ROW_KEYS, SERIES_KEYS, TARGETS, TRAIN
 from panelmend.session import materialize
 from panelmend.sources.outputs import open_output
 from panelmend.sources.tables import read_panel, read_table
@@ -66,11 +66,13 @@ def report_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "lead_carried": baselines.predict_lead_carried,
     }
     on_train = {"adjacent_train": baselines.predict_adjacent_mean}
+    regions = sizes_for_medians(panel, ["region_id"])
+    medians = baselines.predict_group_median(train, train, "region_median", sizes=regions)
     return union_all(
         [
-            score(baselines.predict_group_median(train, train, "region_median"), "region_median"),
-            score(baselines.with_predictions(panel, on_panel), *on_panel),
-            score(baselines.with_predictions(train, on_train), *on_train),
+            score(medians, "region_median"),
+            score(baselines.with_predictions(panel, on_panel, sizes=regions), *on_panel),
+            score(baselines.with_predictions(train, on_train, sizes=regions), *on_train),
         ]
     )
 
@@ -92,6 +94,11 @@ def error_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_gap(filter_slice(read_panel(spark, data_dir, TARGETS), split=TRAIN))
 
 
+def expected_submission_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error to expect of the neighbour mean, given the gaps that the unlabelled rows lie in."""
+    return evaluation.expected_error(read_panel(spark, data_dir, TARGETS))
+
+
 def outlier_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the previous value's MAPE is due to outliers and the closing month."""
     panel = read_panel(spark, data_dir, ["cases"])
@@ -138,5 +145,4 @@ def perturb_actuals(spark: SparkSession, data_dir: str, output_dir: str | None =
 def perturbation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of an estimator of known accuracy, as a yardstick for the other score tables."""
     perturbed = baselines.perturb_actuals(read_table(spark, data_dir, "panel_train"))
-    names = {estimate: f"{target}_perturbed" for target, estimate in ESTIMATE_OF.items()}
-    return evaluation.score_predictors(perturbed.withColumnsRenamed(names), ["perturbed"])
+    return evaluation.score_estimates(perturbed, "perturbed")

@@ -1,7 +1,13 @@
-"""Checking, correcting and publishing submitted estimates, and laying them over the panel."""
+"""Checking, correcting and publishing submitted estimates, and laying them over the panel.
 
-from collections.abc import Sequence
+Where a job takes a ``submission``, that is the name of a table of the data folder, or the path of
+any CSV or Parquet table of estimates.
+"""
+
+import re
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +19,20 @@ from panelmend.operators.statistics import QUARTILES, describe_columns
 from panelmend.schema import CELL_KEYS, CLOSING_MONTH, ESTIMATES, MEASURES, ROW_KEYS, SERIES_KEYS
 from panelmend.session import materialize, run_concurrently
 from panelmend.sources.outputs import open_output
-from panelmend.sources.tables import PANEL_TABLES, read_panel, read_table
+from panelmend.sources.tables import PANEL_TABLES, DataFolder, read_panel, read_table, table_path
 
-SUBMISSIONS = {"draft": "estimates_draft", "final": "estimates_final"}
+FINAL = "estimates_final"
+SUBMISSIONS = {"draft": "estimates_draft", "final": FINAL}
 
 
-def validate_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What keeps the final submission from having one usable estimate per unlabelled row.
+def validate_submission(spark: SparkSession, data_dir: str, submission: str = FINAL) -> DataFrame:
+    """What keeps a submission from having one usable estimate per unlabelled row.
 
     An id may be ``missing``, ``unknown`` or ``repeated``, or have an estimate that is
     ``not_finite`` or, for cases, ``below_floor``. A sound submission gives no rows.
     """
     test = read_table(spark, data_dir, "panel_test")
-    return estimates.validate_submission(test, read_table(spark, data_dir, "estimates_final"))
+    return estimates.validate_submission(test, _read_submission(spark, data_dir, submission))
 
 
 def submission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,38 +94,90 @@ def publish_submission(
     return open_output(spark, output_dir, "publish_submission", data_dir, inputs).submission(merge)
 
 
-def complete_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``completed_panel``: actual targets where known, the final estimates elsewhere.
+def complete_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, submission: str = FINAL
+) -> DataFrame:
+    """Write ``completed_panel``: actual targets where known, the submitted estimates elsewhere.
 
     Only unlabelled rows take estimates. An id that was submitted more than once takes their mean.
     """
+    inputs = _with_submission(spark, data_dir, submission)
+    output = open_output(spark, output_dir, "complete_panel", inputs, [*PANEL_TABLES, FINAL])
+    return output.table("completed_panel", lambda: _completed_panel(spark, inputs))
 
-    def build() -> DataFrame:
-        panel = read_panel(spark, data_dir, MEASURES)
-        rows = estimates.overlay_predictions(panel, read_table(spark, data_dir, "estimates_final"))
-        return rows.select(*ROW_KEYS, "period", *SERIES_KEYS, *MEASURES, "imputed")
-
-    inputs = [*PANEL_TABLES, "estimates_final"]
-    output = open_output(spark, output_dir, "complete_panel", data_dir, inputs)
-    return output.table("completed_panel", build)
 
-
-def completed_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def completed_period_totals(
+    spark: SparkSession, data_dir: str, submission: str = FINAL
+) -> DataFrame:
     """Monthly cases and spending per tier once the gaps are filled, and the estimated share."""
-    submission = read_table(spark, data_dir, "estimates_final")
-    return estimates.completed_period_totals(read_panel(spark, data_dir), submission)
+    submitted = _read_submission(spark, data_dir, submission)
+    return estimates.completed_period_totals(read_panel(spark, data_dir), submitted)
 
 
 def region_profile(
-    spark: SparkSession, data_dir: str, regions: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    regions: Sequence[int] | None = None,
+    submission: str = FINAL,
 ) -> DataFrame:
     """Members and cases over time, before and after estimates, for all or for chosen regions."""
     panel = read_panel(spark, data_dir, MEASURES)
     if regions is not None:
         panel = filter_slice(panel, region_id=regions)
-    return estimates.region_profile(panel, read_table(spark, data_dir, "estimates_final"))
+    return estimates.region_profile(panel, _read_submission(spark, data_dir, submission))
+
+
+def review_submissions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    submissions: Mapping[str, str] = SUBMISSIONS,
+) -> DataFrame:
+    """Review each named submission in full, sound or not, and sum them up in ``verdicts``.
+
+    ``reviews/<name>`` gets its ``problems``, ``completed_panel``, ``monthly_totals`` and
+    ``region_profiles``. No review depends on another.
+    """
+    if not submissions or not all(re.fullmatch(r"[^\W_][\w .-]*", name) for name in submissions):
+        raise ValueError("name at least one submission, each with a name that suits a folder")
+    inputs = {name: _with_submission(spark, data_dir, path) for name, path in submissions.items()}
+    versions = {name: table_path(spark, own, FINAL).fingerprint() for name, own in inputs.items()}
+    job = "review_submissions"
+    output = open_output(spark, output_dir, job, data_dir, PANEL_TABLES, submissions=versions)
+    steps = {
+        "problems": validate_submission,
+        "completed_panel": _completed_panel,
+        "monthly_totals": completed_period_totals,
+        "region_profiles": region_profile,
+    }
+
+    def review(name: str) -> DataFrame:
+        tables = {
+            table: output.table(f"reviews/{name}/{table}", partial(step, spark, inputs[name]))
+            for table, step in steps.items()
+        }
+        return estimates.verdict(**tables).select(F.lit(name).alias("submission"), "*")
+
+    return output.report("verdicts", lambda: union_all(run_concurrently(spark, review, inputs)))
+
+
+def _with_submission(spark: SparkSession, data_dir: str, submission: str) -> DataFolder:
+    """The data folder with ``submission`` in the place of its final estimates."""
+    is_table = submission in SUBMISSIONS.values()
+    path = table_path(spark, data_dir, submission) if is_table else submission
+    return DataFolder(data_dir, **{FINAL: str(path)})
+
+
+def _read_submission(spark: SparkSession, data_dir: str, submission: str) -> DataFrame:
+    return read_table(spark, _with_submission(spark, data_dir, submission), FINAL)
+
+
+def _completed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = read_panel(spark, data_dir, MEASURES)
+    rows = estimates.overlay_predictions(panel, read_table(spark, data_dir, FINAL))
+    return rows.select(*ROW_KEYS, "period", *SERIES_KEYS, *MEASURES, "imputed")
 
 
 def _final_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     test = read_table(spark, data_dir, "panel_test").select("row_id", *CELL_KEYS)
-    return estimates.with_submitted(test, read_table(spark, data_dir, "estimates_final"))
+    return estimates.with_submitted(test, read_table(spark, data_dir, FINAL))

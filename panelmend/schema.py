@@ -21,6 +21,9 @@ from pyspark.sql.types import (
 TRAIN = "Train"
 TEST = "Test"
 
+# Rows that are filed after a model was fitted, and are estimated as if they were unlabelled.
+LATE = "Late"
+
 # The facility classes that a row counts, in the order of the table's columns.
 FACILITY_CLASSES = tuple(
     "a b c cb d ds gd hd i1 i2 i3 i4 kb kc kg ki kj kk kl km ko kp kt ku s sa sb sc sd".split()
@@ -40,6 +43,7 @@ REGION_MONTH_KEYS = ("region_id", "period")
 
 TARGETS = ("cases", "unit_cost")
 MEASURES = ("members", *TARGETS)
+COUNTS = ("members", *FACILITIES, "cases")
 ESTIMATE_OF = {"cases": "predict_case", "unit_cost": "predict_unit_cost"}
 ESTIMATES = tuple(ESTIMATE_OF.values())
 

@@ -4,10 +4,11 @@ These readers stop at the first bad record. Files that may hold bad lines go thr
 and ``operators.intake`` instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from panelmend.functions.parsing import parse_count, unless_null_token
 from panelmend.operators.ordering import number_rows
 from panelmend.operators.rows import finite_only, require_columns, sort_rows, tag_split
 from panelmend.schema import ESTIMATE_SCHEMA, FACILITY_CLASSES, LINE_SCHEMA, TEST, TRAIN_SCHEMA
@@ -26,13 +27,17 @@ _STRICT = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "nullValu
 
 
 def read_panel_csv(spark: SparkSession, path: str, schema: StructType = TRAIN_SCHEMA) -> DataFrame:
-    """Read headed CSV, finding the columns of ``schema`` by name or by their export header."""
+    """Read headed CSV, finding the columns of ``schema`` by name or by their export header.
+
+    Empty, ``NA`` and ``NaN`` fields are null, and integers may be written as whole decimals. Any
+    other field that does not fit its column is an error that names the column.
+    """
     headers = spark.read.csv(path, header=True).columns
     names = [EXPORT_HEADERS.get(header, header) for header in headers]
     require_columns(names, schema.names, path)
-    types = [schema[name].dataType if name in schema.names else StringType() for name in names]
-    as_filed = StructType(list(map(StructField, headers, types)))
-    return finite_only(spark.read.csv(path, as_filed, **_STRICT).toDF(*names).select(*schema.names))
+    as_text = StructType([StructField(header, StringType()) for header in headers])
+    fields = spark.read.csv(path, as_text, **_STRICT).toDF(*names)
+    return finite_only(fields.select(*(_typed(field, path) for field in schema)))
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -46,14 +51,25 @@ def write_predictions_csv(estimates: DataFrame, path: str) -> None:
     ordered.write.csv(path, header=True)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files as ``(file_name, line_no, raw_line)``; a large file is read by many tasks."""
+    # Spark reports names as they stand in a URI, where a plus sign is not a space.
+    file_name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path"),
-        F.col("_metadata.file_name"),
+        file_name.alias("file_name"),
         F.col("_metadata.file_block_start"),
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("raw_line"),
     )
     numbered = number_rows(lines, ["file_path"], ["file_block_start", "place_in_block"], "line_no")
     return numbered.select(*LINE_SCHEMA.names)
+
+
+def _typed(field: StructField, path: str) -> Column:
+    text = unless_null_token(F.trim(field.name))
+    is_integer = isinstance(field.dataType, IntegralType)
+    value = (parse_count(text) if is_integer else text).try_cast(field.dataType)
+    problem = f"{path}: {field.name} must be of type {field.dataType.simpleString()}, but holds "
+    refusal = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(problem), text)))
+    return F.coalesce(value, refusal).alias(field.name)

@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 
 RUN_RECORD = "_run.json"
 
+OUTPUT_ROOT_SETTING = "spark.panelmend.outputRoot"
+
 
 def publish(target: SharedPath, write: Callable[[SharedPath], None]) -> None:
     """Have ``write`` fill a staging path, then rename that to ``target``, unless it exists."""
@@ -77,11 +79,16 @@ def open_output(
     inputs: Sequence[str],
     **settings,
 ) -> OutputFolder:
-    """Start or resume ``job`` in ``output_dir``, or else start it in a new shared folder.
+    """Start or resume ``job`` in ``output_dir``, or else start it in a new folder.
 
-    ``inputs`` names the tables of ``data_dir`` that must be unchanged for the job to resume.
+    That folder lies under ``spark.panelmend.outputRoot``. Where that is unset too, the results count
+    as temporary and lie beside the checkpoints. ``inputs`` names the tables of ``data_dir`` that
+    must be unchanged for the job to resume.
     """
-    root = SharedPath(spark, output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
+    if not output_dir:
+        parent = spark.conf.get(OUTPUT_ROOT_SETTING, None) or shared_folder(spark)
+        output_dir = f"{parent}/{job}-{uuid.uuid4().hex}"
+    root = SharedPath(spark, output_dir)
     versions = {name: table_path(spark, data_dir, name).fingerprint() for name in inputs}
     as_stored = json.loads(json.dumps(settings, default=str))
     run = {"job": job, "inputs": versions, "settings": as_stored}

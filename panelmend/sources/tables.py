@@ -1,10 +1,12 @@
 """The input tables of a data folder, read with their declared schemas.
 
 A table ``name`` is ``name.parquet`` or, failing that, a headed ``name.csv``; either may be one file
-or a folder of parts. NaN and infinite numbers become null on the way in, so that null is the only
-kind of missing value that operators meet.
+or a folder of parts. A ``DataFolder`` can name any other path for it. NaN and infinite numbers
+become null on the way in, so that null is the only kind of missing value that operators meet.
 """
 
+import posixpath
+import re
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
@@ -35,12 +37,31 @@ TABLES = {
 PANEL_TABLES = ("panel_train", "panel_test")
 
 _FORMATS = ("parquet", "csv")
+_CSV_PATH = re.compile(r"\.csv(\.\w+)?/?$", re.IGNORECASE)
+
+
+class DataFolder(str):
+    """The path of a data folder, some of whose tables lie under other names or elsewhere.
+
+    Every job takes one as its ``data_dir``: ``DataFolder("in", panel_train="exports/june.csv")``.
+    A path that ends in ``.csv``, compressed or not, is read as CSV, and any other as Parquet.
+    """
+
+    paths: dict[str, str]
+
+    def __new__(cls, folder: str, **paths: str):
+        if unknown := [name for name in paths if name not in TABLES]:
+            raise ValueError(f"there is no table {unknown[0]}; tables: {', '.join(TABLES)}")
+        self = super().__new__(cls, folder)
+        self.paths = _named_paths(folder) | paths
+        return self
 
 
 def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the ``TABLES`` that ``data_dir`` has; it is an error if there is none."""
     stored = SharedPath(spark, data_dir).child_names()
-    names = [name for name in TABLES if any(f"{name}.{kind}" in stored for kind in _FORMATS)]
+    found = {name for name in TABLES for kind in _FORMATS if f"{name}.{kind}" in stored}
+    names = [name for name in TABLES if name in found or name in _named_paths(data_dir)]
     if not names:
         raise FileNotFoundError(f"{data_dir} holds none of the tables {', '.join(TABLES)}")
     return names
@@ -50,6 +71,10 @@ def table_path(
     spark: SparkSession, data_dir: str, name: str, formats: Sequence[str] = _FORMATS
 ) -> SharedPath:
     """Where ``data_dir`` keeps the table ``name``."""
+    if named := _named_paths(data_dir).get(name):
+        if not SharedPath(spark, named).exists():
+            raise FileNotFoundError(f"{named}, which was named as {name}, does not exist")
+        return SharedPath(spark, named)
     for extension in formats:
         path = SharedPath(spark, f"{data_dir}/{name}.{extension}")
         if path.exists():
@@ -62,7 +87,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = TABLES[name]
     location = table_path(spark, data_dir, name)
     path = str(location)
-    if path.endswith(".csv"):
+    if _CSV_PATH.search(path):
         return read_panel_csv(spark, path, schema)
     require_columns(_stored_columns(spark, path, location.modified()), schema.names, path)
     return finite_only(spark.read.schema(schema).parquet(path))
@@ -83,10 +108,15 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream needs a folder or a pattern, so a lone file is named by a pattern.
-    source = f"{data_dir}/{{{name}}}.parquet" if path.is_file() else str(path)
+    folder, file = posixpath.split(str(path))
+    source = posixpath.join(folder, f"{{{file}}}") if path.is_file() else str(path)
     return finite_only(reader.parquet(source))
 
 
+def _named_paths(data_dir: str) -> dict[str, str]:
+    return data_dir.paths if isinstance(data_dir, DataFolder) else {}
+
+
 @lru_cache(maxsize=64)
 def _stored_columns(spark: SparkSession, path: str, modified: int) -> list[str]:
     """Reading a footer takes a Spark job, so it is done once for each time a table is modified."""

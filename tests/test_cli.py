@@ -9,6 +9,7 @@ import pytest
 
 from panelmend import cli
 from panelmend.models.spec import CASE_MODEL
+from panelmend.plans.selection import Candidate
 from panelmend.session import shared_folder
 
 
@@ -24,6 +25,14 @@ def test_settings_are_parsed_by_their_look():
     assert model == {"spec": replace(CASE_MODEL, rounds=3, log_target=True)}
 
 
+def test_lists_of_models_are_built_from_json():
+    variants = cli.parse_settings(cli.JOBS["compare_model_configs"], ['variants=[{"rounds": 9}, {}]'])
+    assert variants == {"variants": (replace(CASE_MODEL, rounds=9), CASE_MODEL)}
+    text = 'candidates=[{"target": "unit_cost", "name": "mine", "model": {"features": ["tier"]}}]'
+    mine = Candidate("unit_cost", "mine", replace(CASE_MODEL, features=("tier",)))
+    assert cli.parse_settings(cli.JOBS["select_and_ship"], [text]) == {"candidates": (mine,)}
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
@@ -33,6 +42,8 @@ def test_settings_are_parsed_by_their_look():
         (["split_grid", "in", "out", "tier=forty"], "'forty' is not a number"),
         (["impute_panel", "in", "out", "spec.feature_share=2"], "at most 1"),
         (["score_panel", "in", "out"], "needs a value for model_dir"),
+        (["compare_model_configs", "in", "out", 'variants=[{"depth": 3}]'], "takes the fields"),
+        (["split_grid", "in", "out", "--table", "train=x.csv"], "there is no table train"),
     ],
 )
 def test_mistakes_are_explained_before_spark_starts(capsys, arguments, message):
@@ -43,7 +54,8 @@ def test_mistakes_are_explained_before_spark_starts(capsys, arguments, message):
 
 def test_a_job_without_outputs_of_its_own_is_stored(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["region_profile", odd_dir, str(tmp_path), "regions=[2,10]"])
+    named = f"estimates_final={odd_dir}/estimates_draft.parquet"
+    cli.main(["region_profile", odd_dir, str(tmp_path), "--table", named, "regions=[2,10]"])
     assert set(pq.read_table(tmp_path / "result")["region_id"].to_pylist()) == {2, 10}
 
 

@@ -2,14 +2,20 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from panelmend.models.spec import CASE_MODEL
+from panelmend.operators import skew
 from panelmend.operators.lookups import next_observed
 from panelmend.operators.series import look_around
-from panelmend.operators.skew import BROADCAST_ROWS, attach
-from panelmend.plans import checks, features, imputation, profiling, scoring
+from panelmend.operators.skew import BROADCAST_ROWS, attach, find_hot_keys, small_group_rows
+from panelmend.plans import checks, features, imputation, production, profiling, scoring
+from panelmend.session import estimated_bytes
+from panelmend.sources import outputs
 from panelmend.sources.tables import read_panel
 from tests.support import records
 
@@ -51,6 +57,37 @@ def test_a_hot_series_is_spread_over_all_tasks(spark, odd_dir):
     assert max(Counter(row["task"] for row in hot).values()) < len(hot) / 6
 
 
+def test_a_hot_series_is_found_however_well_it_compresses(spark, tmp_path):
+    one_series = spark.range(3_000_000).select(F.lit(1).alias("region_id"), F.lit(30).alias("tier"))
+    one_series.write.parquet(str(tmp_path / "panel"))
+    stored = spark.read.parquet(str(tmp_path / "panel"))
+    assert estimated_bytes(stored) < small_group_rows(spark)
+    assert find_hot_keys(stored, stored.columns).values == [(1, 30)]
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_report_of_several_steps_measures_the_panel_once(spark, odd_dir, plan_of):
+    with mock.patch.object(skew, "find_hot_keys", wraps=find_hot_keys) as probe:
+        plan = plan_of(scoring.report_baseline_scores(spark, odd_dir))
+    assert sum("row_id" in call.args[0].columns for call in probe.call_args_list) == 1
+    assert nodes(plan).count("Exchange") <= 14
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_both_estimates_and_later_scoring_take_one_feature_pass(spark, odd_dir, tmp_path, plan_of):
+    write = mock.patch.object(outputs, "write_predictions_csv", wraps=outputs.write_predictions_csv)
+    with write as written:
+        production.impute_panel(spark, odd_dir, str(tmp_path), replace(CASE_MODEL, rounds=1))
+    submitted = plan_of(written.call_args.args[0])
+    assert "Window" not in nodes(submitted)
+    assert not re.search(r"keys \[\d+\]: \[row_id", submitted)
+
+    with mock.patch.object(skew, "BROADCAST_ROWS", 14):
+        scored = nodes(plan_of(production.score_panel(spark, odd_dir, f"{tmp_path}/case_model")))
+    assert "Window" not in scored
+    assert scored.count("Exchange") <= 6
+
+
 def test_a_drilldown_is_filtered_at_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(profiling.series_drilldown(spark, sample_dir, region_id=7, tier=40))
     for pushed in ("EqualTo(region_id,7)", "EqualTo(tier,40)", "LessThan(period,2021-06-01)"):
