@@ -1,4 +1,4 @@
 """Operators that turn a text corpus into training data for language models.
 
-Nothing else in the library depends on this package. ``jobs`` applies the operators to a data folder.
+Nothing else in the library depends on this package. ``jobs`` applies it to a data folder.
 """

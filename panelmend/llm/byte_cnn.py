@@ -80,7 +80,7 @@ class ByteCnn(NamedTuple):
         return network
 
     def classify(self, texts: pa.Array) -> np.ndarray:
-        """Per text and class, the mean probability over all its windows, weighted by their bytes."""
+        """Per text and class, the mean probability over all its windows, weighted by size."""
         data, offsets = byte_view(texts)
         sizes = np.diff(offsets)
         all_rows, places = enumerate_runs(-(-sizes // WINDOW_BYTES))
@@ -90,7 +90,8 @@ class ByteCnn(NamedTuple):
             starts = offsets[rows] + WINDOW_BYTES * places[at : at + _WINDOWS_AT_ONCE]
             stops = offsets[rows + 1]
             _, probabilities = self._head(self._strongest(_windows(data, starts, stops)))
-            np.add.at(totals, rows, probabilities * (stops - starts).clip(max=WINDOW_BYTES)[:, None])
+            sizes_seen = (stops - starts).clip(max=WINDOW_BYTES)
+            np.add.at(totals, rows, probabilities * sizes_seen[:, None])
         return totals / sizes.clip(min=1)[:, None]
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> "ByteCnn":

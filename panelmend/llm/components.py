@@ -1,8 +1,8 @@
 """Connected components of a graph of any size, by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is an aggregate
-that combines before the shuffle and a join that adaptive execution can split, so a node may have any
-number of links. The number of steps grows with the logarithm of a component's size.
+that combines before the shuffle and a join that adaptive execution can split, so a node may have
+any number of links. The number of steps grows with the logarithm of a component's size.
 """
 
 from pyspark.sql import DataFrame

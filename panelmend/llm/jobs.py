@@ -22,7 +22,7 @@ QUERY_ID_STEP = 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The Parquet table ``name``, spread over the cluster if it is too small to have many splits."""
+    """The Parquet table ``name``, spread over the cluster if it is one small file."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return spread_thin_input(table) if len(table.inputFiles()) == 1 else table
 

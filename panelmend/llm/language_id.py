@@ -31,7 +31,7 @@ _HASH_RANGE = 1 << 52
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages`` that were learned, in code point order, and the network if there are any."""
+    """The learned ``languages`` in code point order, and the network if there are any."""
 
     languages: tuple[str, ...]
     network: ByteCnn | None
@@ -99,11 +99,13 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, in place of any columns of those names.
 
-    Only ``text`` is read, whole at any length, so repeated rows get equal results and nulls in other
-    columns change nothing. No rows give no rows. ``LanguageModel.predict`` has the other cases.
+    Only ``text`` is read, whole at any length, so repeated rows get equal results and nulls in
+    other columns change nothing. No rows give no rows. ``LanguageModel.predict`` has the other
+    cases.
     """
     predicted = docs.withColumn("lang_pred", model.predict(F.col("text")))
-    return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
+    fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}
+    return predicted.withColumns(fields)
 
 
 def keep_identified(

@@ -1,9 +1,9 @@
 """Finding license names and notices in documents by diagonal voting, in Spark SQL alone.
 
 The hash of every run of a few words is joined to the places where the templates have the same run.
-Each hit votes for a diagonal: its place in the document less its place in the template. Inserted and
-deleted words move a notice's hits to neighbouring diagonals, so those are merged. A span is then
-verified by how many of the template's words it holds, literally and in order.
+Each hit votes for a diagonal: its place in the document less its place in the template. Inserted
+and deleted words move a notice's hits to neighbouring diagonals, so those are merged. A span is
+then verified by how many of the template's words it holds, literally and in order.
 
 The templates are broadcast, so only hits are shuffled, never texts.
 """
@@ -135,7 +135,8 @@ def _hits(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
         (F.col("width") <= n) | (F.col("gram")[str(n)] == F.col("template_gram")[str(n)])
         for n in range(GRAM_WORDS)
     )
-    return grams.join(F.broadcast(known), ["width", "hash"]).where(reduce(operator.and_, same_words))
+    same_hash = grams.join(F.broadcast(known), ["width", "hash"])
+    return same_hash.where(reduce(operator.and_, same_words))
 
 
 def _words() -> Column:
@@ -144,7 +145,7 @@ def _words() -> Column:
 
 
 def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Replace ``text`` by a row for each ``place`` and ``width``, with its ``gram`` and ``hash``."""
+    """Replace ``text`` by a row per ``place`` and ``width``, with its ``gram`` and ``hash``."""
     others = [name for name in texts.columns if name != "text"]
     shifted = (F.slice("words", n + 1, F.size("words")).alias(str(n)) for n in range(GRAM_WORDS))
     grams = texts.select(*others, _words().alias("words")).select(

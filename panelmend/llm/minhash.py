@@ -5,8 +5,9 @@ shingles. Texts that agree in a whole band of their signatures share a bucket, a
 bucket are linked if the Jaccard similarity of their actual shingles reaches the threshold.
 
 A bucket is never expanded into all its pairs. Copies collapse first. Each text is then checked
-against its bucket's most central one, which settles a group of near copies of any size. What remains
-are pairs from different groups, and of those only the ones that an exact bound cannot rule out.
+against its bucket's most central one, which settles a group of near copies of any size. What
+remains are pairs from different groups, and of those only the ones that an exact bound cannot rule
+out.
 """
 
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ _SHINGLES_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class MinHash:
-    """How signatures are made. By default, texts that are 0.8 alike share a band 99.995% of the time.
+    """How signatures are made. By default, 99.995% of pairs that are 0.8 alike share a band.
 
     Attributes:
         shingle_words: the words in a shingle; ``shingle_hashes`` says what a word is.
@@ -75,7 +76,7 @@ class MinHash:
         return map_column(self._shingle_sets, "array<bigint>", text)
 
     def _signatures(self, texts: pa.Array) -> pa.Array:
-        """Multiply-add-shift hashing: the high half of ``a * x + b`` in 64 bits, for 32-bit ``x``."""
+        """Multiply-add-shift hashing: the high half of the 64-bit ``a * x + b``; x has 32 bits."""
         n_values = self.bands * self.band_values
         factors, addends = np.random.PCG64(self.seed).random_raw((2, n_values, 1))
         least = np.full((len(texts), n_values), np.iinfo(np.uint64).max, np.uint64)

@@ -42,7 +42,7 @@ class Mix:
     schedule: DataFrame
 
     def report(self) -> DataFrame:
-        """One row per input row, with the ``epochs`` in which it is taken and the words ``taken``."""
+        """One row per input row, with its number of ``epochs`` and the words ``taken``."""
         epochs = self.schedule.groupBy("key", "queue").agg(F.count("*").alias("epochs"))
         entries = self.entries.join(epochs, ["key", "queue"], "left").fillna({"epochs": 0})
         rows = entries.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))

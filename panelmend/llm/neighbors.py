@@ -90,7 +90,8 @@ def top_k(
 
     tiles = in_tiles(asked, "query", "candidate").cogroup(in_tiles(offered, "candidate", "query"))
     best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
-    ranked = tiles.applyInArrow(solve, _HIT_SCHEMA).withColumn("rank", F.row_number().over(best_first))
+    hits = tiles.applyInArrow(solve, _HIT_SCHEMA)
+    ranked = hits.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -134,7 +135,7 @@ def route(
             F.explode("groups").alias("group"), "cell", "vec_id", "vector"
         ),
         literal_table(
-            queries.sparkSession, pairs, "group int, cell int, n_queries bigint, n_candidates bigint"
+            queries.sparkSession, pairs, "group int, cell int, n_queries long, n_candidates long"
         ),
     )
 
@@ -202,7 +203,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
     """``size`` rows, drawn by hashing. They are thinned first, so that few leave each task."""
     draw = F.xxhash64("vec_id", "vector")
-    thinned = rows.where(draw % max(1, n_rows // (4 * size)) == 0).orderBy(draw).limit(size).toArrow()
+    is_drawn = draw % max(1, n_rows // (4 * size)) == 0
+    thinned = rows.where(is_drawn).orderBy(draw).limit(size).toArrow()
     return thinned if thinned.num_rows else rows.limit(size).toArrow()
 
 

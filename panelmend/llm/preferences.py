@@ -48,8 +48,9 @@ def format_preferences(
 
     The result has ``conv_id``; the texts ``prompt``, ``chosen`` and ``rejected``; the number of
     turns in each; and ``chosen_mask`` and ``rejected_mask``, the ``start`` and ``stop`` of each
-    trained span in characters of its completion. ``section`` is 0, and counts on in the further rows
-    of a conversation with more than ``turns_per_row`` turns; their texts concatenate in its order.
+    trained span in characters of its completion. ``section`` is 0, and counts on in the further
+    rows of a conversation with more than ``turns_per_row`` turns; their texts concatenate in its
+    order.
 
     Turns are compared by role and text at the same place in their order, whatever their numbers.
     That order is by ``turn``, null last, with ties by role and text. A repeated row counts once. A

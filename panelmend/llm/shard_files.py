@@ -1,8 +1,8 @@
 """The binary format of training shards, and a reader for training loops that needs no Spark.
 
-A folder holds ``manifest.json`` and files ``shard-000000.bin`` onwards. These are bare little-endian
-token ids, one sequence per fixed stride, in training order. Slot ``n`` of that order is therefore at
-a known place in a known file, and reading can resume there without an index.
+A folder holds ``manifest.json`` and files ``shard-000000.bin`` onwards. These are bare
+little-endian token ids, one sequence per fixed stride, in training order. Slot ``n`` of that order
+is therefore at a known place in a known file, and reading can resume there without an index.
 """
 
 import json

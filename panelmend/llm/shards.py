@@ -99,7 +99,7 @@ def write_shards(
         manifest = replace(manifest, n_tokens=int(block_starts[-1]), content=content)
         publish(folder / MANIFEST, lambda staging: staging.write_json(asdict(manifest)))
         if (folder / MANIFEST).read_json() != asdict(manifest):
-            raise FileExistsError(f"{folder} holds other documents or settings; choose a new folder")
+            raise FileExistsError(f"{folder} holds other documents or settings; choose a new one")
 
         def write_part(shards: Sequence[int], staging: SharedPath) -> None:
             index = _write_range(stream, block_starts, manifest, folder.uri(), shards)
@@ -161,7 +161,7 @@ def _encode_block(vocabulary: Broadcast, manifest: Manifest, batches: Batches) -
 
 
 def _measure_blocks(stream: DataFrame) -> tuple[np.ndarray, int]:
-    """Where each block starts in the stream, and a digest of it all; one row per task is fetched."""
+    """Where each block starts in the stream, and a digest of it all, from one row per task."""
     totals = F.sum("size").alias("size"), F.sum(F.col("digest").cast("decimal(38)")).alias("digest")
     blocks = stream.groupBy("block").agg(*totals).collect()
     sizes = np.zeros(max((row.block for row in blocks), default=0) + 1, np.int64)

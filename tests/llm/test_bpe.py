@@ -62,7 +62,7 @@ def test_a_rank_file_must_cover_all_bytes(tmp_path):
 
 
 def test_odd_rows_round_trip(spark, vocabulary, public_encoder):
-    rows = [(1, None), (None, ""), (2, "<|endoftext|>"), (2, "<|endoftext|>"), (3, prose(0, 200_000))]
+    rows = [(1, None), (None, ""), *[(2, "<|endoftext|>")] * 2, (3, prose(0, 200_000))]
     docs = with_clashing_columns(documents(spark, rows))
     with_ids = docs.select("text", bpe.encode("text", vocabulary).alias("ids"))
     results = with_ids.select("*", bpe.decode("ids", vocabulary)).collect()

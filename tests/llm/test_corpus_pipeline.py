@@ -10,8 +10,11 @@ PASSAGE = prose(900, 60)
 CLEAN = [(n, prose(n, 80 + n, lang), lang, f"s{n % 2}") for n, lang in enumerate([*SYLLABLES] * 8)]
 CLEAN += [(None, prose(50, 90), None, None), (30, prose(51, 40_000), "ka", "s0")]
 UNREADABLE = [(100, None, "ka", "s0"), (101, "", None, None), (102, "1234 ---", "ka", "s1")]
-COPIES = [CLEAN[0], (200, CLEAN[1][1], "ör", "s0"), (201, CLEAN[3][1].replace(" ", "  ", 3), "ka", "s1")]
-QUOTING = [(300, f"{prose(60, 70)}<{PASSAGE}>", "ka", "s0"), (301, f"[{PASSAGE}]{prose(61, 70)}", "ka", "s1")]
+COPIES = [CLEAN[0], (200, *CLEAN[1][1:]), (201, CLEAN[3][1].replace(" ", "  ", 3), "ka", "s1")]
+QUOTING = [
+    (300, f"{prose(60, 70)}<{PASSAGE}>", "ka", "s0"),
+    (301, f"[{PASSAGE}]{prose(61, 70)}", "ka", "s1"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +24,7 @@ def run(spark, tmp_path_factory):
     docs = with_clashing_columns(documents(spark, CLEAN + UNREADABLE + COPIES + QUOTING))
     corpus_pipeline.run(spark, as_data_dir(folder, documents=docs), str(folder / "out"))
     names = (name for name, _ in corpus_pipeline.STAGES)
-    return {"input": docs} | {name: spark.read.parquet(str(folder / "out" / name)) for name in names}
+    return {"input": docs} | {name: spark.read.parquet(f"{folder}/out/{name}") for name in names}
 
 
 def rows_of(stage) -> Counter:
@@ -47,7 +50,8 @@ def test_the_mix_repeats_whole_documents(run):
 
 def test_every_mixed_row_is_encoded(run, public_encoder):
     encoded = run["bpe_encoding"].collect()
-    expected = [(r.doc_id, *public_encoder.encode_ordinary(r.text)) for r in run["mix_sources"].collect()]
+    mixed = run["mix_sources"].collect()
+    expected = [(row.doc_id, *public_encoder.encode_ordinary(row.text)) for row in mixed]
     assert Counter((row.doc_id, *row.token_ids) for row in encoded) == Counter(expected)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in encoded)
 

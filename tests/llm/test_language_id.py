@@ -28,7 +28,8 @@ def model(spark):
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     network = byte_cnn.ByteCnn.untrained(3, random)
-    windows, labels = random.integers(257, size=(4, byte_cnn.WINDOW_BYTES + 6)), np.array([0, 1, 2, 1])
+    windows = random.integers(257, size=(4, byte_cnn.WINDOW_BYTES + max(byte_cnn.FILTER_WIDTHS)))
+    labels = np.array([0, 1, 2, 1])
 
     def loss(name: str, change: np.ndarray) -> float:
         moved = network._replace(**{name: (getattr(network, name) + change).astype(np.float32)})
@@ -83,6 +84,7 @@ def test_the_job_learns_nothing_from_held_out_labels(spark, tmp_path):
 
 def test_held_out_accuracy(spark, larger_sample_dir):
     docs = jobs.read_corpus_table(spark, larger_sample_dir)
-    held_out = jobs.identify_languages(spark, larger_sample_dir).where("held_out").join(docs, "doc_id")
+    predicted = jobs.identify_languages(spark, larger_sample_dir)
+    held_out = predicted.where("held_out").join(docs, "doc_id")
     hits = [row.lang == row.lang_pred for row in held_out.collect()]
     assert len(hits) > 200 and np.mean(hits) > 0.97

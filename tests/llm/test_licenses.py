@@ -26,7 +26,8 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_base_phrases_match_brute_force_on_odd_rows(spark):
-    texts = [None, "", "MIT", "mit license", "MIT_License;mit\nlicense mit mit license", "mit, a license"]
+    texts = [None, "", "MIT", "mit license", "mit, a license"]
+    texts += ["MIT_License;mit\nlicense mit mit license"]
     texts += ["admit license", "mit licensed", "mit\xa0license", "MİT license", "general public"]
     texts += [f"Apache-License {prose(0, 100_000)} GNU General  Public License"]
     rows = [*enumerate(texts), (3, "mit license"), (3, "no name"), (None, "the apache license")]
@@ -45,7 +46,7 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
         "scattered": [*words[:20], *["x"] * 30, *words[20:]],
         "swapped": [w for n in range(0, 40, 8) for w in words[n + 4 : n + 8] + words[n : n + 4]],
     }
-    rows = [(n, " ".join(["before", *version, "after"])) for n, version in enumerate(versions.values())]
+    rows = enumerate(" ".join(["before", *version, "after"]) for version in versions.values())
     spans = license_spans(documents(spark, rows), [Template("own", " ".join(words))])
     assert sorted(spans.select("key.doc_id", "start", "stop", "score").collect()) == [
         (0, 1, 41, 1.0),

@@ -26,7 +26,8 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     pairs += [(long, long[: len(long) // 2])]
     table = literal_table(spark, pairs, "one string, other string")
     signed = table.select("*", *map(DEFAULT_MINHASH.signature, table.columns)).toDF(*"abxy")
-    for one, other, likeness in signed.select("a", "b", DEFAULT_MINHASH.likeness("x", "y")).collect():
+    compared = signed.select("a", "b", DEFAULT_MINHASH.likeness("x", "y"))
+    for one, other, likeness in compared.collect():
         exact = jaccard(set(shingles(one, 5)), set(shingles(other, 5)))
         assert likeness == pytest.approx(exact, abs=0 if exact in (0, 1) else 0.15)
 
@@ -50,4 +51,5 @@ def test_no_rows(spark):
 
 def test_the_job_matches_brute_force(spark, sample_dir):
     rows = jobs.read_corpus_table(spark, sample_dir).select("doc_id", "text").collect()
-    assert Counter(map(tuple, jobs.minhash_groups(spark, sample_dir).collect())) == brute_force(rows)
+    groups = jobs.minhash_groups(spark, sample_dir)
+    assert Counter(map(tuple, groups.collect())) == brute_force(rows)

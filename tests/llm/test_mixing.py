@@ -32,7 +32,7 @@ def targets_by_resharing(sizes: dict) -> dict:
 
 
 def assert_meets_targets(report: list, rows: list) -> None:
-    assert Counter((r.doc_id, r.size) for r in report) == Counter((r[0], size_of(r[1])) for r in rows)
+    assert Counter(row[:2] for row in report) == Counter((row[0], size_of(row[1])) for row in rows)
     by_source = defaultdict(list)
     for row in report:
         by_source[row.source].append(row)
@@ -40,7 +40,7 @@ def assert_meets_targets(report: list, rows: list) -> None:
     longest = max(row.size for row in report)
     for source, target in targets_by_resharing(sizes).items():
         own = by_source[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in own)
         assert abs(sum(row.taken for row in own) - target) <= 2 * longest
         epochs = {row.taken / row.size for row in own if row.size}
         assert epochs <= {0, 1} or epochs <= {1, 2}
@@ -76,14 +76,16 @@ def test_rows_are_repeated_as_reported_and_reruns_agree(spark, docs, mix):
     reordered = documents(spark, ROWS[::-1]).repartition(7)
     report = plan_mix(reordered, cyclic_weights(reordered)).report().collect()
     mixed = mix.apply(docs, position="training_order")
-    assert mixed.columns == [*docs.columns, "training_order"] and mix.apply(docs).columns == docs.columns
+    assert mixed.columns == [*docs.columns, "training_order"]
+    assert mix.apply(docs).columns == docs.columns
     expected = Counter(row.doc_id for row in report for _ in range(row.epochs))
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
 def test_only_weighted_sources_are_taken_and_long_texts_stay_whole(spark):
     rows = [(1, "word " * 300_000, None, "a"), (2, "x y", None, "b"), (3, "z", None, "unlisted")]
-    weights = literal_table(spark, [("a", 1.0), ("b", float("nan"))], "source string, weight double")
+    listed = [("a", 1.0), ("b", float("nan"))]
+    weights = literal_table(spark, listed, "source string, weight double")
     report = plan_mix(documents(spark, rows), weights, budget_share=9, max_epochs=3).report()
     assert sorted(report.select("doc_id", "taken").collect()) == [(1, 900_000), (2, 0), (3, 0)]
 

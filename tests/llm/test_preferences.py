@@ -42,10 +42,12 @@ def test_odd_conversations(spark):
     long = "x" * 2_000_000
     tied = [(6, 0, "u", "b"), (6, 0, "u", "a"), (6, 0, "u", "a"), (6, None, None, "last")]
     chosen = turns(1, "q", "same") + turns(2, "q") + turns(3, "q") + turns(4, "only") + tied
-    rejected = turns(1, "q", "same") + turns(2, "q", "more") + turns(3, "other") + [(6, 9, "u", "a")]
+    rejected = turns(1, "q", "same") + turns(2, "q", "more") + turns(3, "other")
+    rejected += [(6, 9, "u", "a")]
     chosen += turns(None, None, long)
     rejected += turns(None, "", long + "!")
-    found = {r.conv_id: (r.prompt, r.chosen, r.rejected) for r in pairs(spark, chosen, rejected).collect()}
+    formatted = pairs(spark, chosen, rejected).collect()
+    found = {row.conv_id: (row.prompt, row.chosen, row.rejected) for row in formatted}
     assert found == {
         1: ("[u:q][a:same]", "", ""),
         2: ("[u:q]", "", "[a:more]"),
@@ -68,11 +70,13 @@ def test_a_conversation_with_most_of_the_rows_is_split(spark, tiny_tasks):
     assert [row.section for row in sections] == [0, 1, 2, 3]
     assert "".join(row.prompt for row in sections) == "".join(rendered[:251])
     assert "".join(row.chosen for row in sections) == "".join(rendered[251:])
-    assert [span for r in sections for span in masked(r, "chosen")] == [f"{n}]" for n in texts[251::2]]
+    trained = [span for row in sections for span in masked(row, "chosen")]
+    assert trained == [f"{text}]" for text in texts[251::2]]
     assert (other.prompt, other.rejected) == ("[u:q]", "[a:no]")
 
 
 def test_the_plan_has_one_shuffle_and_no_python(spark):
-    plan = pairs(spark, turns(1, "q"), turns(1, "r"))._jdf.queryExecution().executedPlan().toString()
+    formatted = pairs(spark, turns(1, "q"), turns(1, "r"))
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))

@@ -15,7 +15,7 @@ from tests.llm.made_up import documents, edited, prose, with_clashing_columns
 def brute_force(rows: list[tuple]) -> Counter:
     prints = []
     for _, text in rows:
-        hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles(text, 3)]
+        hashes = [xxhash.xxh64(each.encode(), seed=42).intdigest() for each in shingles(text, 3)]
         digits = zip(*(f"{value:064b}" for value in hashes), strict=True)
         bits = "".join(str(int(2 * column.count("1") > len(hashes))) for column in digits)
         prints.append(int(bits or "0", 2))
@@ -26,7 +26,7 @@ def brute_force(rows: list[tuple]) -> Counter:
 
 def test_groups_match_brute_force_on_odd_rows(spark):
     base = prose(0, 900)
-    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One"), (5, "oNE"), (6, "É a\x0bb\xa0c"), (7, "a b")]
+    rows = list(enumerate([None, "", " \t\n", "One", "oNE", "É a\x0bb\xa0c", "a b"], start=1))
     rows += [(8, base), (8, base), (None, base), (None, prose(1, 50)), (8, prose(2, 170_000))]
     rows += [(20 + n, edited(base, range(0, 40 * n, 40))) for n in range(15)]
     groups = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
@@ -37,7 +37,7 @@ def test_groups_match_brute_force_on_odd_rows(spark):
 def test_the_filter_loses_no_pair(spark, max_distance, crowded):
     choices = random.Random(max_distance)
     centres = [0, 2**64 - 1, choices.getrandbits(64)]
-    flips = [bits for size in range(5) for bits in (choices.sample(range(64), size) for _ in range(60))]
+    flips = [choices.sample(range(64), size) for size in range(5) for _ in range(60)]
     flips += combinations(range(3, 64, 8), 2)
     values = {centre ^ sum(1 << bit for bit in bits) for centre in centres for bits in flips}
     signed = sorted(value - 2**63 for value in values)

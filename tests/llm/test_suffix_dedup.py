@@ -25,7 +25,8 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[tuple, bytes
         for at in range(len(content) - length + 1):
             if counts[content[at : at + length]] > 1:
                 covered[at : at + length] = b"\1" * length
-        runs = [list(run) for gone, run in groupby(range(len(content)), covered.__getitem__) if gone]
+        stretches = groupby(range(len(content)), covered.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(content, covered, strict=True) if not gone)
         results.append((tuple((run[0], run[-1] + 1) for run in runs), kept))
     return results
@@ -71,12 +72,14 @@ def test_a_frequent_passage_is_compared_across_bucket_boundaries(spark):
     def context() -> str:
         return "".join(choices.choices("wxyz", k=8))
 
-    assert_exact(spark, [(n, context() + passage + context()) for n in range(600)], 40, bucket_suffixes=50)
+    rows = [(n, context() + passage + context()) for n in range(600)]
+    assert_exact(spark, rows, 40, bucket_suffixes=50)
 
 
 def test_very_long_texts(spark):
     long = prose(6, 60_000)
-    assert_exact(spark, [(1, long), (2, long[200_000:290_000] + "!" + long[-200:]), (3, "ab" * 9000)])
+    quoting = long[200_000:290_000] + "!" + long[-200:]
+    assert_exact(spark, [(1, long), (2, quoting), (3, "ab" * 9000)])
 
 
 def test_replacing_texts_keeps_whole_characters_and_other_columns(spark):
