@@ -160,5 +160,6 @@ def _parse_value(text: str, like):
         try:
             return tuple(type(like[0])(**fields) for fields in value)
         except TypeError as error:
-            raise ValueError(f"each item takes the fields {_listed(vars(like[0]))}: {error}") from None
+            known = _listed(vars(like[0]))
+            raise ValueError(f"each item takes the fields {known}: {error}") from None
     return value

@@ -123,7 +123,7 @@ def predict_group_median(
     by: Sequence[str] = ("region_id",),
     sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """Add ``<target>_<name>``: the median of the row's group among ``known``, a part of ``rows``."""
+    """Add ``<target>_<name>``: the median of each group among ``known``, a part of ``rows``."""
     sizes = sizes or sizes_for_medians(rows, by)
     medians = group_medians(known, by, {col: f"{col}_{name}" for col in TARGETS}, sizes)
     return attach(rows, materialize(medians) if sizes.hot else medians, by, sizes=sizes)

@@ -19,8 +19,9 @@ def fill_calendar(panel: DataFrame) -> DataFrame:
     """Every month from each series' first to its last, with known or estimated targets.
 
     ``n_rows`` counts a month's filings, and ``status`` is ``Train`` if any is labelled, ``Absent``
-    if there is none, and otherwise ``Test``. Known targets come from the last labelled filing alone.
-    An unknown one is the mean of the nearest known values, and is marked in ``<target>_imputed``.
+    if there is none, and otherwise ``Test``. Known targets come from the last labelled filing
+    alone. An unknown one is the mean of the nearest known values, and is marked in
+    ``<target>_imputed``.
     """
     is_labelled = F.col("split") == TRAIN
     filed = panel.groupBy(*SERIES_KEYS, F.trunc("period", "month").alias("period")).agg(

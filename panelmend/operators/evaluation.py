@@ -156,18 +156,22 @@ def expected_error(panel: DataFrame) -> DataFrame:
     """
     sizes = GroupSizes(panel, SERIES_KEYS)
     figures = F.collect_list(F.struct("gap_months", "mape", "mae")).alias("measured")
-    measured = error_by_gap(filter_slice(panel, split=TRAIN), sizes=sizes).groupBy("target").agg(figures)
+    by_gap = error_by_gap(filter_slice(panel, split=TRAIN), sizes=sizes)
+    measured = by_gap.groupBy("target").agg(figures)
 
     def place(before: Column, after: Column) -> Column:
         sides = before.isNotNull().cast("int") + after.isNotNull().cast("int")
         return F.struct(sides.alias("sides"), month_gap(after, before).alias("gap"))
 
     places = {
-        col: lookups.combine(place, lookups.previous_observed_at(col), lookups.next_observed_at(col))
+        col: lookups.combine(
+            place, lookups.previous_observed_at(col), lookups.next_observed_at(col)
+        )
         for col in TARGETS
     }
     unlabelled = filter_slice(look_around(panel, places, sizes=sizes), split=TEST)
-    counts = unlabelled.unpivot([], list(TARGETS), "target", "place").groupBy("target", "place").count()
+    per_target = unlabelled.unpivot([], list(TARGETS), "target", "place")
+    counts = per_target.groupBy("target", "place").count()
 
     def closeness(row: Column) -> Column:
         distance = F.abs(row["gap_months"] - F.col("place.gap")).alias("distance")

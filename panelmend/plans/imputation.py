@@ -77,7 +77,7 @@ def two_way_effects_imputation(spark: SparkSession, data_dir: str, sweeps: int =
 
 
 def fill_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``regular_panel``: one row per series and month, estimated even if nothing was filed."""
+    """Write ``regular_panel``: one row per series and month, even where nothing was filed."""
     output = open_output(spark, output_dir, "fill_calendar", data_dir, PANEL_TABLES)
     panel = read_panel(spark, data_dir, TARGETS)
     return output.table("regular_panel", lambda: calendar.fill_calendar(panel))

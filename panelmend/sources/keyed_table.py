@@ -36,7 +36,8 @@ class KeyedTable:
     The table as of a version is the last snapshot with all later changes laid over it by key. Each
     folder appears with one rename, so a reader sees the old table or the new one, and writing a
     version that exists does nothing. A new snapshot is taken when the changes have grown large, or
-    at the latest after ``max_changes`` upserts. Superseded folders are left for the owner to expire.
+    at the latest after ``max_changes`` upserts. Superseded folders are left for the owner to
+    expire.
 
     With a ``layout``, each folder is partitioned into buckets by a hash of those expressions, whose
     values must never change for a key. ``near`` and ``matching`` then open only the buckets needed.
@@ -91,7 +92,8 @@ class KeyedTable:
         """The stored rows of the buckets that ``rows`` fall into, of which there are few enough."""
         if self._bucket is None:
             return self.read(version)
-        return self._read(version, [row[0] for row in rows.select(self._bucket).distinct().collect()])
+        buckets = rows.select(self._bucket).distinct().collect()
+        return self._read(version, [row[0] for row in buckets])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""

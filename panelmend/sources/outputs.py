@@ -81,9 +81,9 @@ def open_output(
 ) -> OutputFolder:
     """Start or resume ``job`` in ``output_dir``, or else start it in a new folder.
 
-    That folder lies under ``spark.panelmend.outputRoot``. Where that is unset too, the results count
-    as temporary and lie beside the checkpoints. ``inputs`` names the tables of ``data_dir`` that
-    must be unchanged for the job to resume.
+    That folder lies under ``spark.panelmend.outputRoot``. Where that is unset too, the results
+    count as temporary and lie beside the checkpoints. ``inputs`` names the tables of ``data_dir``
+    that must be unchanged for the job to resume.
     """
     if not output_dir:
         parent = spark.conf.get(OUTPUT_ROOT_SETTING, None) or shared_folder(spark)

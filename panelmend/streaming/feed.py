@@ -39,7 +39,8 @@ def stream_upsert_totals(
     first_parts = cell_totals(in_parts(train), _PART_KEYS)
     parts = KeyedTable(output.root / "cell_parts", first_parts.schema, _PART_KEYS, ["period"])
     parts.replace(0, lambda: first_parts)
-    totals = KeyedTable(output.root / "monthly_totals", by_month(first_parts).schema, MONTH_TIER_KEYS)
+    schema = by_month(first_parts).schema
+    totals = KeyedTable(output.root / "monthly_totals", schema, MONTH_TIER_KEYS)
     totals.replace(0, lambda: by_month(parts.read(0)))
 
     def touched_parts(version: int) -> DataFrame:

@@ -70,7 +70,8 @@ def stream_cost_imputation(
 
     regions = id_range("region_id", REGIONS_PER_BUCKET)
     unknown = test.withColumns(dict.fromkeys(_COST_FIGURES, F.lit(None).cast("double")))
-    rows = KeyedTable(output.root / "cost_estimates", unknown.schema, ["row_id"], [regions, "period"])
+    by_month = [regions, "period"]
+    rows = KeyedTable(output.root / "cost_estimates", unknown.schema, ["row_id"], by_month)
     rows.replace(0, lambda: unknown)
     unknown_cells = unknown.drop("row_id").distinct()
     cells = KeyedTable(output.root / "cell_estimates", unknown_cells.schema, CELL_KEYS, [regions])

@@ -26,7 +26,8 @@ def test_settings_are_parsed_by_their_look():
 
 
 def test_lists_of_models_are_built_from_json():
-    variants = cli.parse_settings(cli.JOBS["compare_model_configs"], ['variants=[{"rounds": 9}, {}]'])
+    text = 'variants=[{"rounds": 9}, {}]'
+    variants = cli.parse_settings(cli.JOBS["compare_model_configs"], [text])
     assert variants == {"variants": (replace(CASE_MODEL, rounds=9), CASE_MODEL)}
     text = 'candidates=[{"target": "unit_cost", "name": "mine", "model": {"features": ["tier"]}}]'
     mine = Candidate("unit_cost", "mine", replace(CASE_MODEL, features=("tier",)))

@@ -27,7 +27,8 @@ def test_the_calendar_is_filled_from_the_last_labelled_filing_of_each_month(spar
         filing(3, month(5), cases=-7, unit_cost=3.0),
     ]
     test = [filing(9, month(1)), filing(8, month(2)), filing(7, month(4)), filing(6, month(1), 2)]
-    filled = imputation.fill_calendar(spark, write_tables(tmp_path, panel_train=train, panel_test=test))
+    data_dir = write_tables(tmp_path, panel_train=train, panel_test=test)
+    filled = imputation.fill_calendar(spark, data_dir)
     assert sorted(map(tuple, filled.collect())) == [
         (1, 30, month(1), 1, "Test", 0.0, 3.0, True, True),
         (1, 30, month(2), 3, "Train", 0.0, 3.0, False, True),
@@ -57,7 +58,8 @@ def test_any_submissions_are_reviewed_side_by_side(spark, tmp_path):
     test = [filing(1, month(2)), filing(2, month(3)), filing(3, month(3), tier=50)]
     sound = [{"row_id": n, "predict_case": 2.0, "predict_unit_cost": 5.0} for n in (1, 2, 3)]
     data_dir = write_tables(tmp_path / "data", panel_test=test, estimates_final=sound)
-    (tmp_path / "mine.csv").write_text("row_id,predict_case,predict_unit_cost\n1,4,2\n1,0,4\n3,7,\n9,1,1\n")
+    lines = ["row_id,predict_case,predict_unit_cost", "1,4,2", "1,0,4", "3,7,", "9,1,1"]
+    (tmp_path / "mine.csv").write_text("\n".join(lines))
     named = {"sound": "estimates_final", "empty": "estimates_draft", "mine": f"{tmp_path}/mine.csv"}
     verdicts = submissions.review_submissions(spark, data_dir, str(tmp_path / "out"), named)
     assert sorted(map(tuple, verdicts.collect())) == [
@@ -66,7 +68,8 @@ def test_any_submissions_are_reviewed_side_by_side(spark, tmp_path):
         ("sound", 0, 0, 0, 0, 0, True, 3, 0, 6.0, 30.0, 2),
     ]
     completed = pq.read_table(tmp_path / "out/reviews/mine/completed_panel")
-    assert by_key(completed, "row_id", "cases", "unit_cost") == {1: (2, 3), 2: (None, None), 3: (7, None)}
+    expected = {1: (2, 3), 2: (None, None), 3: (7, None)}
+    assert by_key(completed, "row_id", "cases", "unit_cost") == expected
 
 
 def test_late_filings_are_estimated_without_their_targets(spark, tmp_path):
@@ -84,7 +87,8 @@ def test_late_filings_are_estimated_without_their_targets(spark, tmp_path):
         ]
         data_dir = write_tables(tmp_path / folder, panel_train=train, panel_updates=feed * 2)
         found = production.score_late_filings(spark, data_dir, spec=SMALL)
-        return by_key(found, "row_id", "predict_case", "predict_unit_cost", "case_error", "cost_error")
+        figures = ("predict_case", "predict_unit_cost", "case_error", "cost_error")
+        return by_key(found, "row_id", *figures)
 
     found = scored("one", 20)
     assert found.keys() == {0, 7, 8}
@@ -108,14 +112,14 @@ def test_the_best_candidate_of_each_target_is_shipped(spark, tmp_path):
     assert chosen == {("cases", "boosted"), ("unit_cost", "neighbor_mean")}
 
     def neighbor_mean(row: dict) -> float:
-        series = [r for r in train if (r["region_id"], r["tier"]) == (row["region_id"], row["tier"])]
+        series = [r for r in train if all(r[key] == row[key] for key in ("region_id", "tier"))]
         before = [r["unit_cost"] for r in series if r["period"] < row["period"]]
         after = [r["unit_cost"] for r in series if r["period"] > row["period"]]
         return statistics.fmean(before[-1:] + after[:1])
 
     error = 100 * statistics.fmean(abs(1 - neighbor_mean(row) / row["unit_cost"]) for row in train)
     assert found["unit_cost", "neighbor_mean"][1:] == (len(train), pytest.approx(error))
-    shipped = read_predictions_csv(spark, str(tmp_path / "out/submission")).where("predict_case >= 1")
+    shipped = read_predictions_csv(spark, f"{tmp_path}/out/submission").where("predict_case >= 1")
     expected = {row["row_id"]: neighbor_mean(row) for row in test}
     assert by_key(shipped, "row_id", "predict_unit_cost") == pytest.approx(expected)
     assert load_model(spark, str(tmp_path / "out/cases_model")).encoder.n_rows == len(train)
@@ -138,7 +142,8 @@ def test_deliveries_under_any_name_become_a_submission(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(["header", *lines]))
     *labelled, unlabelled = (str(tmp_path / name) for name in files)
     out = tmp_path / "out"
-    result = production.submit_from_deliveries(spark, "", str(out), labelled, [unlabelled], spec=SMALL)
+    deliveries = {"labelled": labelled, "unlabelled": [unlabelled]}
+    result = production.submit_from_deliveries(spark, "", str(out), spec=SMALL, **deliveries)
     assert result.collect() == [(1, "train.csv", 3, month(3), 1, 30, pytest.approx(12), 20.0)]
     quarantine = by_key(pq.read_table(out / "quarantine"), ["file_name", "line_no"], "bad_column")
     assert quarantine == {("a known.txt", 3): "cases", ("b known.txt", 4): "row_id"}

@@ -69,7 +69,11 @@ def test_a_batch_of_one_row_opens_one_bucket_of_each_table(
             for n in range(6)
         ]
 
-    tables = {"panel_train": rows(1, 5), "panel_test": rows(3, 0)[::2], "panel_updates": rows(1, 90)}
+    tables = {
+        "panel_train": rows(1, 5),
+        "panel_test": rows(3, 0)[::2],
+        "panel_updates": rows(1, 90),
+    }
     data_dir, out = write_tables(tmp_path / "data", **tables), str(tmp_path / "out")
     job(spark, data_dir, out)
     late = rows(1, 70)[1] | {"row_id": 41, "update_id": 42}
@@ -84,7 +88,8 @@ def test_a_batch_of_one_row_opens_one_bucket_of_each_table(
         if match := re.search(r"/out/(\w+)/.*/bucket=(\d+)/", path):
             opened[match[1]].add(match[2])
     assert opened and all(len(buckets) == 1 for buckets in opened.values()), opened
-    assert all(len({p.name for p in tmp_path.glob(f"out/{name}/*/*/bucket=*")}) > 1 for name in opened)
+    for name in opened:
+        assert len({path.name for path in tmp_path.glob(f"out/{name}/*/*/bucket=*")}) > 1
     assert_same_rows(result, run_sql(data_dir, statement))
 
 
