@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,15 +55,21 @@ _JOB_MODULES = (
     feed,
 )
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of ``modules`` that take a session and a data folder, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
 
 
 def parse_settings(job: Job, assignments: Sequence[str]) -> dict:
@@ -97,12 +104,16 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, **set
     return output.table("result", lambda: job(spark, data_dir, **settings))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: dict[str, Job] = JOBS,
+    description: str = "Estimate, check and report on the gaps of a monthly panel.",
+) -> None:
     """Run the job named on the command line and show its first rows."""
-    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="panelmend",
-        description="Estimate, check and report on the gaps of a monthly panel.",
+        description=description,
         epilog="jobs:\n" + "\n".join(summaries).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -114,9 +125,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         "--table", action="append", default=[], metavar="NAME=PATH", help="read a table from PATH"
     )
     args = parser.parse_intermixed_args(argv)
-    if args.job not in JOBS:
+    if args.job not in jobs:
         parser.error(f"there is no job {args.job!r}; --help lists them")
-    job = JOBS[args.job]
+    job = jobs[args.job]
     try:
         settings = parse_settings(job, args.settings)
         data_dir = DataFolder(args.data_dir, **dict(map(_parse_table, args.table)))

@@ -36,6 +36,10 @@ TABLES = {
 }
 PANEL_TABLES = ("panel_train", "panel_test")
 
+# Tables of text and vectors, which are read with whatever columns they have.
+CORPUS_TABLES = ("documents", "embeddings", "conversations")
+
+_NAMES = (*TABLES, *CORPUS_TABLES)
 _FORMATS = ("parquet", "csv")
 _CSV_PATH = re.compile(r"\.csv(\.\w+)?/?$", re.IGNORECASE)
 
@@ -50,20 +54,20 @@ class DataFolder(str):
     paths: dict[str, str]
 
     def __new__(cls, folder: str, **paths: str):
-        if unknown := [name for name in paths if name not in TABLES]:
-            raise ValueError(f"there is no table {unknown[0]}; tables: {', '.join(TABLES)}")
+        if unknown := [name for name in paths if name not in _NAMES]:
+            raise ValueError(f"there is no table {unknown[0]}; tables: {', '.join(_NAMES)}")
         self = super().__new__(cls, folder)
         self.paths = _named_paths(folder) | paths
         return self
 
 
 def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
-    """The names of the ``TABLES`` that ``data_dir`` has; it is an error if there is none."""
+    """The names of the known tables that ``data_dir`` has; it is an error if there is none."""
     stored = SharedPath(spark, data_dir).child_names()
-    found = {name for name in TABLES for kind in _FORMATS if f"{name}.{kind}" in stored}
-    names = [name for name in TABLES if name in found or name in _named_paths(data_dir)]
+    found = {name for name in _NAMES for kind in _FORMATS if f"{name}.{kind}" in stored}
+    names = [name for name in _NAMES if name in found or name in _named_paths(data_dir)]
     if not names:
-        raise FileNotFoundError(f"{data_dir} holds none of the tables {', '.join(TABLES)}")
+        raise FileNotFoundError(f"{data_dir} holds none of the tables {', '.join(_NAMES)}")
     return names
 
 
