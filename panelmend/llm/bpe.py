@@ -161,6 +161,19 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return map_column(kernel, "binary", ids, slice_size=_ROWS_AT_ONCE)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids`` and their ``decoded`` bytes, made by one worker, not two."""
+    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        codec = codec_for(shared.value)
+        ids = codec.encode(texts)
+        decoded = [codec.decode(ids[part]) for part in slices(ids, _ROWS_AT_ONCE)]
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], ["ids", "decoded"])
+
+    return map_column(kernel, "ids array<int>, decoded binary", text, slice_size=ENCODED_AT_ONCE)
+
+
 class Codec:
     """An in-process DuckDB database that holds one vocabulary."""
 

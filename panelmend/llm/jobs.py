@@ -16,6 +16,7 @@ from panelmend.llm import (
 )
 from panelmend.session import spread_thin_input
 from panelmend.sources.outputs import open_output
+from panelmend.sources.tables import table_path
 
 # Every vector whose id is a multiple of this is searched for.
 QUERY_ID_STEP = 50
@@ -23,7 +24,7 @@ QUERY_ID_STEP = 50
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``name``, spread over the cluster if it is one small file."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(str(table_path(spark, data_dir, name, formats=["parquet"])))
     return spread_thin_input(table) if len(table.inputFiles()) == 1 else table
 
 

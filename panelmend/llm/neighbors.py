@@ -9,6 +9,7 @@ The bounds decide only what is compared: they never change the result.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -114,10 +115,11 @@ def route(
     pivots = np.unique(sphere.lift(_sample(candidates, n_rows, n_pivots)["vector"]), axis=0)
 
     placing = partial(_place_candidates, sphere, pivots)
-    data = settle(_with_fields(candidates, placing, "cell int, distance double"))
+    data = settle(_with_fields(candidates, placing, "cell int, distance double", "vector"))
     cells = _Cells.summarize(data, sphere, pivots, k)
-    asked = settle(_with_fields(queries, cells.bound, "group int, reach double, cells array<int>"))
-    asked = asked.withColumn("cell", F.explode("cells"))
+    bounds = "group int, reach double, cells array<int>"
+    bounded = settle(_with_fields(queries, cells.bound, bounds, "vector", "vec_id"))
+    asked = bounded.withColumn("cell", F.explode("cells"))
 
     reach = np.full((len(pivots), len(pivots)), -np.inf)
     pairs = []
@@ -208,14 +210,12 @@ def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
     return thinned if thinned.num_rows else rows.limit(size).toArrow()
 
 
-def _with_fields(rows: DataFrame, kernel, fields: str) -> DataFrame:
-    added = map_column(kernel, fields, "vector", "vec_id", slice_size=_COMPONENTS_AT_ONCE)
+def _with_fields(rows: DataFrame, kernel: Callable, fields: str, *inputs: str) -> DataFrame:
+    added = map_column(kernel, fields, *inputs, slice_size=_COMPONENTS_AT_ONCE)
     return rows.withColumn("added", added).select(*rows.columns, "added.*")
 
 
-def _place_candidates(
-    sphere: _Sphere, pivots: np.ndarray, vectors: pa.Array, ids: pa.Array
-) -> pa.Array:
+def _place_candidates(sphere: _Sphere, pivots: np.ndarray, vectors: pa.Array) -> pa.Array:
     distances = _distances(sphere.lift(vectors), pivots)
     fields = [distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)]
     return pa.StructArray.from_arrays(fields, ["cell", "distance"])

@@ -69,7 +69,7 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, document_key())
     kept = keyed.join(leaders.select(F.col("key").alias(key)), key, "left_semi")
     rivals = Window.partitionBy(key).orderBy(place)
-    hashed = kept.withColumn(place, F.xxhash64(F.to_json(F.struct("*"))))
+    hashed = kept.withColumn(place, F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
     numbered = hashed.withColumn(place, F.row_number().over(rivals))
     return numbered.where(F.col(place) == 1).drop(key, place)
 
