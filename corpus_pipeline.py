@@ -5,6 +5,7 @@ last return the columns that they were given. Every stage accepts nulls in any c
 length, repeated rows, further columns of any name and an empty table, for which it returns no rows.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelmend.llm import bpe, language_id, mixing, simhash, suffix_dedup
 from panelmend.llm.jobs import read_corpus_table
+from panelmend.session import build_session
 from panelmend.sources.outputs import open_output
 
 
@@ -41,17 +43,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text again; null counts as empty."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = docs.select(
+    coded = docs.withColumn("coded", bpe.round_trip("text", bpe.Vocabulary.load()))
+    original = F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select(
         "doc_id",
         "lang",
         "source",
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
-        bpe.encode("text", vocabulary).alias("token_ids"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        (F.col("coded.decoded") == original).alias("round_trips"),
     )
-    round_trips = F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("text_sha256")
-    counts = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": round_trips}
-    return encoded.withColumns(counts)
 
 
 STAGES = [
@@ -73,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output_dir", help="folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir).show()
