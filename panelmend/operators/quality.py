@@ -1,16 +1,15 @@
 """Checks for rows that cannot be right or that look incompletely reported."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.aggregates import row_count
 from panelmend.functions.scalar import positive
-from panelmend.operators.coverage import split_counts
-from panelmend.operators.rows import one_row_each, union_all
+from panelmend.operators.rows import one_row_each
 from panelmend.operators.skew import attach
 from panelmend.schema import (
     CELL_KEYS,
@@ -22,8 +21,6 @@ from panelmend.schema import (
     TRAIN,
 )
 
-_COUNT_OF = {TRAIN: "n_train", TEST: "n_test"}
-
 
 def exposure_anomalies(train: DataFrame, limit: float = 1) -> DataFrame:
     """Rows with more than ``limit`` cases per member, with that ratio."""
@@ -50,13 +47,9 @@ def floor_rows_in_span(
 def data_quality_summary(panel: DataFrame) -> DataFrame:
     """Per split and check, how many rows fail it and how many rows the split has.
 
-    Checks that compare rows are counted from per-group tallies, so no rows are joined or ranked.
+    One scan tallies each cell. Checks that compare rows are decided on those tallies, of which a
+    region has only a few per month however many rows it files.
     """
-    checks = (_value_checks, _repeated_cells, _missing_siblings, _unseen_series)
-    return union_all(check(panel) for check in checks)
-
-
-def _value_checks(panel: DataFrame) -> DataFrame:
     on_any_row = {
         "odd_tier": ~F.col("tier").isin(*TIERS),
         "bad_members": positive("members").isNull(),
@@ -68,63 +61,34 @@ def _value_checks(panel: DataFrame) -> DataFrame:
         "cases_over_members": F.col("cases") > F.col("members"),
     }
     faults = on_any_row | on_labelled_rows
-    tallies = split_counts(panel.withColumns(faults), list(faults))
-    applicable = {TRAIN: faults, TEST: on_any_row}
-    return _report(
-        tallies,
-        {
-            (split, check): F.when(F.col(check), F.col(_COUNT_OF[split]))
-            for split, checks in applicable.items()
-            for check in checks
-        },
+    cells = panel.groupBy("split", *CELL_KEYS).agg(
+        row_count().alias("n_rows"), *(F.count_if(faults[check]).alias(check) for check in faults)
     )
 
-
-def _repeated_cells(panel: DataFrame) -> DataFrame:
-    superseded = {(split, "repeated_cell"): positive(n) - 1 for split, n in _COUNT_OF.items()}
-    return _report(split_counts(panel, CELL_KEYS), superseded)
-
-
-def _missing_siblings(panel: DataFrame) -> DataFrame:
     regular_tier = F.when(F.col("tier").isin(*TIERS), F.col("tier"))
-    counts = []
-    for split, n in _COUNT_OF.items():
-        in_split = F.col("split") == split
-        counts += [
-            F.count_if(in_split).alias(n),
-            F.count(F.when(in_split, regular_tier)).alias(f"regular_{n}"),
-        ]
-    tallies = panel.groupBy(*REGION_MONTH_KEYS).agg(
-        (F.min(regular_tier) == F.max(regular_tier)).alias("is_lone"), *counts
-    )
-    return _report(
-        tallies,
+    tiers_filed = F.collect_set(regular_tier).over(Window.partitionBy(*REGION_MONTH_KEYS))
+    is_seen = F.bool_or(F.col("split") == TRAIN).over(Window.partitionBy(*SERIES_KEYS))
+    compared = cells.repartition("region_id").withColumns(
         {
-            (split, "no_sibling"): F.when(F.col("is_lone"), F.col(f"regular_{n}"))
-            for split, n in _COUNT_OF.items()
-        },
+            "repeated_cell": F.col("n_rows") - 1,
+            "no_sibling": F.when(tiers_filed == F.array("tier"), F.col("n_rows")),
+            "unseen_series": F.when(~is_seen, F.col("n_rows")),
+        }
     )
 
+    def total(split: str, col: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("split") == split, F.col(col))), F.lit(0))
 
-def _unseen_series(panel: DataFrame) -> DataFrame:
-    unseen = F.when(F.col("n_train") == 0, F.col("n_test"))
-    return _report(split_counts(panel, SERIES_KEYS), {(TEST, "unseen_series"): unseen})
-
-
-def _report(tallies: DataFrame, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Sum each group's failing rows, given per ``(split, check)``, over all groups."""
-
-    def total(rows: Column | str) -> Column:
-        return F.coalesce(F.sum(rows), F.lit(0))
-
-    return tallies.agg(
+    further = {TRAIN: on_labelled_rows, TEST: ["unseen_series"]}
+    return compared.agg(
         one_row_each(
             [
                 F.lit(split).alias("split"),
                 F.lit(check).alias("check_name"),
-                total(failed).alias("n_failed"),
-                total(_COUNT_OF[split]).alias("n_rows"),
+                total(split, check).alias("n_failed"),
+                total(split, "n_rows").alias("n_rows"),
             ]
-            for (split, check), failed in failures.items()
+            for split, own in further.items()
+            for check in ("repeated_cell", "no_sibling", *on_any_row, *own)
         )
     )

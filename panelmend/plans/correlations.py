@@ -14,6 +14,7 @@ from panelmend.operators.features import (
 from panelmend.operators.rows import filter_slice, select_columns, sort_rows, union_all
 from panelmend.operators.tiers import pivot_tiers
 from panelmend.schema import FACILITIES, MEASURES, TARGETS, TRAIN
+from panelmend.session import materialize
 from panelmend.sources.tables import read_panel, read_table
 
 # Per variant: the shifts that join the unshifted columns, and the columns a pair must involve.
@@ -51,7 +52,7 @@ def corr_focus(spark: SparkSession, data_dir: str, order_by: str = "cases") -> D
 
 def corr_shifted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiers' figures against their own and each other's previous and next values, ranked."""
-    wide = wide_shift_features(read_table(spark, data_dir, "panel_train"), offsets=[1])
+    wide = materialize(wide_shift_features(read_table(spark, data_dir, "panel_train"), offsets=[1]))
 
     def rank(variant: str) -> DataFrame:
         shifts, involving = SHIFT_VARIANTS[variant]

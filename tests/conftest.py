@@ -1,10 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from panelmend.cli import JOBS
 from panelmend.operators.skew import SMALL_GROUP_ROWS_SETTING
 from panelmend.session import build_session
 from tests.made_up import odd_tables
@@ -63,3 +66,28 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     yield
     spark.conf.unset(SMALL_GROUP_ROWS_SETTING)
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+@pytest.fixture(scope="session")
+def finished_runs() -> dict[tuple[str, str], Future]:
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, finished_runs) -> Callable[[str, str], pa.Table]:
+    """A job's result on a data folder, computed once per session.
+
+    The jobs of all selected cases of the asking test run side by side, as each leaves cores idle.
+    """
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
+
+    def result(name: str, data_dir: str) -> pa.Table:
+        cases = (test for test in request.session.items if test.function is request.function)
+        wanted = {(test.callspec.params["name"], data_dir) for test in cases} - finished_runs.keys()
+        with ThreadPoolExecutor(6) as pool:
+            finished_runs.update({key: pool.submit(run, *key) for key in sorted(wanted)})
+        return finished_runs[name, data_dir].result()
+
+    return result

@@ -60,6 +60,12 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return _as_arrow(result).to_pylist()
 
 
+def like(result: pa.Table, rows: Iterable[Sequence]) -> pa.Table:
+    """``rows`` as a table with the columns of ``result``."""
+    named = [dict(zip(result.schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, result.schema)
+
+
 def by_key(result: DataFrame | pa.Table, key: str | Sequence[str], *cols: str) -> dict:
     """A small result as a mapping from a unique key to one value, or to a tuple of several."""
 

@@ -101,10 +101,11 @@ def test_the_worst_errors_are_found_without_a_global_sort(spark, sample_dir, pla
     assert nodes(plan).count("Exchange") == 1
 
 
-def test_quality_checks_only_aggregate(spark, sample_dir, plan_of):
+def test_quality_checks_scan_once_and_shuffle_only_tallies(spark, sample_dir, plan_of):
     plan = plan_of(checks.data_quality_summary(spark, sample_dir))
     assert "Join" not in plan
-    assert "Window" not in plan
+    assert nodes(plan).count("Scan") == 2
+    assert nodes(plan).index("HashAggregate") < nodes(plan).index("Exchange")
 
 
 @pytest.mark.parametrize("size", [None, BROADCAST_ROWS, BROADCAST_ROWS + 1])

@@ -2,9 +2,7 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import Future, ThreadPoolExecutor
 
-import pyarrow as pa
 import pytest
 
 from panelmend.cli import JOBS
@@ -29,22 +27,9 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="module")
-def runs(spark, request, data_dir) -> dict[str, Future]:
-    """The selected jobs, run side by side because each alone leaves most cores idle."""
-    tests = (test for test in request.session.items if "runs" in test.fixturenames)
-    selected = {test.callspec.params["name"] for test in tests}
-
-    def run(name: str) -> pa.Table:
-        return JOBS[name](spark, data_dir).toArrow()
-
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in sorted(selected)}
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(runs, data_dir, name):
-    assert_same_rows(runs[name].result(), run_sql(data_dir, STATEMENTS[name]))
+def test_job_matches_its_sql(result_of, data_dir, name):
+    assert_same_rows(result_of(name, data_dir), run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
