@@ -1,12 +1,16 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmend.session import materialize
+from panelmend.session import materialize, shared_folder
+from panelmend.sources.files import SharedPath
+
+type Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -53,3 +57,18 @@ def settle(df: DataFrame) -> DataFrame:
     with releasing_shuffles(df.sparkSession):
         # A DataFrame reads the setting when it is made, so a new one is made here.
         return materialize(df.select("*"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``settle`` for large intermediate results, whose files are removed when the block ends."""
+    numbers = count()
+    with SharedPath(spark, shared_folder(spark)).scratch() as folder:
+
+        def store(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{next(numbers)}"
+            with releasing_shuffles(spark):
+                df.write.parquet(path, compression="zstd")
+            return spark.read.schema(df.schema).parquet(path)
+
+        yield store

@@ -10,6 +10,7 @@ remains are pairs from different groups, and of those only the ones that an exac
 out.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +20,17 @@ from pyspark.sql import functions as F
 
 from panelmend.llm.batches import binary_array, list_array, map_column, offsets_of
 from panelmend.llm.components import connected_components, with_leaders, with_roots
-from panelmend.llm.frames import document_key, per_key, settle
-from panelmend.llm.shingles import shingle_hashes
+from panelmend.llm.frames import Store, document_key, free_name, per_key, scratch_tables, settle
+from panelmend.llm.shingles import rolling_shingle_hashes
 from panelmend.operators.skew import restrict_to
 
 MIN_SIMILARITY = 0.8
 
 _VALUE = np.dtype(">u4")
 _HALF = np.uint64(32)
-_SHINGLES_AT_ONCE = 512
+
+# Few enough to stay in the processor's cache while every hash function passes over them.
+_SHINGLES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class MinHash:
     """How signatures are made. By default, 99.995% of pairs that are 0.8 alike share a band.
 
     Attributes:
-        shingle_words: the words in a shingle; ``shingle_hashes`` says what a word is.
+        shingle_words: the words in a shingle; ``shingles`` says what a word is.
         bands: the bands of a signature.
         band_values: the hash functions of each band.
         seed: selects the hash functions.
@@ -55,47 +58,75 @@ class MinHash:
 
         Equal texts have equal signatures. So have all texts without words, null included.
         """
-        return map_column(self._signatures, "binary", text)
-
-    def likeness(self, one: Column | str, other: Column | str) -> Column:
-        """The share of equal values in two signatures, which estimates the Jaccard similarity."""
+        return map_column(lambda texts: _packed(self._signatures(texts)), "binary", text)
 
-        def is_equal(place: Column) -> Column:
-            return _part(one, place, 1) == _part(other, place, 1)
+    def compare(self, text: Column | str, *others: Column | str) -> Column:
+        """Arrays of each text's ``signatures`` and its ``likeness`` to the first.
 
-        n_values = self.bands * self.band_values
-        return F.size(F.filter(F.sequence(F.lit(0), F.lit(n_values - 1)), is_equal)) / n_values
+        Likeness is the share of equal values in two signatures, and estimates Jaccard similarity.
+        """
+        fields = "signatures array<binary>, likeness array<double>"
+        return map_column(self._compared, fields, text, *others)
 
     def buckets(self, signature: Column | str) -> Column:
         """A hash of each band of a signature."""
-        bands = F.sequence(F.lit(0), F.lit(self.bands - 1))
-        return F.transform(bands, lambda n: F.xxhash64(n, _part(signature, n, self.band_values)))
+        size = self.band_values * _VALUE.itemsize
+        bands = (F.substring(signature, n * size + 1, size) for n in range(self.bands))
+        return F.array(*(F.xxhash64(F.lit(n), band) for n, band in enumerate(bands)))
 
     def shingle_set(self, text: Column | str) -> Column:
         """The distinct 64-bit hashes of a text's shingles."""
         return map_column(self._shingle_sets, "array<bigint>", text)
 
-    def _signatures(self, texts: pa.Array) -> pa.Array:
-        """Multiply-add-shift hashing: the high half of the 64-bit ``a * x + b``; x has 32 bits."""
-        n_values = self.bands * self.band_values
-        factors, addends = np.random.PCG64(self.seed).random_raw((2, n_values, 1))
-        least = np.full((len(texts), n_values), np.iinfo(np.uint64).max, np.uint64)
-        for row, hashes in zip(least, shingle_hashes(texts, self.shingle_words), strict=True):
-            for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-                permuted = factors * (hashes[start : start + _SHINGLES_AT_ONCE] >> _HALF)
-                permuted += addends
-                np.minimum(row, permuted.min(axis=1), out=row)
-        offsets = np.arange(len(texts) + 1) * n_values * _VALUE.itemsize
-        return binary_array((least >> _HALF).astype(_VALUE).ravel().view(np.uint8), offsets)
+    def _signatures(self, texts: pa.Array) -> np.ndarray:
+        """Multiply-add hashing: with odd ``a``, ``a * x + b`` permutes the 32-bit numbers."""
+        distinct = texts.fill_null("").dictionary_encode()
+        hashes, offsets = rolling_shingle_hashes(distinct.dictionary, self.shingle_words)
+        drawn = np.random.PCG64(self.seed).random_raw((self.bands * self.band_values, 2))
+        least = np.full((len(drawn), len(offsets) - 1), np.iinfo(np.uint32).max, np.uint32)
+        for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+            block = (hashes[start : start + _SHINGLES_AT_ONCE] >> _HALF).astype(np.uint32)
+            bounds = (offsets - start).clip(0, len(block))
+            rows = np.flatnonzero(np.diff(bounds))
+            permuted = (block * (factor | 1) + addend for factor, addend in drawn.astype(np.uint32))
+            found = [np.minimum.reduceat(values, bounds[rows]) for values in permuted]
+            least[:, rows] = np.minimum(least[:, rows], found)
+        return least.T[distinct.indices.to_numpy()]
+
+    def _compared(self, *versions: pa.Array) -> pa.Array:
+        together = self._signatures(pa.concat_arrays(versions))
+        signatures = np.stack(np.split(together, len(versions)), axis=1)
+        likeness = (signatures == signatures[:, :1]).mean(axis=2)
+        offsets = np.arange(len(signatures) + 1) * len(versions)
+        fields = [list_array(_packed(signatures), offsets), list_array(likeness.ravel(), offsets)]
+        return pa.StructArray.from_arrays(fields, ["signatures", "likeness"])
 
     def _shingle_sets(self, texts: pa.Array) -> pa.Array:
-        sets = [np.unique(hashes) for hashes in shingle_hashes(texts, self.shingle_words)]
+        hashes, offsets = rolling_shingle_hashes(texts, self.shingle_words)
+        sets = [np.unique_counts(own).values for own in np.split(hashes, offsets[1:-1])]
         return list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
 
 
 DEFAULT_MINHASH = MinHash()
 
 
+def fingerprint_documents(
+    docs: DataFrame, versions: Sequence[str] = (), minhash: MinHash = DEFAULT_MINHASH
+) -> DataFrame:
+    """Add the signature of each row's ``text`` as ``fingerprint``, without a shuffle.
+
+    ``versions`` names further text columns. Each gets a ``<name>_fingerprint``, and its likeness to
+    the text as ``near_<name>``. Columns of these names are replaced. Null is read as empty, texts
+    of any length count whole, and each row stands alone, so repeated rows get equal results.
+    """
+    name = free_name(docs, "_compared")
+    signatures, likeness = F.col(name)["signatures"], F.col(name)["likeness"]
+    added = {"fingerprint": signatures[0]}
+    for place, version in enumerate(versions, start=1):
+        added |= {f"{version}_fingerprint": signatures[place], f"near_{version}": likeness[place]}
+    return docs.withColumn(name, minhash.compare("text", *versions)).withColumns(added).drop(name)
+
+
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -109,25 +140,25 @@ def near_duplicate_groups(
     node = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("node")
     texts = docs.select(document_key().alias("key"), node, "text")
     signed = texts.select("key", "node", minhash.signature("text").alias("signature"))
-    prints = settle(signed.select("key", "node", minhash.buckets("signature").alias("buckets")))
+    with scratch_tables(docs.sparkSession) as store:
+        prints = store(signed.select("key", "node", minhash.buckets("signature").alias("buckets")))
+        entries = prints.drop("key").distinct().select("node", F.explode("buckets").alias("bucket"))
+        shared = per_key(entries, ["bucket"]).where(F.col("count") > 1)
+        members = store(entries.join(shared, "bucket"))
+        candidates = restrict_to(texts.drop("key"), members.select("node").distinct())
+        shingles = minhash.shingle_set("text").alias("shingles")
+        sets = store(candidates.dropDuplicates(["node"]).select("node", shingles))
 
-    entries = prints.drop("key").distinct().select("node", F.explode("buckets").alias("bucket"))
-    shared = per_key(entries, ["bucket"]).where(F.col("count") > 1)
-    members = settle(entries.join(shared, "bucket"))
-    candidates = restrict_to(texts.drop("key"), members.select("node").distinct())
-    shingles = minhash.shingle_set("text").alias("shingles")
-    sets = settle(candidates.dropDuplicates(["node"]).select("node", shingles))
+        stars = connected_components(_verified(_pairs_with_centres(members), sets, min_similarity))
+        others = _remaining_pairs(with_roots(members, stars, "node"), sets, min_similarity, store)
+        components = connected_components(stars.union(_verified(others, sets, min_similarity)))
+        grouped = with_leaders(with_roots(prints.drop("buckets"), components, "node"))
+        return settle(grouped.select("key.doc_id", F.col("leader.doc_id").alias("component_id")))
 
-    stars = connected_components(_verified(_pairs_with_centres(members), sets, min_similarity))
-    remaining = _remaining_pairs(with_roots(members, stars, "node"), sets, min_similarity)
-    components = connected_components(stars.union(_verified(remaining, sets, min_similarity)))
-    grouped = with_leaders(with_roots(prints.drop("buckets"), components, "node"))
-    return grouped.select("key.doc_id", F.col("leader.doc_id").alias("component_id"))
 
-
-def _part(signature: Column | str, place: Column, n_values: int) -> Column:
-    size = n_values * _VALUE.itemsize
-    return F.substring(signature, place * size + 1, size)
+def _packed(signatures: np.ndarray) -> pa.Array:
+    content = np.ascontiguousarray(signatures, _VALUE).view(np.uint8)
+    return binary_array(content.ravel(), np.arange(0, content.size + 1, content.shape[-1]))
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
@@ -138,17 +169,19 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").where("node != centre").select("centre", "node")
 
 
-def _remaining_pairs(members: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+def _remaining_pairs(
+    members: DataFrame, sets: DataFrame, min_similarity: float, store: Store
+) -> DataFrame:
     """The pairs that share a bucket but not a ``root``, and may still be similar enough."""
     groups = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
     largest = F.max(F.struct("size", "root")).alias("largest")
     mixed = per_key(groups, ["bucket"], largest).where(F.col("count") > 1)
     in_largest = (F.col("root") == F.col("largest.root")).alias("in_largest")
-    unsettled = settle(members.join(mixed, "bucket").select("bucket", "node", "root", in_largest))
+    unsettled = store(members.join(mixed, "bucket").select("bucket", "node", "root", in_largest))
 
     sizes = _common_counts(sets.join(unsettled.select("node").distinct(), "node"))
     hopeful = unsettled.join(sizes.where(F.col("common") / F.col("size") >= min_similarity), "node")
-    sides = settle(hopeful.select("bucket", F.struct(*hopeful.drop("bucket").columns).alias("one")))
+    sides = store(hopeful.select("bucket", F.struct(*hopeful.drop("bucket").columns).alias("one")))
     joined = sides.where(~F.col("one.in_largest")).join(sides.toDF("bucket", "other"), "bucket")
     overlap = F.least("one.common", "other.common")
     return joined.where(

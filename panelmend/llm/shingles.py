@@ -1,4 +1,9 @@
-"""Hashes of the word shingles of a text."""
+"""Hashes of the word shingles of texts.
+
+Words lie between ASCII white space, and A-Z are lower-cased. A shingle is a run of ``width`` words,
+and repeats count. A text with fewer words has one shingle of them all, and a text that is null or
+has no words has none.
+"""
 
 import re
 from collections.abc import Iterable, Iterator
@@ -6,21 +11,22 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
+from panelmend.llm.batches import enumerate_runs, list_offsets, offsets_of
+
 # The seed that Spark's own ``xxhash64`` uses.
 HASH_SEED = 42
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # A long text is split into words a megabyte at a time.
 _WHOLE_WORDS = re.compile(rb".{1,1048576}\S*", re.DOTALL)
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Per text, the XXH64 of each run of ``width`` words joined by spaces, repeats included.
-
-    Words lie between ASCII white space, and A-Z are lower-cased. A text with fewer words has one
-    shingle of them all, and a text that is null or has no words has none.
-    """
+    """Per text, the XXH64 of each shingle's words joined by spaces."""
     for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist():
         parts, words = [], []
         for piece in _WHOLE_WORDS.finditer(text):
@@ -30,5 +36,28 @@ def shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.concatenate(parts) if parts else _hashed([words] if words else [])
 
 
+def rolling_shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every shingle, and the offsets between the texts.
+
+    Only distinct words are hashed one by one, so this is faster where any good hash will do.
+    """
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    words = pieces.flatten().cast(pa.large_binary()).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    known = np.fromiter(map(xxh64_intdigest, distinct), np.uint64)
+    hashes = known[words.indices.to_numpy()[is_word]]
+    bounds = offsets_of(is_word)[list_offsets(pieces)]
+
+    # Zeros after each text fill up its only shingle if it is short, and keep the texts apart.
+    spaced = np.insert(hashes, np.repeat(bounds[1:], width), 0)
+    rolled = np.zeros(len(spaced) - width, np.uint64)
+    for shift in range(width):
+        rolled = (rolled + spaced[shift : shift + len(rolled)]) * _ODD_MULTIPLIER
+    counts = np.maximum(np.diff(bounds) - width + 1, np.diff(bounds) > 0)
+    row, place = enumerate_runs(counts)
+    return rolled[bounds[row] + width * row + place], offsets_of(counts)
+
+
 def _hashed(shingles: Iterable[Iterable[bytes]]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")

@@ -1,9 +1,14 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from panelmend.llm import jobs
-from panelmend.llm.minhash import DEFAULT_MINHASH, near_duplicate_groups
+from panelmend.llm.minhash import fingerprint_documents, near_duplicate_groups
+from panelmend.llm.shingles import rolling_shingle_hashes
 from panelmend.session import literal_table
 from tests.llm.brute_force import least_reachable_ids, shingles
 from tests.llm.made_up import documents, edited, prose, with_clashing_columns
@@ -24,12 +29,23 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     pairs = [(base, edited(base, range(0, 1000, step))) for step in (3, 8, 15, 40, 200)]
     pairs += [(base, base.upper()), (None, ""), ("", base), ("two words", "two  words")]
     pairs += [(long, long[: len(long) // 2])]
-    table = literal_table(spark, pairs, "one string, other string")
-    signed = table.select("*", *map(DEFAULT_MINHASH.signature, table.columns)).toDF(*"abxy")
-    compared = signed.select("a", "b", DEFAULT_MINHASH.likeness("x", "y"))
-    for one, other, likeness in compared.collect():
-        exact = jaccard(set(shingles(one, 5)), set(shingles(other, 5)))
-        assert likeness == pytest.approx(exact, abs=0 if exact in (0, 1) else 0.15)
+    table = with_clashing_columns(literal_table(spark, pairs, "text string, other string"))
+    compared = fingerprint_documents(table, ["other"]).collect()
+    assert len(compared) == len(pairs)
+    for row in compared:
+        exact = jaccard(set(shingles(row.text, 5)), set(shingles(row.other, 5)))
+        assert row.near_other == pytest.approx(exact, abs=0 if exact in (0, 1) else 0.15)
+        assert (row.fingerprint == row.other_fingerprint) == (row.near_other == 1)
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aAb \n\x0b\x1c\xa0"), min_size=1), st.integers(1, 5))
+def test_shingles_have_equal_hashes_exactly_if_they_are_equal(texts, width):
+    hashes, offsets = rolling_shingle_hashes(pa.array(texts, pa.string()), width)
+    expected = [shingles(text, width) for text in texts]
+    assert np.diff(offsets).tolist() == list(map(len, expected))
+    flat = [shingle for own in expected for shingle in own]
+    assert len(set(zip(hashes, flat, strict=True))) == len(set(hashes)) == len(set(flat))
 
 
 def test_groups_match_brute_force_on_odd_rows(spark):
@@ -47,6 +63,7 @@ def test_groups_match_brute_force_on_odd_rows(spark):
 
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert fingerprint_documents(documents(spark, [])).collect() == []
 
 
 def test_the_job_matches_brute_force(spark, sample_dir):
