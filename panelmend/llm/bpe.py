@@ -240,11 +240,20 @@ class Codec:
         whole = self._packed_ids.take(pc.index_in(words, self._tokens))
         is_long = pc.greater(pc.binary_length(words), _WINDOW)
         short = pc.if_else(pc.or_(is_long, whole.is_valid()), b"", words)
-        merged = [self._contract(short[part]) for part in slices(short, _ROWS_AT_ONCE)]
-        spliced = pa.array(map(self._contract_long, words.filter(is_long).to_pylist()), pa.binary())
-        return pc.coalesce(whole, pc.replace_with_mask(pa.concat_arrays(merged), is_long, spliced))
+        long = words.filter(is_long).to_pylist()
+        windows = self._contract_each({w[at : at + _WINDOW] for w in long for at in _grid(w)})
+        spliced = pa.array([self._splice(word, windows) for word in long], pa.binary())
+        return pc.coalesce(whole, pc.replace_with_mask(self._contract(short), is_long, spliced))
+
+    def _contract_each(self, words: set[bytes]) -> dict[bytes, bytes]:
+        ids = self._contract(pa.array(list(words), pa.binary()))
+        return dict(zip(words, ids.to_pylist(), strict=True))
 
     def _contract(self, words: pa.Array) -> pa.Array:
+        parts = slices(words, _ROWS_AT_ONCE)
+        return pa.concat_arrays([self._contract_together(words[part]) for part in parts])
+
+    def _contract_together(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word, all from one recursive query."""
         data, offsets = byte_view(words)
         if len(data) == 0:
@@ -257,33 +266,24 @@ class Codec:
         sizes = np.bincount(tokens["word"], minlength=len(words)) * _ID.itemsize
         return binary_array(np.asarray(tokens["id"], _ID), offsets_of(sizes))
 
-    def _contract_long(self, word: bytes) -> bytes:
-        """Encode overlapping windows of a word, and splice each to the last at a shared token.
+    def _splice(self, word: bytes, windows: dict[bytes, bytes]) -> bytes:
+        """Join the encoded, overlapping ``windows`` of a word, each to the last at a shared token.
 
         This is exact: a token sequence is the encoding of its bytes if every two neighbours in it
         are the encoding of theirs, and every two neighbours here come from one window's encoding.
         Where two windows share no token, the later one is begun at ever earlier tokens instead.
         """
-        grid = range(0, len(word) - _STRIDE, _STRIDE)
-        windows: dict[bytes, bytes] = {}
-
-        def contract(contents: set[bytes]) -> None:
-            pending = pa.array(list(contents), pa.binary())
-            for part in slices(pending, _ROWS_AT_ONCE):
-                ids = self._contract(pending[part])
-                windows.update(zip(pending[part].to_pylist(), ids.to_pylist(), strict=True))
 
         def tokens_between(start: int, stop: int) -> list[tuple[int, int]]:
             window = word[start:stop]
             if window not in windows:
-                contract({window})
+                windows.update(self._contract_each({window}))
             ids = np.frombuffer(windows[window], _ID)
             starts = start + np.cumsum(self._lengths[ids]) - self._lengths[ids]
             return list(zip(starts.tolist(), ids.tolist(), strict=True))
 
-        contract({word[start : start + _WINDOW] for start in grid})
         tokens: list[tuple[int, int]] = []
-        for start in grid:
+        for start in _grid(word):
             stop, back = start + _WINDOW, 1
             while start > 0:
                 following = tokens_between(start, stop)
@@ -320,6 +320,10 @@ def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _grid(word: bytes) -> range:
+    return range(0, len(word) - _STRIDE, _STRIDE)
+
+
 def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     """Concatenate the ``parts`` between each two neighbouring ``bounds``."""
     data, offsets = byte_view(parts)
