@@ -5,9 +5,9 @@ shingles. Texts that agree in a whole band of their signatures share a bucket, a
 bucket are linked if the Jaccard similarity of their actual shingles reaches the threshold.
 
 A bucket is never expanded into all its pairs. Copies collapse first. Each text is then checked
-against its bucket's most central one, which settles a group of near copies of any size. What
-remains are pairs from different groups, and of those only the ones that an exact bound cannot rule
-out.
+against its bucket's most central one, which settles a group of near copies of any size. Texts whose
+bucket still holds several groups are settled exactly, by prefix filtering (Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008).
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.llm.batches import binary_array, list_array, map_column, offsets_of
@@ -172,30 +172,44 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
 def _remaining_pairs(
     members: DataFrame, sets: DataFrame, min_similarity: float, store: Store
 ) -> DataFrame:
-    """The pairs that share a bucket but not a ``root``, and may still be similar enough."""
-    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-    largest = F.max(F.struct("size", "root")).alias("largest")
-    mixed = per_key(groups, ["bucket"], largest).where(F.col("count") > 1)
-    in_largest = (F.col("root") == F.col("largest.root")).alias("in_largest")
-    unsettled = store(members.join(mixed, "bucket").select("bucket", "node", "root", in_largest))
-
-    sizes = _common_counts(sets.join(unsettled.select("node").distinct(), "node"))
-    hopeful = unsettled.join(sizes.where(F.col("common") / F.col("size") >= min_similarity), "node")
-    sides = store(hopeful.select("bucket", F.struct(*hopeful.drop("bucket").columns).alias("one")))
-    joined = sides.where(~F.col("one.in_largest")).join(sides.toDF("bucket", "other"), "bucket")
-    overlap = F.least("one.common", "other.common")
-    return joined.where(
-        (F.col("other.in_largest") | (F.col("one.root") < F.col("other.root")))
+    """Among the texts of buckets with several roots, the pairs that could still join two groups.
+
+    Texts with the same figures at the same prefix shingle are of one kind. Kinds are compared
+    first, so that the many texts around a frequent passage are ruled out together.
+    """
+    is_mixed = (F.min("root") < F.max("root")).alias("is_mixed")
+    unsettled = members.join(per_key(members, ["bucket"], is_mixed).where("is_mixed"), "bucket")
+    open_sets = store(sets.join(unsettled.select("node", "root").distinct(), "node"))
+    prefixes = store(_prefixes(open_sets, min_similarity))
+
+    groups = prefixes.groupBy("shingle", "root").agg(F.count("*").alias("n_texts"))
+    largest = F.max(F.struct("n_texts", "root"))["root"].alias("largest")
+    kind = F.struct("shingle", "size", "rest", (F.col("root") == F.col("largest")).alias("is_main"))
+    placed = prefixes.join(per_key(groups, ["shingle"], largest), "shingle")
+    texts = store(placed.select(kind.alias("one"), "node", "root"))
+
+    kinds = texts.select("one").distinct()
+    overlap = F.least("one.rest", "other.rest")
+    hopeful = kinds.join(kinds.toDF("other"), F.col("one.shingle") == F.col("other.shingle")).where(
+        (F.col("one") <= F.col("other"))
+        & ~(F.col("one.is_main") & F.col("other.is_main"))
         & (overlap / (F.col("one.size") + F.col("other.size") - overlap) >= min_similarity)
-    ).select("one.node", "other.node")
+    )
+    pairs = hopeful.join(texts, "one").join(texts.toDF("other", "partner", "other_root"), "other")
+    return pairs.where(F.col("root") != F.col("other_root")).select("node", "partner")
 
 
-def _common_counts(sets: DataFrame) -> DataFrame:
-    """Each set's ``size``, and how many of its shingles are ``common`` to it and any other."""
-    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles"))
-    repeated = per_key(shingles, ["col"]).where(F.col("count") > 1)
-    common = shingles.join(repeated, "col", "left_semi")
-    return common.groupBy("node", "size").agg(F.count("*").alias("common"))
+def _prefixes(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The shingles of each set that could be the rarest one it shares with a similar set.
+
+    ``rest`` counts the set's shingles from that one on, and so bounds the overlap.
+    """
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    shingles = sets.select("node", "root", size, shingle)
+    repeated = per_key(shingles, ["shingle"]).where(F.col("count") > 1)
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    ranked = shingles.join(repeated, "shingle").withColumn("rest", rest).drop("count")
+    return ranked.where(F.col("rest") / F.col("size") >= min_similarity)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
