@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelmend.llm.batches import Batches, map_batches, map_column
-from panelmend.llm.frames import document_key, free_name, settle
+from panelmend.llm.frames import document_key, free_name, per_key, settle
 from panelmend.llm.suffix_buckets import BACKWARD, FORWARD, Bucket, Windows
 from panelmend.session import shuffle_tasks
 
@@ -30,6 +30,9 @@ MIN_REPEAT_BYTES = 200
 # A task needs about 2 KB of memory for each suffix of its bucket.
 BUCKET_SUFFIXES = 60_000
 
+# Spark samples about 100 KB of suffixes per range, so beyond this a range holds several buckets.
+_MAX_RANGES = 2_000
+
 _SUFFIX_COLUMNS = ("key", "anchor", FORWARD, BACKWARD)
 _SPANS_TYPE = "array<struct<start: bigint, stop: bigint>>"
 
@@ -77,10 +80,6 @@ def repeated_spans(
         raise ValueError("min_bytes must be from 1 to 65535, and bucket_suffixes at least 1")
     windows = Windows(min_bytes)
     texts = docs.select(document_key().alias("key"), "text")
-
-    def buckets_for(n_suffixes: int) -> int:
-        return max(shuffle_tasks(docs.sparkSession), math.ceil(n_suffixes / bucket_suffixes))
-
     anchors = _shared_anchors(texts, windows)
     n_suffixes = anchors.agg(F.sum(F.size("extents"))).first()[0] or 0
     suffixes = map_batches(
@@ -88,9 +87,9 @@ def repeated_spans(
         windows.suffixes,
         f"key {dict(texts.dtypes)['key']}, anchor bigint, {FORWARD} binary, {BACKWARD} binary",
     )
-    first = _compare(suffixes, buckets_for(n_suffixes), windows, FORWARD, Bucket.open_suffixes)
+    first = _compare(suffixes, n_suffixes, bucket_suffixes, windows, FORWARD, Bucket.open_suffixes)
     left = _undecided(first)
-    second = _compare(left, buckets_for(left.count()), windows, BACKWARD, Bucket.open_windows)
+    second = _compare(left, left.count(), bucket_suffixes, windows, BACKWARD, Bucket.open_windows)
 
     # Each bucket passes on a window once at most, which bounds these groups.
     stop = F.col("anchor") + F.length(FORWARD)
@@ -115,14 +114,15 @@ def _shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     found = map_column(windows.anchors, "leads array<bigint>, extents array<bigint>", "text")
     per_text = settle(texts.select("key", found.alias("found")).select("key", "found.*"))
     anchors = per_text.select("key", F.inline(F.arrays_zip("leads", "extents")))
-    shared = anchors.groupBy("leads").count().where(F.col("count") > 1)
+    shared = per_key(anchors, ["leads"]).where(F.col("count") > 1)
     kept = anchors.join(shared.hint("shuffle_hash"), "leads", "left_semi")
     return settle(kept.groupBy("key").agg(F.collect_set("extents").alias("extents")))
 
 
 def _compare(
     suffixes: DataFrame,
-    n_buckets: int,
+    n_suffixes: int,
+    bucket_suffixes: int,
     windows: Windows,
     major: str,
     pass_on: Callable[[Bucket], pa.Table],
@@ -132,17 +132,32 @@ def _compare(
     schema = suffixes.withColumns({"start": no_place, "stop": no_place}).schema
     no_rows = to_arrow_schema(schema).empty_table()
 
-    def compare_bucket(batches: Batches) -> Batches:
-        rows = [batch for batch in batches if batch.num_rows]
-        if rows:
-            rows = pa.concat_batches(rows)
+    n_buckets = math.ceil(n_suffixes / bucket_suffixes)
+    n_ranges = min(_MAX_RANGES, max(n_buckets, shuffle_tasks(suffixes.sparkSession)))
+    order = dict.fromkeys([major, FORWARD, BACKWARD, "key", "anchor"])
+    ranges, cut_at = suffixes.repartitionByRange(n_ranges, *order), math.inf
+    if n_buckets > n_ranges:
+        ranges, cut_at = ranges.sortWithinPartitions(major), bucket_suffixes
+
+    def compare_buckets(batches: Batches) -> Batches:
+        for rows in _gathered(batches, cut_at):
             bucket = Bucket(rows, windows, major)
             parts = [no_rows, bucket.repeats(), pass_on(bucket)]
             yield from pa.concat_tables(parts, promote_options="default").to_batches(10_000)
 
-    order = dict.fromkeys([major, FORWARD, BACKWARD, "key", "anchor"])
-    buckets = suffixes.repartitionByRange(n_buckets, *order)
-    return settle(map_batches(buckets, compare_bucket, schema.toDDL()))
+    return settle(map_batches(ranges, compare_buckets, schema.toDDL()))
+
+
+def _gathered(batches: Batches, size: float) -> Batches:
+    """Join consecutive batches until they have ``size`` rows."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _undecided(compared: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelmend.llm import jobs
+from panelmend.llm import jobs, suffix_dedup
 from panelmend.llm.string_sort import multikey_quicksort, padded
 from panelmend.llm.suffix_dedup import remove_repeats, without_repeats
 from tests.llm.made_up import documents, prose, with_clashing_columns
@@ -76,6 +76,15 @@ def test_a_frequent_passage_is_compared_across_bucket_boundaries(spark):
     assert_exact(spark, rows, 40, bucket_suffixes=50)
 
 
+def test_a_range_too_large_for_one_bucket_is_cut_into_several(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_MAX_RANGES", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    choices = random.Random(0)
+    rows = [(n, "".join(choices.choices("a\0", [3, 1], k=50))) for n in range(60)]
+    assert_exact(session, rows, 16, bucket_suffixes=20)
+
+
 def test_very_long_texts(spark):
     long = prose(6, 60_000)
     quoting = long[200_000:290_000] + "!" + long[-200:]
