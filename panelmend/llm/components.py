@@ -8,7 +8,7 @@ any number of links. The number of steps grows with the logarithm of a component
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.llm.frames import settle
+from panelmend.llm.frames import per_key, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,19 +33,20 @@ def with_roots(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
 def with_leaders(rows: DataFrame) -> DataFrame:
     """Add ``leader``: of the document keys under the row's ``root``, that with the least id."""
     by_id = F.struct(F.col("key.doc_id").isNull(), "key")
-    return rows.join(rows.groupBy("root").agg(F.min(by_id)["key"].alias("leader")), "root")
+    leaders = per_key(rows, ["root"], F.min(by_id)["key"].alias("leader"))
+    return rows.join(leaders.drop("count"), "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge on to the least neighbour of its lower end."""
-    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    least = per_key(edges, ["node"], F.min("root")).toDF("root", "count", "least")
     lowered = F.coalesce("least", "root").alias("root")
     return edges.join(least, "root", "left").select("node", lowered)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and each of its lower neighbours, to the least of these."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = per_key(edges, ["node"], F.min("root").alias("least"))
     upper = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return edges.join(least, "node").select(upper, "least").toDF("node", "root").distinct()
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelmend.llm.batches import map_column
 from panelmend.llm.components import connected_components, with_leaders, with_roots
-from panelmend.llm.frames import document_key, free_name, settle
+from panelmend.llm.frames import document_key, free_name, per_key, settle
 from panelmend.llm.shingles import shingle_hashes
 
 SHINGLE_WORDS = 3
@@ -95,7 +95,7 @@ def near_pairs(
         .select("fingerprint", F.posexplode(rings).alias("start", "ring"))
         .withColumn("head", F.col("ring").bitwiseAND(_mask(range(n_exact))))
     )
-    sizes = chains.groupBy("start", "head").count().where(F.col("count") > 1)
+    sizes = per_key(chains, ["start", "head"]).where(F.col("count") > 1)
     masks = F.when(F.col("count") > crowded, _longs(longer_masks))
     members = (
         chains.join(sizes, ["start", "head"])
