@@ -38,11 +38,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     """Encode and decode every document, and digest both results."""
     vocabulary = bpe.Vocabulary.load(rank_file)
     docs = read_corpus_table(spark, data_dir)
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    return docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(bpe.decode("ids", vocabulary)).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        _sha256(F.array_join(F.col("coded.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256(F.col("coded.decoded")).alias("decoded_sha256"),
     )
 
 
