@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmend.llm.frames import document_key
+from panelmend.llm.frames import document_key, settle
 from panelmend.llm.license_templates import BASE_PHRASES, FURTHER_PHRASES, NOTICES, Template
 from panelmend.session import literal_table
 
@@ -32,8 +32,9 @@ MIN_SCORE = 0.6
 # Bounds the table that is broadcast.
 MAX_TEMPLATE_CHARS = 2_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words lie between the ASCII characters that are neither letters nor digits. The JVM tests a list
+# of single characters several times faster than a list of ranges.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def scan_licenses(
@@ -58,8 +59,9 @@ def scan_licenses(
     def listed(labels: Column | str) -> Column:
         return F.array_join(F.sort_array(F.collect_set(labels)), ",")
 
+    scanned = settle(_hits_and_ends(docs, [*base, *templates]))
     found = (
-        license_spans(docs, [*base, *templates])
+        _verified_spans(scanned)
         .groupBy("key")
         .agg(
             F.count(if_base("start")).alias("n_base"),
@@ -70,8 +72,9 @@ def scan_licenses(
             F.max("score").alias("score"),
         )
     )
-    n_words = F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)).cast("bigint").alias("n_words")
-    rows = docs.select(document_key().alias("key"), "doc_id", n_words).join(found, "key", "left")
+    ends = scanned.where(F.col("template").isNull())
+    n_words = F.col("place").cast("bigint").alias("n_words")
+    rows = ends.select("key", "key.doc_id", n_words).join(found, "key", "left")
     nothing = {"n_words": 0, "n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
     return rows.drop("key").fillna(nothing)
 
@@ -85,7 +88,11 @@ def license_spans(
     span's ``start`` and ``stop`` in words from 0, and its ``score``: the words that match, as a
     share of the template or of the span, whichever is longer.
     """
-    hits = _hits(docs, templates)
+    return _verified_spans(_hits_and_ends(docs, templates))
+
+
+def _verified_spans(scanned: DataFrame) -> DataFrame:
+    hits = scanned.where(F.col("template").isNotNull())
     about = ["key", "template", "label", "length", "width"]
     votes = (
         hits.repartition("key")
@@ -116,8 +123,11 @@ def license_spans(
     return verified.select("key", "template", "label", "start", "stop", "score")
 
 
-def _hits(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """Pairs of places whose grams have equal hashes and, to rule out collisions, equal words."""
+def _hits_and_ends(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Pairs of places whose grams have equal hashes and, to rule out collisions, equal words.
+
+    Each text also gives one row without a template, whose ``place`` is the number of its words.
+    """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
     numbered = [(number, *template) for number, template in enumerate(templates)]
@@ -125,30 +135,36 @@ def _hits(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     length = F.size(_words())
     sized = table.withColumns({"length": length, "own_width": F.least(length, F.lit(GRAM_WORDS))})
     widths = sorted({GRAM_WORDS, *(row[0] for row in sized.select("own_width").collect())} - {0})
-    known = (
-        _grams(sized, widths)
-        .where("width = own_width AND place + width <= length")
-        .withColumnsRenamed({"place": "template_place", "gram": "template_gram"})
+    own_grams = _grams(sized, widths).where("width = own_width AND place + width <= length")
+    known = own_grams.drop("width").withColumnsRenamed(
+        {name: f"template_{name}" for name in ("place", "gram", "hash")}
     )
     grams = _grams(docs.select(document_key().alias("key"), "text"), widths)
     same_words = (
         (F.col("width") <= n) | (F.col("gram")[str(n)] == F.col("template_gram")[str(n)])
         for n in range(GRAM_WORDS)
     )
-    same_hash = grams.join(F.broadcast(known), ["width", "hash"])
-    return same_hash.where(reduce(operator.and_, same_words))
+    same_hash = (F.col("width") == F.col("own_width")) & (F.col("hash") == F.col("template_hash"))
+    joined = grams.join(F.broadcast(known), reduce(operator.and_, same_words, same_hash), "left")
+    is_end = F.col("gram")["0"].isNull() & (F.col("width") == GRAM_WORDS)
+    kept = joined.where(F.col("template").isNotNull() | is_end)
+    return kept.select("key", "place", "template", "label", "length", "width", "template_place")
 
 
 def _words() -> Column:
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Replace ``text`` by a row per ``place`` and ``width``, with its ``gram`` and ``hash``."""
+    """Replace ``text`` by a row per ``place`` and ``width``, with its ``gram`` and ``hash``.
+
+    The last place lies just beyond the text, and its gram has no words.
+    """
     others = [name for name in texts.columns if name != "text"]
     shifted = (F.slice("words", n + 1, F.size("words")).alias(str(n)) for n in range(GRAM_WORDS))
-    grams = texts.select(*others, _words().alias("words")).select(
+    ended = F.array_append(_words(), F.lit(None).cast("string"))
+    grams = texts.select(*others, ended.alias("words")).select(
         *others, F.posexplode(F.arrays_zip(*shifted)).alias("place", "gram")
     )
     hashes = (F.xxhash64(*(F.col("gram")[str(n)] for n in range(width))) for width in widths)
