@@ -204,12 +204,12 @@ def _prefixes(sets: DataFrame, min_similarity: float) -> DataFrame:
 
     ``rest`` counts the set's shingles from that one on, and so bounds the overlap.
     """
-    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    shingles = sets.select("node", "root", size, shingle)
+    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
     repeated = per_key(shingles, ["shingle"]).where(F.col("count") > 1)
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     ranked = shingles.join(repeated, "shingle").withColumn("rest", rest).drop("count")
-    return ranked.where(F.col("rest") / F.col("size") >= min_similarity)
+    sizes = sets.select("node", "root", F.size("shingles").alias("size"))
+    return ranked.join(sizes, "node").where(F.col("rest") / F.col("size") >= min_similarity)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
