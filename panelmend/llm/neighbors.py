@@ -3,9 +3,10 @@
 One more coordinate puts all candidates on a sphere, where the highest inner product is the least
 distance. Queries and candidates are grouped by their nearest pivot. A summary of each cell, its
 radius and its innermost vectors, tells each query how far away its k-th neighbour can be at most,
-and so which cells it needs. A candidate is sent only to the query groups that can reach it. Each
-pair of a group and a cell is cut into tiles of bounded size, which are solved in exact arithmetic.
-The bounds decide only what is compared: they never change the result.
+and so which cells it needs. A candidate is sent only to the query groups that can reach it, and
+small groups that need the same cell form a bundle that shares one copy. Each pair of a bundle and a
+cell is cut into tiles of bounded size, which are solved in exact arithmetic. The bounds decide only
+what is compared: they never change the result.
 """
 
 import math
@@ -28,15 +29,18 @@ QUANTIZATION_SCALE = 256
 
 # Summaries and the table of cell pairs are sent to every executor, so the pivots are bounded.
 MIN_PIVOTS, MAX_PIVOTS = 16, 256
+QUERIES_PER_PIVOT = 4_096
 MAX_K = 1_000
 
-TILE_QUERIES, TILE_CANDIDATES = 4_096, 32_768
+# Each side is copied once per part of the other, so square tiles shuffle least for their memory.
+TILE_QUERIES = TILE_CANDIDATES = 32_768
 
 # Far more than the rounding error of a distance on the unit sphere.
 _SLACK = 1e-6
 _QUERIES_AT_ONCE = 128
 _COMPONENTS_AT_ONCE = 1 << 16
 
+_PAIR_SCHEMA = "group int, cell int, bundle int, n_queries bigint, n_candidates bigint"
 _HIT_SCHEMA = "query_id bigint, variant bigint, vec_id bigint, score bigint"
 _RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score bigint"
 
@@ -72,6 +76,7 @@ def top_k(
         pairs.select(
             "group",
             "cell",
+            "bundle",
             F.ceil(F.col("n_queries") / tile_queries).alias("query_parts"),
             F.ceil(F.col("n_candidates") / tile_candidates).alias("candidate_parts"),
         )
@@ -82,7 +87,8 @@ def top_k(
             rows.join(parts, ["group", "cell"])
             .withColumn(f"{own}_part", F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts")) + 1)
             .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(1), f"{other}_parts")))
-            .drop("query_parts", "candidate_parts")
+            .withColumn("group", F.col("bundle"))
+            .drop("bundle", "query_parts", "candidate_parts")
             .groupBy("group", "cell", "query_part", "candidate_part")
         )
 
@@ -97,11 +103,13 @@ def top_k(
 
 
 def route(
-    queries: DataFrame, candidates: DataFrame, k: int, group_queries: int = TILE_QUERIES
+    queries: DataFrame, candidates: DataFrame, k: int, tile_queries: int = TILE_QUERIES
 ) -> tuple[DataFrame, DataFrame, DataFrame] | None:
     """The queries and the candidates that each ``(group, cell)`` needs, and these pairs' sizes.
 
-    There is a pivot for about every ``group_queries`` queries. None if either table has no rows.
+    Groups with up to ``tile_queries`` queries between them share a cell's candidates. These go to
+    the group that names their ``bundle``, and the sizes are the bundle's. None if either table has
+    no rows.
     """
     n_queries, query_size = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -111,7 +119,7 @@ def route(
     if n_queries == 0 or n_rows == 0:
         return None
     sphere = _Sphere(max(size, query_size), longest or 1.0)
-    n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, math.ceil(n_queries / group_queries)))
+    n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, math.ceil(n_queries / QUERIES_PER_PIVOT)))
     pivots = np.unique(sphere.lift(_sample(candidates, n_rows, n_pivots)["vector"]), axis=0)
 
     placing = partial(_place_candidates, sphere, pivots)
@@ -122,23 +130,26 @@ def route(
     asked = bounded.withColumn("cell", F.explode("cells"))
 
     reach = np.full((len(pivots), len(pivots)), -np.inf)
-    pairs = []
+    demand = np.zeros(reach.shape, np.int64)
     for group, cell, count, farthest in (
         asked.groupBy("group", "cell").agg(F.count("*"), F.max("reach")).collect()
     ):
-        reach[cell, group] = farthest
-        pairs.append((group, cell, count, int(cells.counts[cell])))
+        demand[cell, group], reach[cell, group] = count, farthest
+    bundles = np.array([_bundled(counts, tile_queries) for counts in demand])
+    pairs = []
+    for cell, group in np.argwhere(demand).tolist():
+        bundle = bundles[cell, group]
+        n_bundled = demand[cell, bundles[cell] == bundle].sum()
+        pairs.append((group, cell, int(bundle), int(n_bundled), int(cells.counts[cell])))
 
-    reaching = partial(_groups_in_reach, sphere, pivots, reach)
+    reaching = partial(_bundles_in_reach, sphere, pivots, reach, bundles)
     groups = map_column(reaching, "array<int>", "vector", "cell", slice_size=_COMPONENTS_AT_ONCE)
     return (
         asked.select("group", "cell", "vec_id", "vector", F.xxhash64("vector").alias("variant")),
         data.select("cell", "vec_id", "vector", groups.alias("groups")).select(
             F.explode("groups").alias("group"), "cell", "vec_id", "vector"
         ),
-        literal_table(
-            queries.sparkSession, pairs, "group int, cell int, n_queries long, n_candidates long"
-        ),
+        literal_table(queries.sparkSession, pairs, _PAIR_SCHEMA),
     )
 
 
@@ -221,10 +232,33 @@ def _place_candidates(sphere: _Sphere, pivots: np.ndarray, vectors: pa.Array) ->
     return pa.StructArray.from_arrays(fields, ["cell", "distance"])
 
 
-def _groups_in_reach(
-    sphere: _Sphere, pivots: np.ndarray, reach: np.ndarray, vectors: pa.Array, cells: pa.Array
+def _bundled(counts: np.ndarray, capacity: int) -> np.ndarray:
+    """Pack groups, smallest first, into bundles that are named by their first group.
+
+    A group above ``capacity`` stays on its own.
+    """
+    bundles = np.arange(len(counts))
+    first, room = 0, 0
+    for group in np.argsort(counts, kind="stable")[np.count_nonzero(counts == 0) :]:
+        if counts[group] > room:
+            first, room = group, capacity
+        bundles[group], room = first, room - counts[group]
+    return bundles
+
+
+def _bundles_in_reach(
+    sphere: _Sphere,
+    pivots: np.ndarray,
+    reach: np.ndarray,
+    bundles: np.ndarray,
+    vectors: pa.Array,
+    cells: pa.Array,
 ) -> pa.Array:
-    return _true_columns(_distances(sphere.lift(vectors), pivots) <= reach[cells.to_numpy()])
+    own = cells.to_numpy()
+    rows, groups = np.nonzero(_distances(sphere.lift(vectors), pivots) <= reach[own])
+    is_needed = np.zeros((len(own), len(pivots)), bool)
+    is_needed[rows, bundles[own[rows], groups]] = True
+    return _true_columns(is_needed)
 
 
 def _solve_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

@@ -52,6 +52,15 @@ def test_bounds_keep_most_of_clustered_data_from_being_replicated(spark):
     assert offered.count() < 0.3 * len(rows) * asked.select("group").distinct().count()
 
 
+def test_small_groups_share_the_candidates_that_no_bound_rules_out(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-99, 100, (600, 32)).tolist()))
+    tables = literal_table(spark, rows[::10], SCHEMA), literal_table(spark, rows, SCHEMA)
+    asked, offered, _ = neighbors.route(*tables, k=5)
+    assert asked.select("group").distinct().count() > 4
+    assert offered.count() <= len(rows)
+    assert_exact(spark, rows[::10], rows, tile_queries=25)
+
+
 def test_scores_beyond_the_precision_of_doubles_and_fewer_than_k(spark):
     rows = [(0, [2**30, 1]), (1, [2**30, 0]), (2, [2**30, 1]), (3, [-(2**30), 5])]
     assert_exact(spark, rows, rows)
