@@ -1,9 +1,11 @@
 """Row numbers and running totals in groups of any size."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from panelmend.operators.skew import by_group_size
 from panelmend.session import materialize, shuffle_tasks
@@ -11,6 +13,12 @@ from panelmend.session import materialize, shuffle_tasks
 BLOCK = "_block"
 POSITION = "_position"
 
+# Sampled keys per block, which evens the blocks out to about 10%.
+_SAMPLES_PER_BLOCK = 100
+
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_PLACE_IN_TASK = (1 << 33) - 1
+
 
 def sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into consecutive blocks of even size, one per shuffle task.
@@ -44,6 +52,22 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return by_group_size(df, keys, in_windows, in_blocks) if keys else in_blocks(df)
 
 
+def sort_and_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Sort a wide table and number its rows from 1, with one shuffle and no checkpoint.
+
+    Scans of the ``order`` columns alone first fix the blocks and count their rows. So ``df`` must
+    give the same rows whenever it is read, as a stored table does.
+    """
+    tasks = shuffle_tasks(df.sparkSession)
+    blocks = _in_fixed_blocks(df, order, tasks)
+    sizes = dict(blocks.groupBy(BLOCK).count().collect())
+    firsts = list(accumulate((sizes.get(block, 0) for block in range(tasks)), initial=1))
+    first = F.get(F.from_json(F.lit(str(firsts)), "array<bigint>"), BLOCK)
+    number = first + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_TASK)
+    in_order = one_task_per_block(blocks).sortWithinPartitions(*order)
+    return in_order.select(*df.columns, number.alias(name))
+
+
 def running_total(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:
@@ -76,6 +100,25 @@ def running_total_in_windows(
     return df.select("*", _sum_so_far(weight, keys, order).alias("running_total"), total)
 
 
+def _in_fixed_blocks(df: DataFrame, order: Sequence[str], n_blocks: int) -> DataFrame:
+    """Add the ``BLOCK`` that a binary search among sampled splitters finds for each row."""
+    key = F.struct(*order)
+    keys = df.select(key.alias("key"))
+    fraction = min(1.0, _SAMPLES_PER_BLOCK * n_blocks / max(df.count(), 1))
+    drawn = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    stride = F.ceil(F.size("keys") / n_blocks)
+    spaced = F.filter("keys", lambda _, place: (place > 0) & (place % stride == 0))
+    listed = drawn.select(F.to_json(spaced)).first()[0]
+    splitters = F.from_json(F.lit(listed), ArrayType(keys.schema["key"].dataType))
+
+    blocks = df.withColumn(BLOCK, F.lit(0))
+    for bit in reversed(range((n_blocks - 1).bit_length())):
+        further = F.col(BLOCK) + (1 << bit)
+        is_beyond = F.get(splitters, further - 1) <= key
+        blocks = blocks.withColumn(BLOCK, F.when(is_beyond, further).otherwise(F.col(BLOCK)))
+    return blocks
+
+
 def _sum_so_far(weight: str, keys: Sequence[str], order: Sequence[str]) -> Column:
     window = Window.partitionBy(*keys).orderBy(*order)
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))

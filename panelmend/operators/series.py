@@ -16,8 +16,8 @@ from panelmend.operators.lookups import Lookup, known_after, known_before
 from panelmend.operators.ordering import (
     BLOCK,
     POSITION,
-    number_rows,
     one_task_per_block,
+    sort_and_number,
     sorted_blocks,
 )
 from panelmend.operators.skew import GroupSizes, by_group_size, restrict_to
@@ -51,9 +51,12 @@ PANEL_SERIES = SeriesSpec(SERIES_KEYS, ("period", _SPLIT_ORDER, "row_id"))
 
 
 def sort_panel(df: DataFrame, series: SeriesSpec = PANEL_SERIES) -> DataFrame:
-    """Sort all rows by series and by their place in it, and number them from 1 in ``sort_pos``."""
+    """Sort all rows by series and by their place in it, and number them from 1 in ``sort_pos``.
+
+    The keys are read several times, so the rows should come from stored tables.
+    """
     order = series.order_columns()
-    return number_rows(df.withColumns(order), [], [*series.keys, *order], "sort_pos").drop(*order)
+    return sort_and_number(df.withColumns(order), [*series.keys, *order], "sort_pos").drop(*order)
 
 
 def look_around(
