@@ -32,6 +32,9 @@ _PROBE_HITS = 200
 # Up to this many hot keys are picked out by a filter, which unlike a join reaches the scans.
 _FILTER_KEYS = 8
 
+# The bits that each key sets in its word of a sieve.
+_SIEVE_BITS = 3
+
 
 def small_group_rows(spark: SparkSession) -> int:
     """The size up to which one task handles a group faster than splitting it would."""
@@ -150,5 +153,32 @@ def attach_counted(
 
 
 def restrict_to(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows that belong to one of the distinct ``groups``, whose columns are the keys."""
-    return attach_counted(rows, groups, groups.columns, "left_semi")
+    """The rows that belong to one of the distinct ``groups``, whose columns are the keys.
+
+    Groups that are too many to broadcast are joined, after ``sieve`` has spared the shuffle most
+    of the other rows.
+    """
+    keys, fixed = groups.columns, materialize(groups)
+    size = fixed.count()
+    hopeful = rows if size <= BROADCAST_ROWS else sieve(rows, fixed)
+    return attach(hopeful, fixed, keys, "left_semi", size, GroupSizes(rows, keys))
+
+
+def sieve(rows: DataFrame, groups: DataFrame, n_words: int = BROADCAST_ROWS) -> DataFrame:
+    """Drop, without a shuffle, rows that surely belong to none of ``groups``.
+
+    This broadcasts a Bloom filter of at most ``n_words`` 64-bit words. At four groups per word
+    about 1% of the other rows slip through, and at a hundred nearly all. Keys whose types differ
+    between the two sides hash differently, so then all rows stay.
+    """
+    keys = groups.columns
+    if rows.select(*keys).dtypes != groups.dtypes:
+        return rows
+    word = F.pmod(F.xxhash64(*keys), F.lit(n_words))
+    places = (F.pmod(F.xxhash64(*keys, F.lit(n)), F.lit(64)) for n in range(_SIEVE_BITS))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mark = reduce(lambda some, other: some.bitwiseOR(other), bits)
+    words = groups.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mark).alias("_sieve_bits"))
+    is_marked = (word == F.col("_sieve_word")) & (mark.bitwiseAND(F.col("_sieve_bits")) == mark)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
