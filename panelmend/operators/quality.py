@@ -3,16 +3,16 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.aggregates import row_count
-from panelmend.functions.scalar import positive
+from panelmend.functions.scalar import positive, row_total
 from panelmend.operators.rows import one_row_each
 from panelmend.operators.skew import attach
 from panelmend.schema import (
-    CELL_KEYS,
     FACILITIES,
     REGION_MONTH_KEYS,
     SERIES_KEYS,
@@ -47,8 +47,9 @@ def floor_rows_in_span(
 def data_quality_summary(panel: DataFrame) -> DataFrame:
     """Per split and check, how many rows fail it and how many rows the split has.
 
-    One scan tallies each cell. Checks that compare rows are decided on those tallies, of which a
-    region has only a few per month however many rows it files.
+    One scan tallies the rows twice: by the set of faults that they have on their own, and by
+    region and month. Checks that compare rows are decided on the latter tallies, which hold only
+    four counts however many rows were filed, and are never sorted.
     """
     on_any_row = {
         "odd_tier": ~F.col("tier").isin(*TIERS),
@@ -61,23 +62,55 @@ def data_quality_summary(panel: DataFrame) -> DataFrame:
         "cases_over_members": F.col("cases") > F.col("members"),
     }
     faults = on_any_row | on_labelled_rows
-    cells = panel.groupBy("split", *CELL_KEYS).agg(
-        row_count().alias("n_rows"), *(F.count_if(faults[check]).alias(check) for check in faults)
+    bits = {check: 1 << place for place, check in enumerate(faults)}
+    fault_set = sum(F.when(faults[check], bit).otherwise(0) for check, bit in bits.items())
+
+    # The regular tiers are the two sides of one tally. Any other tier has a tally to itself.
+    is_second = F.col("tier").eqNullSafe(TIERS[1])
+    rows = panel.select(
+        *REGION_MONTH_KEYS,
+        "split",
+        F.when(is_second, TIERS[0]).otherwise(F.col("tier")).alias("pair"),
+        is_second.cast("int").alias("side"),
+        fault_set.alias("faults"),
+    )
+    splits, sides, month = (TRAIN, TEST), (0, 1), [*REGION_MONTH_KEYS, "pair"]
+    tallies = rows.groupingSets([month, ["faults"]], *month, "faults").agg(
+        *(
+            F.count_if((F.col("split") == split) & (F.col("side") == side)).alias(f"{split}{side}")
+            for split, side in product(splits, sides)
+        )
     )
 
-    regular_tier = F.when(F.col("tier").isin(*TIERS), F.col("tier"))
-    tiers_filed = F.collect_set(regular_tier).over(Window.partitionBy(*REGION_MONTH_KEYS))
-    is_seen = F.bool_or(F.col("split") == TRAIN).over(Window.partitionBy(*SERIES_KEYS))
-    compared = cells.repartition("region_id").withColumns(
-        {
-            "repeated_cell": F.col("n_rows") - 1,
-            "no_sibling": F.when(tiers_filed == F.array("tier"), F.col("n_rows")),
-            "unseen_series": F.when(~is_seen, F.col("n_rows")),
-        }
+    def filed(side: int) -> Column:
+        return F.col(f"{TRAIN}{side}") + F.col(f"{TEST}{side}")
+
+    def over_months(split: str, side: int) -> list[Column]:
+        name = f"{split}{side}"
+        return [
+            F.sum(name).alias(name),
+            F.count_if(F.col(name) > 0).alias(f"{name}_cells"),
+            F.sum(F.when(filed(1 - side) == 0, F.col(name))).alias(f"{name}_alone"),
+        ]
+
+    compared = tallies.groupBy("region_id", "pair", "faults").agg(
+        *(figure for split, side in product(splits, sides) for figure in over_months(split, side))
     )
 
-    def total(split: str, col: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("split") == split, F.col(col))), F.lit(0))
+    def failing(split: str, side: int, check: str) -> Column:
+        name = f"{split}{side}"
+        if check in bits:
+            return F.when(F.col("faults").bitwiseAND(bits[check]) != 0, F.col(name))
+        in_series = {
+            "n_rows": F.col(name),
+            "repeated_cell": F.col(name) - F.col(f"{name}_cells"),
+            "no_sibling": F.when(F.col("pair") == TIERS[0], F.col(f"{name}_alone")),
+            "unseen_series": F.when(F.col(f"{TRAIN}{side}") == 0, F.col(name)),
+        }
+        return F.when(F.isnull("faults"), in_series[check])
+
+    def total(split: str, check: str) -> Column:
+        return F.coalesce(F.sum(row_total(failing(split, side, check) for side in sides)), F.lit(0))
 
     further = {TRAIN: on_labelled_rows, TEST: ["unseen_series"]}
     return compared.agg(

@@ -108,6 +108,13 @@ def test_quality_checks_scan_once_and_shuffle_only_tallies(spark, sample_dir, pl
     assert nodes(plan).index("HashAggregate") < nodes(plan).index("Exchange")
 
 
+def test_quality_checks_sort_nothing_and_shuffle_four_counts_a_month(spark, sample_dir, plan_of):
+    plan = plan_of(checks.data_quality_summary(spark, sample_dir))
+    assert not {"Sort", "Window"} & set(nodes(plan))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert [columns.count("count#") for columns in shuffled if "period" in columns] == [4]
+
+
 @pytest.mark.parametrize("size", [None, BROADCAST_ROWS, BROADCAST_ROWS + 1])
 def test_only_a_lookup_of_checked_size_is_broadcast(spark, plan_of, size):
     large = spark.range(10**9)
