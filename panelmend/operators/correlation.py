@@ -1,21 +1,29 @@
 """Pearson correlations as long tables of ``(x, y, r, n_pairs)``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.aggregates import pearson
 from panelmend.operators.rows import drop_incomplete, sort_rows
 from panelmend.session import literal_table
 
+# Up to this many pairs, repeating each row per pair is cheaper than starting Python workers.
+_FEW_PAIRS = 16
+
+# Of one pair in one batch. ``xx``, ``yy`` and ``xy`` sum products of deviations from its means.
+_MOMENTS = ("x_mean", "y_mean", "xx", "yy", "xy", "x_min", "x_max", "y_min", "y_max")
+
 
 def correlate(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """One row per pair of columns, each over the rows where both are non-null.
 
-    All pairs share one scan and one small aggregate that combines on the map side. ``r`` is null
-    below two rows, for a constant column, and for a column paired with itself.
+    All pairs share one scan and are summed up before any shuffle. ``r`` is null below two rows,
+    for a constant column, and for a column paired with itself.
     """
     pairs = list(pairs)
     cols = list(dict.fromkeys(col for pair in pairs for col in pair))
@@ -26,16 +34,8 @@ def correlate(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
         return first * len(cols) + second
 
     numbered = [(number(x, y), x, y) for x, y in pairs]
-    values = df.select(F.array(*cols).cast("array<double>").alias("values"))
-    each_pair = F.explode(F.lit(sorted({pair for pair, _, _ in numbered}))).alias("pair")
-    points = values.select("values", each_pair).select(
-        "pair",
-        F.get("values", (F.col("pair") / len(cols)).cast("int")).alias("left"),
-        F.get("values", F.col("pair") % len(cols)).alias("right"),
-    )
-    found = points.groupBy("pair").agg(
-        pearson("left", "right").alias("r"), F.regr_count("left", "right").alias("n_pairs")
-    )
+    distinct = sorted({pair for pair, _, _ in numbered})
+    found = (_row_by_row if len(distinct) <= _FEW_PAIRS else _in_batches)(df, cols, distinct)
     names = literal_table(df.sparkSession, numbered, "pair int, x string, y string")
     return names.join(found, "pair", "left").select(
         "x",
@@ -81,3 +81,63 @@ def corr_focus(
         .agg(*per_target)
         .orderBy(F.abs(f"r_{order_by}").desc_nulls_last(), "feature")
     )
+
+
+def _row_by_row(df: DataFrame, cols: Sequence[str], pairs: list[int]) -> DataFrame:
+    """``r`` and ``n_pairs`` of each numbered ``pair`` of ``cols``."""
+    values = df.select(F.array(*cols).cast("array<double>").alias("values"))
+    points = values.select("values", F.explode(F.lit(pairs)).alias("pair")).select(
+        "pair",
+        F.get("values", (F.col("pair") / len(cols)).cast("int")).alias("left"),
+        F.get("values", F.col("pair") % len(cols)).alias("right"),
+    )
+    return points.groupBy("pair").agg(
+        pearson("left", "right").alias("r"), F.regr_count("left", "right").alias("n_pairs")
+    )
+
+
+def _in_batches(df: DataFrame, cols: Sequence[str], pairs: list[int]) -> DataFrame:
+    """``_row_by_row`` for many pairs, pooled from the moments of each batch of rows."""
+    size, pair = F.col("n_pairs"), Window.partitionBy("pair")
+
+    def offset(side: str) -> Column:
+        mean = F.col(f"{side}_mean")
+        return mean - F.sum(size * mean).over(pair) / F.sum(size).over(pair)
+
+    def pooled(one: str, other: str) -> Column:
+        return F.sum(F.col(one + other) + size * F.col(f"{one}_offset") * F.col(f"{other}_offset"))
+
+    r = F.try_divide(pooled("x", "y"), F.sqrt(pooled("x", "x")) * F.sqrt(pooled("y", "y")))
+    within_one = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    both_vary = (F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))
+    return (
+        _batch_moments(df, cols, pairs)
+        .withColumns({f"{side}_offset": offset(side) for side in "xy"})
+        .groupBy("pair")
+        .agg(F.when(both_vary, within_one).alias("r"), F.sum(size).alias("n_pairs"))
+    )
+
+
+def _batch_moments(df: DataFrame, cols: Sequence[str], pairs: list[int]) -> DataFrame:
+    names = ["pair", "n_pairs", *_MOMENTS]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            known = [column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns]
+            found = []
+            for pair in pairs:
+                left, right = divmod(pair, len(values))
+                both = np.flatnonzero(known[left] & known[right])
+                if len(both):
+                    x, y = values[left][both], values[right][both]
+                    means = x.mean(), y.mean()
+                    dx, dy = x - means[0], y - means[1]
+                    products = (dx * dx).sum(), (dy * dy).sum(), (dx * dy).sum()
+                    extent = x.min(), x.max(), y.min(), y.max()
+                    found.append((pair, len(both), *means, *products, *extent))
+            if found:
+                yield pa.record_batch([list(part) for part in zip(*found, strict=True)], names)
+
+    schema = ", ".join(f"{name} {'double' if name in _MOMENTS else 'long'}" for name in names)
+    return df.select(*(F.col(col).cast("double") for col in cols)).mapInArrow(summarise, schema)

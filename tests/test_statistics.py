@@ -1,5 +1,6 @@
 import random
 import statistics as plain
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from panelmend.operators.statistics import QUARTILES, describe_columns
 from panelmend.plans import correlations, profiling
 from panelmend.plans.profiling_sql import DISTINCT_PROFILES, VALUES_BY_PERIOD, VALUES_BY_SPLIT
 from panelmend.schema import CLOSING_MONTH
-from panelmend.session import literal_table
+from panelmend.session import configured, literal_table
 from panelmend.sources.tables import read_panel
+from tests.row_by_row import pearson
 from tests.support import by_key, filing, month, records, run_sql, write_tables
 
 
@@ -85,6 +87,23 @@ def test_correlation_is_pairwise_and_null_for_a_side_constant_on_its_pairs(spark
     assert found["a", "a"] == (None, 28)
 
 
+def test_many_pairs_are_correlated_without_repeating_rows(spark, capsys):
+    # Far from 0, the first column would lose its variance in a plain sum of squares.
+    rows = [
+        (10**9 + n, n * n if n % 3 else None, 0.1 if n % 3 else 9.0, None, n % 7, -n)
+        for n in range(40)
+    ]
+    table = literal_table(spark, rows, "a long, b long, c double, d int, e int, f long")
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
+        matrix = corr_matrix(table.repartition(3), table.columns)
+        found = by_key(matrix, ["x", "y"], "r", "n_pairs")
+    matrix.explain()
+    assert "Generate" not in capsys.readouterr().out
+    for (i, x), (j, y) in permutations(enumerate(table.columns), 2):
+        expected = pearson((row[i], row[j]) for row in rows)
+        assert found[x, y] == pytest.approx(expected, abs=1e-8)
+
+
 def test_correlation_rankings_come_in_order(spark, sample_dir):
     focus = records(correlations.corr_focus(spark, sample_dir, order_by="unit_cost"))
     order = [(r["r_unit_cost"] is None, -abs(r["r_unit_cost"] or 0), r["feature"]) for r in focus]
