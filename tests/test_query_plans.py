@@ -8,8 +8,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from panelmend.models import encoding
+from panelmend.models.inputs import Encoder
 from panelmend.models.spec import CASE_MODEL
 from panelmend.operators import skew
+from panelmend.operators.features import CATEGORICAL_FEATURES, with_series_labels
 from panelmend.operators.lookups import next_observed
 from panelmend.operators.series import look_around
 from panelmend.operators.skew import BROADCAST_ROWS, attach, find_hot_keys, small_group_rows
@@ -88,6 +91,35 @@ def test_both_estimates_and_later_scoring_take_one_feature_pass(spark, odd_dir,
     assert scored.count("Exchange") <= 6
 
 
+@pytest.fixture
+def labelled_rows(spark):
+    """Made-up rows of twenty regions, whose cases grow fourfold from one month to the next."""
+    rows = spark.range(40).selectExpr(
+        "id DIV 2 AS region_id",
+        "30 AS tier",
+        "make_date(2021, int(1 + id % 2), 1) AS period",
+        "(1 + id DIV 2) * (1 + id % 2 * 3) AS cases",
+    )
+    return with_series_labels(rows)
+
+
+def test_hot_categories_are_sought_without_running_a_join(labelled_rows, monkeypatch, plan_of):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    levels = encoding.CategoryLevels.fit(labelled_rows, CATEGORICAL_FEATURES, F.col("cases"))
+    with mock.patch.object(skew, "find_hot_keys", wraps=find_hot_keys) as probe:
+        encoded = levels.apply(labelled_rows)
+    assert ["Join" in plan_of(call.args[0]) for call in probe.call_args_list] == [False, False]
+    assert encoded.where("series_id_level = 2.5 * (1 + region_id)").count() == 40
+
+
+def test_month_shifts_join_only_the_levels_of_the_anchor(labelled_rows):
+    with mock.patch.object(encoding, "attach", wraps=attach) as joined:
+        encoder = Encoder.fit(labelled_rows, replace(CASE_MODEL, features=CATEGORICAL_FEATURES))
+    assert [call.args[2] for call in joined.call_args_list] == [["series_id"], ["tier"]]
+    assert [shift for *_, shift in sorted(encoder.month_shifts)] == pytest.approx([-0.693, 0.693])
+    assert encoder.levels.sizes.keys() == set(CATEGORICAL_FEATURES)
+
+
 def test_a_drilldown_is_filtered_at_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(profiling.series_drilldown(spark, sample_dir, region_id=7, tier=40))
     for pushed in ("EqualTo(region_id,7)", "EqualTo(tier,40)", "LessThan(period,2021-06-01)"):
